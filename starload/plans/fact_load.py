@@ -21,8 +21,6 @@ one-batch case.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,7 +43,11 @@ FACT_COLUMNS = FACT_SCHEMA.fieldNames()
 MEASURES = ["quantity", "unit_price"]
 
 # Batch date standing for "already stored before the first batch".
-STORED_BATCH = dt.date(1, 1, 1)
+STORED_BATCH = "0001-01-01"
+
+
+def _stored_batch() -> Column:
+    return F.lit(STORED_BATCH).cast("date")
 
 
 def line_amount(quantity: Column | str = "quantity", unit_price: Column | str = "unit_price") -> Column:
@@ -108,7 +110,7 @@ def _as_loads(stored: DataFrame | None, classified: DataFrame) -> DataFrame:
     loads = classified.where(F.col("status") == "loaded").select(
         "batch_date", *ORDER_LINE_KEYS, "date_id", "customer_sk", "product_sk", *MEASURES)
     if stored is not None:
-        loads = stored.select(F.lit(STORED_BATCH).alias("batch_date"), *ORDER_LINE_KEYS, "date_id",
+        loads = stored.select(_stored_batch().alias("batch_date"), *ORDER_LINE_KEYS, "date_id",
                               "customer_sk", "product_sk", *MEASURES).unionByName(loads)
     return loads
 
@@ -140,7 +142,7 @@ def load_events(classified: DataFrame, stored: DataFrame | None = None) -> DataF
     """Loaded lines marked ``inserted`` (first load of the key) or ``updated``."""
     loads = _as_loads(stored, classified)
     first = F.min("batch_date").over(Window.partitionBy(*ORDER_LINE_KEYS))
-    return loads.withColumn("_first_batch", first).where(F.col("batch_date") != F.lit(STORED_BATCH)) \
+    return loads.withColumn("_first_batch", first).where(F.col("batch_date") != _stored_batch()) \
         .withColumn("event", F.when(F.col("batch_date") == F.col("_first_batch"), F.lit("inserted"))
                     .otherwise(F.lit("updated")))
 
