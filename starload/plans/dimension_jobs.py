@@ -169,8 +169,10 @@ def seed_fact_lookup(spark: SparkSession, source_dir: str, customer_nk: str = SA
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
-def customer_history_sql(batch_filter: str = "TRUE") -> str:
-    """SQL for the customer history over the batches passing ``batch_filter``."""
+def customer_history_sql(batch_filter: str = "TRUE", with_batches: bool = False) -> str:
+    """SQL for the customer history over the batches passing ``batch_filter``
+    (with the opening and closing batch of each version when ``with_batches``)."""
+    extra = (",\n       batch_date AS open_batch, lead(batch_date) OVER v AS close_batch" if with_batches else "")
     return f"""
 WITH cu AS (SELECT * FROM customer_updates WHERE {batch_filter}),
 acc AS (
@@ -190,7 +192,7 @@ opened AS (
 SELECT CAST(row_number() OVER (ORDER BY batch_date, customer_nk) AS BIGINT) AS customer_sk, customer_nk,
        first_name, last_name, email, country, as_of AS effective_start,
        coalesce(lead(as_of) OVER v, TIMESTAMP '9999-12-31 00:00:00') AS effective_end,
-       lead(as_of) OVER v IS NULL AS is_current
+       lead(as_of) OVER v IS NULL AS is_current{extra}
 FROM opened WINDOW v AS (PARTITION BY customer_nk ORDER BY batch_date)"""
 
 

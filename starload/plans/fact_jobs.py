@@ -252,3 +252,123 @@ def fact_upsert(spark: SparkSession, source_dir: str, cut: dt.date = UPSERT_FIRS
     source = lines(stg.where(F.col("batch_date") > F.lit(cut)))
     merged = upsert(target, source, ORDER_LINE_KEYS, ["quantity", "unit_price"])
     return merged.withColumn("line_amount", line_amount()).select(*FACT_COLUMNS)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _replay_ctes(batch_filter: str = "TRUE") -> str:
+    """CTEs of the replayed load over the order batches passing ``batch_filter``: customer
+    versions with their batches (``cv``), products (``prod``), the watermark in force per
+    batch (``marks``), each batch's loaded lines (``ld``) and the final facts (``facts``)."""
+    from starload.plans.dimension_jobs import customer_history_sql
+    from starload.plans.reports import PRODUCTS_SQL
+    key = "CAST(year({d}) * 10000 + month({d}) * 100 + day({d}) AS INTEGER)"
+    return f"""
+so AS (SELECT * FROM stg_orders WHERE {batch_filter}),
+cv AS ({customer_history_sql("batch_date <= (SELECT max(batch_date) FROM so)", with_batches=True)}),
+{PRODUCTS_SQL},
+bm AS (SELECT batch_date, max({key.format(d='order_date')}) AS m FROM so GROUP BY 1),
+w0 AS (SELECT coalesce((SELECT last_date_id FROM etl_watermarks WHERE pipeline_name = '{FACT_PIPELINE}'), 0) AS w),
+marks AS (SELECT batch_date, m, greatest(w0.w, coalesce(max(m) OVER (ORDER BY batch_date ROWS BETWEEN UNBOUNDED
+            PRECEDING AND 1 PRECEDING), w0.w)) AS wb FROM bm, w0),
+dd AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY batch_date, order_id, order_line_nbr ORDER BY
+         loaded_at DESC NULLS LAST, order_date DESC NULLS LAST, customer_nk DESC NULLS LAST,
+         product_sku DESC NULLS LAST, quantity DESC NULLS LAST, unit_price DESC NULLS LAST) AS rn FROM so)
+       WHERE rn = 1),
+ld AS (SELECT d.batch_date, d.order_id, d.order_line_nbr, {key.format(d='d.order_date')} AS date_id,
+              c.customer_sk, CAST(p.product_sk AS BIGINT) AS product_sk, d.quantity, d.unit_price
+       FROM dd d JOIN marks mk USING (batch_date)
+       JOIN cv c ON c.customer_nk = d.customer_nk AND c.open_batch <= d.batch_date
+                AND (c.close_batch IS NULL OR c.close_batch > d.batch_date)
+       JOIN prod p ON p.product_sku = d.product_sku
+       WHERE d.order_date IS NOT NULL AND d.quantity IS NOT NULL AND d.unit_price IS NOT NULL
+         AND {key.format(d='d.order_date')} >= mk.wb),
+facts AS (SELECT order_id, order_line_nbr, arg_min(date_id, batch_date) AS date_id,
+                 arg_min(customer_sk, batch_date) AS customer_sk, arg_min(product_sk, batch_date) AS product_sk,
+                 arg_max(quantity, batch_date) AS quantity, arg_max(unit_price, batch_date) AS unit_price,
+                 CAST(arg_max(quantity, batch_date) * arg_max(unit_price, batch_date) AS DECIMAL(12,2))
+                   AS line_amount
+          FROM ld GROUP BY 1, 2)"""
+
+
+FACT_LOAD_REPLAY_SQL = f"WITH {_replay_ctes()} SELECT * FROM facts"
+
+_CALENDAR = """
+cal AS (SELECT CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INTEGER) AS date_id, d AS full_date,
+               CAST(year(d) AS SMALLINT) AS year, CAST(weekofyear(d) AS SMALLINT) AS week_of_year
+        FROM (SELECT CAST(unnest(generate_series(TIMESTAMP '2024-10-02', TIMESTAMP '2024-12-31', INTERVAL 1 DAY))
+                          AS DATE) AS d UNION SELECT DISTINCT order_date FROM stg_orders WHERE order_date IS NOT NULL))"""
+
+_STAR = """
+star AS (SELECT f.order_id, f.order_line_nbr, k.full_date, k.year, k.week_of_year, c.customer_nk, c.country,
+                p.product_sku, p.category, f.quantity, f.unit_price, f.line_amount
+         FROM facts f JOIN cv c ON c.customer_sk = f.customer_sk JOIN prod p ON p.product_sk = f.product_sk
+         JOIN cal k ON k.date_id = f.date_id)"""
+
+STAR_JOIN_FACTS_SQL = f"WITH {_replay_ctes()}, {_CALENDAR}, {_STAR} SELECT * FROM star"
+
+FACT_LISTING_SQL = f"""WITH {_replay_ctes()}
+SELECT row_number() OVER (ORDER BY date_id, order_id, order_line_nbr) AS pos, * FROM facts"""
+
+REVENUE_BY_MONTH_COUNTRY_SQL = f"""WITH {_replay_ctes()}, {_CALENDAR}, {_STAR}
+SELECT CAST(year(full_date) AS INTEGER) AS year, CAST(month(full_date) AS INTEGER) AS month, country,
+       CAST(sum(line_amount) AS DECIMAL(22,2)) AS revenue, CAST(count(*) AS BIGINT) AS line_count,
+       CAST(count(DISTINCT order_id) AS BIGINT) AS order_count
+FROM star GROUP BY 1, 2, 3"""
+
+WEEKLY_REVENUE_SQL = f"""WITH {_replay_ctes()}, {_CALENDAR}, {_STAR}
+SELECT year, week_of_year, CAST(sum(line_amount) AS DECIMAL(22,2)) AS revenue,
+       CAST(sum(quantity) AS BIGINT) AS quantity, CAST(count(*) AS BIGINT) AS line_count
+FROM star GROUP BY 1, 2"""
+
+TOP_PRODUCTS_BY_REVENUE_SQL = f"""WITH {_replay_ctes()},
+r AS (SELECT f.product_sk, p.product_sku, p.category, CAST(sum(f.line_amount) AS DECIMAL(22,2)) AS revenue,
+             CAST(count(*) AS BIGINT) AS line_count
+      FROM facts f JOIN prod p ON p.product_sk = f.product_sk GROUP BY 1, 2, 3)
+SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY revenue DESC, product_sku) AS INTEGER) AS rank, * FROM r)
+WHERE rank <= 10"""
+
+CUSTOMER_REVENUE_SQL = f"""WITH {_replay_ctes()}
+SELECT c.customer_nk, CAST(sum(f.line_amount) AS DECIMAL(22,2)) AS revenue,
+       CAST(count(DISTINCT f.order_id) AS BIGINT) AS order_count, CAST(count(*) AS BIGINT) AS line_count,
+       min(f.date_id) AS first_date_id, max(f.date_id) AS last_date_id
+FROM facts f JOIN cv c ON c.customer_sk = f.customer_sk GROUP BY 1"""
+
+_LAST_BATCH = "(SELECT max(batch_date) FROM stg_orders)"
+
+DAILY_FACT_LOAD_SQL = f"""WITH {_replay_ctes()}
+SELECT f.* FROM facts f WHERE EXISTS (SELECT 1 FROM ld WHERE ld.batch_date = {_LAST_BATCH}
+                                      AND ld.order_id = f.order_id AND ld.order_line_nbr = f.order_line_nbr)"""
+
+FACT_UPSERT_SQL = """
+WITH {history_ctes},
+cs AS (SELECT customer_nk, customer_sk FROM hist WHERE is_current),
+lines AS (SELECT * FROM (SELECT *, batch_date <= DATE '2025-06-30' AS first_part,
+            row_number() OVER (PARTITION BY batch_date <= DATE '2025-06-30', order_id, order_line_nbr ORDER BY
+              loaded_at DESC NULLS LAST, order_date DESC NULLS LAST, customer_nk DESC NULLS LAST,
+              product_sku DESC NULLS LAST, quantity DESC NULLS LAST, unit_price DESC NULLS LAST) AS rn
+            FROM stg_orders) WHERE rn = 1),
+res AS (SELECT l.first_part, l.order_id, l.order_line_nbr,
+               CAST(year(l.order_date) * 10000 + month(l.order_date) * 100 + day(l.order_date) AS INTEGER) AS date_id,
+               cs.customer_sk, CAST(p.product_sk AS BIGINT) AS product_sk, l.quantity, l.unit_price
+        FROM lines l JOIN cs ON cs.customer_nk = l.customer_nk JOIN prod p ON p.product_sku = l.product_sku
+        WHERE l.order_date IS NOT NULL AND l.quantity IS NOT NULL AND l.unit_price IS NOT NULL),
+t AS (SELECT * FROM res WHERE first_part), s AS (SELECT * FROM res WHERE NOT first_part)
+SELECT coalesce(t.order_id, s.order_id) AS order_id, coalesce(t.order_line_nbr, s.order_line_nbr) AS order_line_nbr,
+       coalesce(t.date_id, s.date_id) AS date_id, coalesce(t.customer_sk, s.customer_sk) AS customer_sk,
+       coalesce(t.product_sk, s.product_sk) AS product_sk,
+       CASE WHEN s.order_id IS NOT NULL THEN s.quantity ELSE t.quantity END AS quantity,
+       CASE WHEN s.order_id IS NOT NULL THEN s.unit_price ELSE t.unit_price END AS unit_price,
+       CAST((CASE WHEN s.order_id IS NOT NULL THEN s.quantity ELSE t.quantity END)
+            * (CASE WHEN s.order_id IS NOT NULL THEN s.unit_price ELSE t.unit_price END) AS DECIMAL(12,2))
+         AS line_amount
+FROM t FULL OUTER JOIN s ON t.order_id = s.order_id AND t.order_line_nbr = s.order_line_nbr"""
+
+
+def _fact_upsert_sql() -> str:
+    from starload.plans.dimension_jobs import CUSTOMER_HISTORY_BUILD_SQL
+    from starload.plans.reports import PRODUCTS_SQL
+    return FACT_UPSERT_SQL.replace("{history_ctes}", f"hist AS ({CUSTOMER_HISTORY_BUILD_SQL}), {PRODUCTS_SQL}")
+
+
+FACT_UPSERT_SQL = _fact_upsert_sql()
