@@ -213,26 +213,31 @@ def incremental_correct(spark: SparkSession, source_dir: str, run_date: dt.date
 
 def standalone_incremental_load(spark: SparkSession, source_dir: str, run_date: dt.date | None = None) -> DataFrame:
     """Older load variant for one batch: insert lines after the watermark, then upsert lines on
-    or after it, without deduplication; fills the staging row hash and advances the watermark."""
+    or after it, without deduplication; fills the staging row hash and advances the watermark.
+
+    A key repeated among the upsert rows fails the run before anything is written.
+    """
+    from starload.plans.warehouse import apply_customer_batches, conform_order_staging
     stg = stg_orders(spark, source_dir)
     d = run_date or latest_batch(stg)
+    updates = customer_updates(spark, source_dir)
     run, mark = _stored_before(spark, source_dir, d)
     store = run.store
     batch = stg.where(F.col("batch_date") == F.lit(d))
-    hashed = batch.withColumn("row_hash", row_hash("order_id", "order_line_nbr", "order_date", "customer_nk",
-                                                   "product_sku", "quantity", "unit_price"))
-    from starload.plans.warehouse import apply_customer_batches, conform_order_staging
-    store.replace("stg_orders", conform_order_staging(hashed))
-    versions = apply_customer_batches(store, customer_updates(spark, source_dir), d)
-    resolved = _with_date(resolve_latest(batch, versions, store.read("dim_product")))
+    customers = customer_history(updates.where(F.col("batch_date") <= F.lit(d)))
+    resolved = _with_date(resolve_latest(batch, customers, store.read("dim_product")))
     pass2 = date_key_filter(resolved, mark, inclusive=True).drop("order_date")
     dup = first_duplicate_key(pass2, ORDER_LINE_KEYS)
     if dup is not None:
         raise DuplicateKeyError(f"batch {d} repeats key {dup} among corrections; nothing written")
+    hashed = batch.withColumn("row_hash", row_hash("order_id", "order_line_nbr", "order_date", "customer_nk",
+                                                   "product_sku", "quantity", "unit_price"))
+    store.replace("stg_orders", conform_order_staging(hashed))
+    apply_customer_batches(store, updates, d)
     pass1 = _greatest_per_key(date_key_filter(resolved, mark, inclusive=False).drop("order_date")) \
         .join(run.facts.select(*ORDER_LINE_KEYS), ORDER_LINE_KEYS, "left_anti")
     stored = run.facts.unionByName(pass1.select(*FACT_COLUMNS))
-    out = _correct(store, stored, pass2)
+    _correct(store, stored, pass2)
     store.replace("etl_watermarks", watermark_advance(store.read("etl_watermarks"), FACT_PIPELINE, batch,
                                                       batch.agg(F.max("loaded_at")).collect()[0][0]))
     keys = batch.select(*ORDER_LINE_KEYS).distinct()

@@ -23,6 +23,9 @@ class WarehouseStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Schemas of the tables written through this store: an empty partitioned
+        # write leaves no data file to take the schema from.
+        self._schemas: dict = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -32,13 +35,16 @@ class WarehouseStore:
 
     def exists(self, name: str) -> bool:
         try:
-            self.spark.read.parquet(self.path(name)).schema
+            self.read(name).schema
             return True
         except AnalysisException:
             return False
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        reader = self.spark.read
+        if name in self._schemas:
+            reader = reader.schema(self._schemas[name])
+        return reader.parquet(self.path(name))
 
     def read_or(self, name: str, default: DataFrame) -> DataFrame:
         return self.read(name) if self.exists(name) else default
@@ -47,7 +53,8 @@ class WarehouseStore:
         """Replace the whole table with ``df`` (which may read the table itself)."""
         staged = self._staging(name)
         df.write.mode("overwrite").parquet(staged)
-        writer = self.spark.read.parquet(staged).write.mode("overwrite").option(
+        self._schemas[name] = df.schema
+        writer = self.spark.read.schema(df.schema).parquet(staged).write.mode("overwrite").option(
             "partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -58,7 +65,8 @@ class WarehouseStore:
         """Replace only the partitions present in ``df``; other partitions stay as they are."""
         staged = self._staging(name)
         df.write.mode("overwrite").partitionBy(*partition_by).parquet(staged)
-        (self.spark.read.parquet(staged).write.mode("overwrite")
+        self._schemas.setdefault(name, df.schema)
+        (self.spark.read.schema(df.schema).parquet(staged).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
          .parquet(self.path(name)))
         return self.read(name)
