@@ -118,3 +118,43 @@ def replay(stg: pd.DataFrame, updates: pd.DataFrame, feed: pd.DataFrame, start_m
             mark = max(mark, max(keys))
         log.append((d, before, mark, ins, upd))
     return facts, mark, log
+
+
+def parse_landed_csv(lines: pd.DataFrame, prefix: str):
+    """Records of the landed files under ``prefix`` with Python's csv module.
+
+    Returns (file_name, first line_no, fields, raw) per record, header included.
+    """
+    import csv
+    import io
+    out = []
+    for name, g in lines[lines["file_name"].str.startswith(prefix)].groupby("file_name"):
+        g = g.sort_values("line_no")
+        texts = []
+        for n, text in zip(g["line_no"], g["line"]):
+            if text.endswith("\r"):
+                text = text[:-1]
+            if n == 1 and text.startswith("﻿"):
+                text = text[1:]
+            texts.append((n, text))
+        doc = "\n".join(t for _, t in texts) + "\n"
+        reader = csv.reader(io.StringIO(doc, newline=""))
+        # Map each record back to its first line by counting physical lines consumed.
+        line_idx = 0
+        for rec in reader:
+            start = texts[line_idx][0]
+            consumed = reader.line_num
+            raw = "\n".join(t for _, t in texts[line_idx:consumed])
+            out.append((name, start, rec, raw))
+            line_idx = consumed
+    return out
+
+
+def parse_int(text):
+    """Python-side validity rule for integer fields."""
+    import re
+    t = text.strip(" ")
+    if not re.fullmatch(r"[+-]?[0-9]+", t):
+        return None
+    v = int(t)
+    return v if -2**63 <= v < 2**63 else None
