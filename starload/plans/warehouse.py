@@ -30,7 +30,8 @@ from starload.operators.dedup import ORDER_LINE_KEYS
 from starload.operators.quality import load_gate
 from starload.operators.scd2 import DIM_CUSTOMER_COLUMNS, scd2_apply
 from starload.operators.watermark import FACT_PIPELINE, watermark_advance, watermark_init, watermark_value
-from starload.plans.fact_load import (FACT_COLUMNS, FACT_SCHEMA, classify_batches, facts_from_loads, run_log)
+from starload.plans.fact_load import (FACT_COLUMNS, FACT_SCHEMA, STORED_BATCH, batch_watermarks, classify_batches,
+                                      facts_from_loads, run_log)
 from starload.plans.retail import customer_history, product_dimension
 from starload.plans.store import WarehouseStore
 from starload.session import scratch_path
@@ -105,42 +106,85 @@ class CatchUp:
     versions: DataFrame
 
 
-def catch_up(store: WarehouseStore, stg: DataFrame, updates: DataFrame, feed: DataFrame,
-             watermarks: DataFrame, pipeline: str = FACT_PIPELINE, as_of: dt.datetime | None = None) -> CatchUp:
-    """Load every order batch of ``stg`` in batch order onto an empty fact table, in one job.
+def load_batches(store: WarehouseStore, stg: DataFrame, updates: DataFrame, pipeline: str = FACT_PIPELINE,
+                 as_of: dt.datetime | None = None) -> CatchUp:
+    """Load the order batches of ``stg`` in batch order onto the stored warehouse, in one job.
 
-    Customers are the history of the customer batches up to the last order
-    batch, each line meeting the version current when its batch ran.  Writes
-    dimensions first, then facts, then the watermark and the run log, so a
-    rerun after a stop converges to the same tables.
+    The warehouse must hold a product dimension and the watermark table.
+    Customers become the history of the customer batches up to the last order
+    batch, and each line meets the version current when its batch ran.  Only
+    the fact months holding touched lines are rewritten; stored keys are
+    matched against the whole fact table (key columns only).  Writes
+    dimensions, then facts, then the watermark and the run log, so a rerun
+    after a stop converges to the same tables.
     """
     spark = store.spark
     last = stg.agg(F.max("batch_date"), F.max("loaded_at")).collect()[0]
     last_batch, last_loaded = last[0], last[1]
     as_of = as_of or last_loaded
     upd = updates.where(F.col("batch_date") <= F.lit(last_batch)) if last_batch else updates
-    products = store.replace("dim_product", product_dimension(feed))
+    products = store.read("dim_product")
     versions = store.replace("customer_versions", customer_history(upd, keep_batches=True))
     store.replace("dim_customer", versions.select(*DIM_CUSTOMER_COLUMNS))
     store.replace("applied_customer_batches", upd.select("batch_date").distinct())
-    cal = store.read_or("dim_date", empty_calendar(spark))
-    store.replace("dim_date", calendar_backfill(calendar_window(cal, INIT_AS_OF.date()), stg))
+    store.replace("dim_date", calendar_backfill(store.read("dim_date"), stg))
 
-    state = watermark_init(store.read_or("etl_watermarks", watermarks), pipeline, INIT_AS_OF)
+    state = store.read("etl_watermarks")
     start_mark = watermark_value(state, pipeline)
-    lines = store.replace("load_lines", classify_batches(stg, versions, products, start_mark))
-    facts_full = facts_from_loads(lines)
-    facts = store.replace("fact_orders", fact_partition(facts_full.select(*FACT_COLUMNS)),
-                          partition_by=["date_month"])
-    log = run_log(stg, lines, facts_full)
+    lines = classify_batches(stg, versions, products, start_mark if start_mark is not None else 0)
+    if start_mark is None:
+        lines = lines.withColumn("status", F.lit("no_watermark"))
+    lines = store.replace("load_lines", lines)
+
+    stored = read_facts(store)
+    loaded_keys = lines.where(F.col("status") == "loaded").select(*ORDER_LINE_KEYS).distinct()
+    touched_stored = store.replace("touched_stored", stored.join(loaded_keys, ORDER_LINE_KEYS, "left_semi"))
+    touched = store.replace("touched_facts", facts_from_loads(lines, stored=touched_stored))
+    months = fact_partition(touched).select("date_month").distinct()
+    keep = (fact_partition(stored).join(months, "date_month", "left_semi")
+            .join(loaded_keys, ORDER_LINE_KEYS, "left_anti"))
+    store.publish_partitions("fact_orders", keep.unionByName(fact_partition(touched.select(*FACT_COLUMNS))),
+                             ["date_month"])
+    facts = read_facts(store)
+
+    # Gate inputs: facts on the watermark dates of this run, with the batch that first stored them.
+    marks = [r[0] for r in batch_watermarks(stg, start_mark or 0).select("watermark_after").distinct().collect()]
+    on_marks = facts.where(F.col("date_id").isin(marks)).join(
+        touched.select(*ORDER_LINE_KEYS, "_first_batch"), ORDER_LINE_KEYS, "left")
+    gate_facts = on_marks.withColumn("_first_batch", F.coalesce("_first_batch", F.lit(STORED_BATCH).cast("date")))
+    log = run_log(stg, lines, gate_facts, stored=touched_stored)
     wm = store.replace("etl_watermarks", watermark_advance(state, pipeline, stg, as_of))
-    log = store.replace("load_log", log)
+    prior = store.read_or("load_log", spark.createDataFrame([], LOG_SCHEMA))
+    new_dates = stg.select("batch_date").distinct()
+    log = store.replace("load_log", prior.join(new_dates, "batch_date", "left_anti").unionByName(log))
     if last_batch is not None:
         store.replace("stg_orders", conform_order_staging(stg.where(F.col("batch_date") == F.lit(last_batch))))
         last_cust = upd.agg(F.max("batch_date")).collect()[0][0]
         store.replace("stg_customer_updates", upd.where(F.col("batch_date") == F.lit(last_cust))
                       .select("customer_nk", "first_name", "last_name", "email", "country"))
-    return CatchUp(store, facts.select(*FACT_COLUMNS), lines, log, wm, products, versions)
+    return CatchUp(store, facts, lines, log.join(new_dates, "batch_date", "left_semi"), wm, products, versions)
+
+
+def prepare_warehouse(store: WarehouseStore, feed: DataFrame, watermarks: DataFrame,
+                      pipeline: str = FACT_PIPELINE) -> None:
+    """Tables a load needs before its first batch: the whole product dimension, the calendar
+    window, an empty fact table and the watermark row (each only if absent)."""
+    spark = store.spark
+    if not store.exists("dim_product"):
+        store.replace("dim_product", product_dimension(feed))
+    cal = store.read_or("dim_date", empty_calendar(spark))
+    store.replace("dim_date", calendar_window(cal, INIT_AS_OF.date()))
+    if not store.exists("fact_orders"):
+        store.replace("fact_orders", fact_partition(empty_facts(spark)), partition_by=["date_month"])
+    state = store.read_or("etl_watermarks", watermarks)
+    store.replace("etl_watermarks", watermark_init(state, pipeline, INIT_AS_OF))
+
+
+def catch_up(store: WarehouseStore, stg: DataFrame, updates: DataFrame, feed: DataFrame,
+             watermarks: DataFrame, pipeline: str = FACT_PIPELINE, as_of: dt.datetime | None = None) -> CatchUp:
+    """Prepare the warehouse if needed and load every order batch of ``stg`` in one job."""
+    prepare_warehouse(store, feed, watermarks, pipeline)
+    return load_batches(store, stg, updates, pipeline, as_of)
 
 
 def replay_from_source(spark: SparkSession, source_dir: str, before: dt.date | None = None,
