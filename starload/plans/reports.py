@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.plans.retail import (current_versions, customer_history, latest_lines, product_dimension,
-                                   resolve_latest)
+from starload.plans.fact_load import line_amount
+from starload.plans.retail import current_customer_values, first_listings, latest_lines
 from starload.sources.landed import customer_updates, product_feed, stg_orders
 
 
@@ -17,16 +17,22 @@ def revenue_by_year_country_category_from(stg: DataFrame, updates: DataFrame, fe
     quantity and price, a current customer and a known product (exact text).
     Country and category come from the matched current customer and the
     product; null forms a group of its own.
+
+    Plan: deduplicate (one shuffle on the line key), then pre-aggregate by
+    (year, customer, product) so a customer holding a large share of the lines
+    becomes a handful of rows before the dimension joins, then join on the
+    natural keys (no surrogate keys are needed) and roll up.
     """
-    customers = customer_history(updates)
-    products = product_dimension(feed)
-    facts = resolve_latest(latest_lines(stg), customers, products)
-    cur = current_versions(customers).select("customer_sk", "country")
-    return (facts.join(cur, "customer_sk").join(products.select("product_sk", "category"), "product_sk")
-            .groupBy(F.year(F.to_date(F.col("date_id").cast("string"), "yyyyMMdd")).alias("order_year"),
-                     "country", "category")
-            .agg(F.sum("line_amount").cast("decimal(22,2)").alias("revenue"),
-                 F.count(F.lit(1)).alias("line_count"))
+    lines = latest_lines(stg).where(F.col("order_date").isNotNull() & F.col("quantity").isNotNull()
+                                    & F.col("unit_price").isNotNull())
+    pre = lines.groupBy(F.year("order_date").alias("order_year"), "customer_nk", "product_sku").agg(
+        F.sum(line_amount()).alias("_revenue"), F.count(F.lit(1)).alias("_lines"))
+    customers = current_customer_values(updates).select("customer_nk", "country")
+    products = first_listings(feed).select("product_sku", "category")
+    return (pre.join(customers, "customer_nk").join(products, "product_sku")
+            .groupBy("order_year", "country", "category")
+            .agg(F.sum("_revenue").cast("decimal(22,2)").alias("revenue"),
+                 F.sum("_lines").cast("bigint").alias("line_count"))
             .select(F.col("order_year").cast("int"), "country", "category", "revenue", "line_count"))
 
 

@@ -10,7 +10,7 @@ from starload.functions.dates import date_key
 from starload.operators.dedup import dedup_order_lines
 from starload.operators.joins import KeyLookup, resolve_keys
 from starload.operators.numbering import number_rows
-from starload.operators.scd2 import CUSTOMER_TRACKED, history_versions
+from starload.operators.scd2 import CUSTOMER_TRACKED, history_versions, stage_batches
 from starload.plans.fact_load import line_amount
 
 DIM_PRODUCT_SCHEMA = T.StructType([
@@ -55,6 +55,19 @@ def customer_history(updates: DataFrame, keep_batches: bool = False) -> DataFram
                             keep_batches=keep_batches)
 
 
+def current_customer_values(updates: DataFrame) -> DataFrame:
+    """Natural key and attributes of every customer's current version after all batches.
+
+    A key's current version always carries its last accepted staged row
+    (batches where the key's rows conflict are skipped), so this is one
+    aggregate -- no surrogate keys, windows or checkpoints are needed when only
+    the attributes matter.
+    """
+    staged = stage_batches(updates, "customer_nk", CUSTOMER_TRACKED).where(~F.col("_conflict"))
+    last = staged.groupBy("customer_nk").agg(F.max(F.struct("batch_date", *CUSTOMER_TRACKED)).alias("_l"))
+    return last.select("customer_nk", *[F.col(f"_l.{c}").alias(c) for c in CUSTOMER_TRACKED])
+
+
 def current_versions(dim: DataFrame) -> DataFrame:
     """The current snapshot of a type-2 dimension."""
     return dim.where(F.col("is_current"))
