@@ -116,7 +116,8 @@ def load_batches(store: WarehouseStore, stg: DataFrame, updates: DataFrame, pipe
     the fact months holding touched lines are rewritten; stored keys are
     matched against the whole fact table (key columns only).  Writes
     dimensions, then facts, then the watermark and the run log, so a rerun
-    after a stop converges to the same tables.
+    after a stop converges to the same tables.  ``stg`` must not be computed
+    from the warehouse's own tables (write such a selection out first).
     """
     spark = store.spark
     last = stg.agg(F.max("batch_date"), F.max("loaded_at")).collect()[0]

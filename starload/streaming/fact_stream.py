@@ -54,6 +54,8 @@ def load_staged_batches(store: WarehouseStore, staged: DataFrame, updates: DataF
     """Load, in batch order, every staged batch date not in the warehouse's run log yet."""
     done = store.read("load_log").select("batch_date") if store.exists("load_log") else None
     pending = staged if done is None else staged.join(done, "batch_date", "left_anti")
+    # Written out first: the load rewrites the run log this selection reads.
+    pending = store.replace("pending_orders", pending)
     if not pending.limit(1).collect():
         return None
     return load_batches(store, pending, updates, pipeline)
