@@ -291,3 +291,18 @@ SELECT r.batch_date, CAST(r.staged_rows AS BIGINT) AS staged_rows,
   CAST(count(*) FILTER (WHERE a = 'changed') AS BIGINT) AS opened_changed,
   CAST(count(*) FILTER (WHERE a = 'new') AS BIGINT) AS opened_new
 FROM r LEFT JOIN act USING (batch_date) GROUP BY r.batch_date, r.staged_rows"""
+
+
+def customer_dimension_rule_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Versions of the built customer history that break type-2 rules: an interval ending
+    before it starts, an overlap with the key's previous version, or a key without exactly
+    one current version.  An empty result means the dimension is sound."""
+    return check_intervals(customer_history(customer_updates(spark, source_dir)), "customer_nk")
+
+
+CUSTOMER_DIMENSION_RULE_CHECK_SQL = f"""
+WITH d AS ({CUSTOMER_HISTORY_BUILD_SQL}),
+f AS (SELECT *, lag(effective_end) OVER (PARTITION BY customer_nk ORDER BY effective_start, effective_end) AS pe,
+             count(*) FILTER (WHERE is_current) OVER (PARTITION BY customer_nk) AS nc FROM d)
+SELECT customer_sk, customer_nk, first_name, last_name, email, country, effective_start, effective_end, is_current
+FROM f WHERE effective_end < effective_start OR pe > effective_start OR nc <> 1"""

@@ -377,3 +377,34 @@ def _fact_upsert_sql() -> str:
 
 
 FACT_UPSERT_SQL = _fact_upsert_sql()
+
+
+# ---------------------------------------------------------------- integrity checks of the loaded warehouse
+
+def fact_foreign_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replayed facts whose customer, product or date key points at no dimension row.
+
+    ``missing`` names the first dimension lacking the key (customer, product, date).
+    An empty result means the star schema's foreign keys hold.
+    """
+    from starload.operators.quality import check_foreign_key
+    run = replay_from_source(spark, source_dir)
+    s = run.store
+    facts_ = read_facts(s)
+    checks = [("customer", s.read("dim_customer"), "customer_sk"), ("product", s.read("dim_product"), "product_sk"),
+              ("date", s.read("dim_date"), "date_id")]
+    out = None
+    for name, dim, key in checks:
+        bad = check_foreign_key(facts_, dim, [key]).select(*FACT_COLUMNS).withColumn("missing", F.lit(name))
+        out = bad if out is None else out.unionByName(bad)
+    return out.groupBy(*FACT_COLUMNS).agg(F.min(F.struct(
+        F.when(F.col("missing") == "customer", 1).when(F.col("missing") == "product", 2).otherwise(3).alias("o"),
+        "missing")).alias("_m")).select(*FACT_COLUMNS, F.col("_m.missing").alias("missing"))
+
+
+FACT_FOREIGN_KEY_CHECK_SQL = f"""WITH {_replay_ctes()}, {_CALENDAR}
+SELECT f.*, CASE WHEN c.customer_sk IS NULL THEN 'customer' WHEN p.product_sk IS NULL THEN 'product'
+                 ELSE 'date' END AS missing
+FROM facts f LEFT JOIN (SELECT DISTINCT customer_sk FROM cv) c ON c.customer_sk = f.customer_sk
+LEFT JOIN prod p ON p.product_sk = f.product_sk LEFT JOIN cal k ON k.date_id = f.date_id
+WHERE c.customer_sk IS NULL OR p.product_sk IS NULL OR k.date_id IS NULL"""

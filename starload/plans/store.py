@@ -17,6 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 
+def _local_form(path: str) -> str:
+    """One spelling per location: ``file:/a``, ``file:///a`` and ``/a`` all become ``/a``."""
+    if path.startswith("file:"):
+        path = "/" + path[len("file:"):].lstrip("/")
+    return path
+
+
 class WarehouseStore:
     """Parquet tables below ``root`` (a folder every executor can reach)."""
 
@@ -49,8 +56,28 @@ class WarehouseStore:
     def read_or(self, name: str, default: DataFrame) -> DataFrame:
         return self.read(name) if self.exists(name) else default
 
+    def _reads_table(self, df: DataFrame, name: str) -> bool:
+        """Whether ``df``'s plan scans files of the table (then it must be staged first)."""
+        prefix = _local_form(self.path(name)) + "/"
+        try:
+            files = df.inputFiles()
+        except Exception:
+            return True
+        return any(_local_form(f).startswith(prefix) for f in files)
+
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Replace the whole table with ``df`` (which may read the table itself)."""
+        """Replace the whole table with ``df`` (which may read the table itself).
+
+        New contents that do not read the table are written in place; otherwise
+        they are staged first and published from the staged copy.
+        """
+        if not self._reads_table(df, name):
+            writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            writer.parquet(self.path(name))
+            self._schemas[name] = df.schema
+            return self.read(name)
         staged = self._staging(name)
         df.write.mode("overwrite").parquet(staged)
         self._schemas[name] = df.schema

@@ -138,14 +138,20 @@ def load_batches(store: WarehouseStore, stg: DataFrame, updates: DataFrame, pipe
     lines = store.replace("load_lines", lines)
 
     stored = read_facts(store)
-    loaded_keys = lines.where(F.col("status") == "loaded").select(*ORDER_LINE_KEYS).distinct()
-    touched_stored = store.replace("touched_stored", stored.join(loaded_keys, ORDER_LINE_KEYS, "left_semi"))
-    touched = store.replace("touched_facts", facts_from_loads(lines, stored=touched_stored))
-    months = fact_partition(touched).select("date_month").distinct()
-    keep = (fact_partition(stored).join(months, "date_month", "left_semi")
-            .join(loaded_keys, ORDER_LINE_KEYS, "left_anti"))
-    store.publish_partitions("fact_orders", keep.unionByName(fact_partition(touched.select(*FACT_COLUMNS))),
-                             ["date_month"])
+    if not stored.limit(1).collect():
+        # First load: every fact is new, so there is nothing to match or keep.
+        touched_stored = None
+        touched = store.replace("touched_facts", facts_from_loads(lines))
+        store.replace("fact_orders", fact_partition(touched.select(*FACT_COLUMNS)), partition_by=["date_month"])
+    else:
+        loaded_keys = lines.where(F.col("status") == "loaded").select(*ORDER_LINE_KEYS).distinct()
+        touched_stored = store.replace("touched_stored", stored.join(loaded_keys, ORDER_LINE_KEYS, "left_semi"))
+        touched = store.replace("touched_facts", facts_from_loads(lines, stored=touched_stored))
+        months = fact_partition(touched).select("date_month").distinct()
+        keep = (fact_partition(stored).join(months, "date_month", "left_semi")
+                .join(loaded_keys, ORDER_LINE_KEYS, "left_anti"))
+        store.publish_partitions("fact_orders", keep.unionByName(fact_partition(touched.select(*FACT_COLUMNS))),
+                                 ["date_month"])
     facts = read_facts(store)
 
     # Gate inputs: facts on the watermark dates of this run, with the batch that first stored them.

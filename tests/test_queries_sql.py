@@ -55,6 +55,7 @@ CHEAP = [
     (users.users_json_to_csv, users.USERS_JSON_TO_CSV_SQL),
     (users.distinct_user_records, users.DISTINCT_USER_RECORDS_SQL),
     (facts.fact_upsert, facts.FACT_UPSERT_SQL),
+    (dims.customer_dimension_rule_check, dims.CUSTOMER_DIMENSION_RULE_CHECK_SQL),
 ]
 
 REPLAYED = [
@@ -66,6 +67,7 @@ REPLAYED = [
     (facts.top_products_by_revenue, facts.TOP_PRODUCTS_BY_REVENUE_SQL),
     (facts.customer_revenue, facts.CUSTOMER_REVENUE_SQL),
     (facts.daily_fact_load, facts.DAILY_FACT_LOAD_SQL),
+    (facts.fact_foreign_key_check, facts.FACT_FOREIGN_KEY_CHECK_SQL),
 ]
 
 
