@@ -28,6 +28,23 @@ from starload.sources.landed import customer_updates, etl_watermarks, product_fe
 UPSERT_FIRST_BATCH_END = dt.date(2025, 6, 30)
 
 
+def rollup_orders(per_order, keys: list[str], with_dates: bool = False) -> DataFrame:
+    """Revenue, line and distinct-order counts per ``keys`` from a grouping by keys and order_id.
+
+    Counting distinct orders in two explicit steps -- first one row per
+    (keys, order), then a count per keys -- spreads a group holding a large
+    share of the orders over many tasks; a single-step distinct count would
+    send all of that group's orders to one.
+    """
+    dates = [F.min("date_id").alias("_first"), F.max("date_id").alias("_last")] if with_dates else []
+    orders = per_order.agg(F.sum("line_amount").alias("_revenue"), F.count(F.lit(1)).alias("_lines"), *dates)
+    out_dates = [F.min("_first").alias("first_date_id"), F.max("_last").alias("last_date_id")] if with_dates else []
+    return orders.groupBy(*keys).agg(
+        F.sum("_revenue").cast("decimal(22,2)").alias("revenue"),
+        F.sum("_lines").cast("bigint").alias("line_count"),
+        F.count(F.lit(1)).alias("order_count"), *out_dates)
+
+
 def fact_load_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the daily load over every staged batch in order; the final fact table."""
     return replay_from_source(spark, source_dir).facts
@@ -75,10 +92,9 @@ def fact_listing(spark: SparkSession, source_dir: str) -> DataFrame:
 def revenue_by_month_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly revenue by the customer country stored on each fact."""
     rows = star_join_facts(spark, source_dir)
-    return rows.groupBy(F.year("full_date").alias("year"), F.month("full_date").alias("month"), "country").agg(
-        F.sum("line_amount").cast("decimal(22,2)").alias("revenue"),
-        F.count(F.lit(1)).alias("line_count"),
-        F.countDistinct("order_id").alias("order_count"))
+    keys = [F.year("full_date").alias("year"), F.month("full_date").alias("month"), "country"]
+    return rollup_orders(rows.groupBy(*keys, "order_id"), ["year", "month", "country"]).select(
+        "year", "month", "country", "revenue", "line_count", "order_count")
 
 
 def weekly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -106,12 +122,9 @@ def customer_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lifetime revenue per customer across all of its versions."""
     run = replay_from_source(spark, source_dir)
     nk = run.store.read("dim_customer").select("customer_sk", "customer_nk")
-    return run.facts.join(nk, "customer_sk").groupBy("customer_nk").agg(
-        F.sum("line_amount").cast("decimal(22,2)").alias("revenue"),
-        F.countDistinct("order_id").alias("order_count"),
-        F.count(F.lit(1)).alias("line_count"),
-        F.min("date_id").alias("first_date_id"),
-        F.max("date_id").alias("last_date_id"))
+    per_order = run.facts.join(nk, "customer_sk").groupBy("customer_nk", "order_id")
+    return rollup_orders(per_order, ["customer_nk"], with_dates=True).select(
+        "customer_nk", "revenue", "order_count", "line_count", "first_date_id", "last_date_id")
 
 
 def warehouse_init(spark: SparkSession, source_dir: str) -> DataFrame:
