@@ -87,22 +87,37 @@ def dedup(rows: pd.DataFrame) -> dict:
     return {k: v[1] for k, v in best.items()}
 
 
-def replay(stg: pd.DataFrame, updates: pd.DataFrame, feed: pd.DataFrame, start_mark: int = 0):
-    """Daily loads over every batch in order; returns (facts dict, watermark, per-batch log)."""
+def replay(stg: pd.DataFrame, updates: pd.DataFrame, feed: pd.DataFrame, start_mark: int = 0, detail=None):
+    """Daily loads over every batch in order; returns (facts dict, watermark, per-batch log).
+
+    The log holds (batch, watermark before, after, inserted, updated).  When
+    ``detail`` is a dict it also receives ``log`` rows (batch, staged, dedup,
+    late, unknown, null measure, gate passed) and ``lost`` corrections
+    (key -> (dropped quantity, dropped price, batch)).
+    """
     products = product_dim(feed)
     facts = {}
     mark = start_mark
-    log = []
+    log, full_log, lost = [], [], {}
     for d, batch in sorted(stg.groupby("batch_date"), key=lambda kv: kv[0]):
         versions = customer_history(updates, upto=d)
         current = {v["customer_nk"]: v["customer_sk"] for v in versions if v["is_current"]}
-        ins = upd = 0
-        for k, r in dedup(batch).items():
+        ins = upd = late = unknown = nulls = 0
+        lines = dedup(batch)
+        for k, r in lines.items():
             did = _date_key(r["order_date"])
-            if did is None or r["quantity"] is None or r["unit_price"] is None or did < mark:
+            if did is not None and did < mark:
+                late += 1
+                f = facts.get(k)
+                if f is not None and (f["quantity"], f["unit_price"]) != (r["quantity"], r["unit_price"]):
+                    lost[k] = (r["quantity"], r["unit_price"], d)
                 continue
             csk, psk = current.get(r["customer_nk"]), products.get(r["product_sku"])
             if csk is None or psk is None:
+                unknown += 1
+                continue
+            if did is None or r["quantity"] is None or r["unit_price"] is None:
+                nulls += 1
                 continue
             if k in facts:
                 facts[k]["quantity"], facts[k]["unit_price"] = r["quantity"], r["unit_price"]
@@ -116,7 +131,12 @@ def replay(stg: pd.DataFrame, updates: pd.DataFrame, feed: pd.DataFrame, start_m
         before = mark
         if keys:
             mark = max(mark, max(keys))
+        gate = any(f["date_id"] == mark for f in facts.values())
         log.append((d, before, mark, ins, upd))
+        full_log.append((d, len(batch), len(lines), late, unknown, nulls, gate))
+    if detail is not None:
+        detail["log"] = full_log
+        detail["lost"] = lost
     return facts, mark, log
 
 

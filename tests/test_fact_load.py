@@ -9,6 +9,7 @@ import bruteforce
 from starload.operators.calendar import empty_calendar
 from starload.operators.quality import load_gate
 from starload.plans.retail import customer_history
+from starload.plans.fact_load import lost_corrections
 from starload.plans.store import WarehouseStore
 from starload.plans.warehouse import (catch_up, fact_partition, load_batches, read_facts, replay_from_source,
                                       run_daily_load)
@@ -107,7 +108,8 @@ def _pandas_inputs(source_dir):
 def test_replay_equals_batch_by_batch_bruteforce(spark, request, which):
     source_dir = request.getfixturevalue(which)
     stg, upd, feed = _pandas_inputs(source_dir)
-    expected, mark, log = bruteforce.replay(stg, upd, feed)
+    detail = {}
+    expected, mark, log = bruteforce.replay(stg, upd, feed, detail=detail)
     run = replay_from_source(spark, source_dir)
     got = {(r.order_id, r.order_line_nbr): (r.date_id, r.customer_sk, r.product_sk, r.quantity, r.unit_price)
            for r in run.facts.collect()}
@@ -115,6 +117,14 @@ def test_replay_equals_batch_by_batch_bruteforce(spark, request, which):
                    for k, v in expected.items()}
     got_log = {r.batch_date: (r.watermark_before, r.watermark_after, r.inserted, r.updated) for r in run.log.collect()}
     assert got_log == {x[0]: x[1:] for x in log}
+    got_counts = {r.batch_date: (r.staged_rows, r.dedup_lines, r.late_lines, r.unknown_key_lines,
+                                 r.null_measure_lines, r.gate_passed) for r in run.log.collect()}
+    assert got_counts == {x[0]: x[1:] for x in detail["log"]}
+    got_lost = {(r.order_id, r.order_line_nbr): (r.dropped_quantity, r.dropped_unit_price, r.batch_date,
+                                                 r.stored_quantity, r.stored_unit_price)
+                for r in lost_corrections(run.lines, run.facts).collect()}
+    assert got_lost == {k: v + (expected[k]["quantity"], expected[k]["unit_price"])
+                        for k, v in detail["lost"].items()}
 
 
 def test_catch_up_in_two_steps_equals_one(spark, small_dir, tmp_path):
