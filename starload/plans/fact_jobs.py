@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.text import row_hash
 from starload.operators.dedup import ORDER_LINE_KEYS, dedup_order_lines
+from starload.operators.joins import star_join
 from starload.operators.merge import DuplicateKeyError, first_duplicate_key, upsert
 from starload.operators.ordering import ordered_listing
 from starload.operators.quality import enforce, load_gate, table_audit as audit_tables
@@ -19,8 +20,8 @@ from starload.plans.fact_load import FACT_COLUMNS, line_amount
 from starload.plans.fact_load import lost_corrections as lost_corrections_of
 from starload.plans.retail import customer_history, product_dimension, resolve_latest
 from starload.plans.store import WarehouseStore
-from starload.plans.warehouse import (INIT_AS_OF, fact_partition, init_warehouse, read_facts, replay_from_source,
-                                      run_daily_load)
+from starload.plans.warehouse import (facts_in_months, init_warehouse, publish_fact_rows, read_facts,
+                                      replay_from_source, run_daily_load)
 from starload.session import scratch_path
 from starload.sources.landed import customer_updates, etl_watermarks, product_feed, stg_orders
 
@@ -73,7 +74,7 @@ def star_join_facts_of(store: WarehouseStore) -> DataFrame:
     cust = store.read("dim_customer").select("customer_sk", "customer_nk", "country")
     prod = store.read("dim_product").select("product_sk", "product_sku", "category")
     cal = store.read("dim_date").select("date_id", "full_date", "year", "week_of_year")
-    joined = facts.join(cust, "customer_sk").join(prod, "product_sk").join(cal, "date_id")
+    joined = star_join(facts, [(cust, "customer_sk"), (prod, "product_sk"), (cal, "date_id")])
     return joined.select("order_id", "order_line_nbr", "full_date", "year", "week_of_year", "customer_nk",
                          "country", "product_sku", "category", "quantity", "unit_price", "line_amount")
 
@@ -191,22 +192,19 @@ def incremental_append(spark: SparkSession, source_dir: str, run_date: dt.date |
     rows = date_key_filter(_with_date(_resolved_batch(spark, source_dir, d)), mark, inclusive=False)
     new = _greatest_per_key(rows.drop("order_date")).join(run.facts.select(*ORDER_LINE_KEYS), ORDER_LINE_KEYS,
                                                           "left_anti")
-    # Materialise the inserts before the table they were checked against changes.
-    new = run.store.replace("appended_facts", new.select(*FACT_COLUMNS))
-    run.store.publish_partitions("fact_orders", fact_partition(new), ["date_month"])
-    return new
+    return publish_fact_rows(run.store, new)
 
 
-def _correct(store: WarehouseStore, stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """Upsert ``rows`` (unique keys) into the stored facts, rewriting only the touched months."""
+def _correct(store: WarehouseStore, rows: DataFrame) -> DataFrame:
+    """Upsert ``rows`` (unique keys) into the stored facts: new keys are inserted, stored keys
+    take only quantity and price; only the months of touched facts are rewritten."""
     keys = rows.select(*ORDER_LINE_KEYS)
-    touched = stored.join(keys, ORDER_LINE_KEYS, "left_semi")
+    months = [r[0] for r in store.read("fact_orders").select(*ORDER_LINE_KEYS, "date_month")
+              .join(keys, ORDER_LINE_KEYS, "left_semi").select("date_month").distinct().collect()]
+    touched = facts_in_months(store, months).join(keys, ORDER_LINE_KEYS, "left_semi")
     merged = upsert(touched, rows.select(*FACT_COLUMNS), ORDER_LINE_KEYS, ["quantity", "unit_price"],
                     check_unique=False).withColumn("line_amount", line_amount())
-    months = fact_partition(merged).select("date_month").distinct()
-    keep = fact_partition(stored).join(months, "date_month", "left_semi").join(keys, ORDER_LINE_KEYS, "left_anti")
-    store.publish_partitions("fact_orders", keep.unionByName(fact_partition(merged.select(*FACT_COLUMNS))),
-                             ["date_month"])
+    publish_fact_rows(store, merged)
     return read_facts(store).join(keys, ORDER_LINE_KEYS, "left_semi")
 
 
@@ -221,7 +219,7 @@ def incremental_correct(spark: SparkSession, source_dir: str, run_date: dt.date
     dup = first_duplicate_key(rows, ORDER_LINE_KEYS)
     if dup is not None:
         raise DuplicateKeyError(f"batch {d} repeats key {dup}; nothing written")
-    return _correct(run.store, run.facts, rows)
+    return _correct(run.store, rows)
 
 
 def standalone_incremental_load(spark: SparkSession, source_dir: str, run_date: dt.date | None = None) -> DataFrame:
@@ -249,8 +247,8 @@ def standalone_incremental_load(spark: SparkSession, source_dir: str, run_date:
     apply_customer_batches(store, updates, d)
     pass1 = _greatest_per_key(date_key_filter(resolved, mark, inclusive=False).drop("order_date")) \
         .join(run.facts.select(*ORDER_LINE_KEYS), ORDER_LINE_KEYS, "left_anti")
-    stored = run.facts.unionByName(pass1.select(*FACT_COLUMNS))
-    _correct(store, stored, pass2)
+    publish_fact_rows(store, pass1)
+    _correct(store, pass2)
     store.replace("etl_watermarks", watermark_advance(store.read("etl_watermarks"), FACT_PIPELINE, batch,
                                                       batch.agg(F.max("loaded_at")).collect()[0][0]))
     keys = batch.select(*ORDER_LINE_KEYS).distinct()

@@ -58,6 +58,56 @@ def read_facts(store: WarehouseStore) -> DataFrame:
     return store.read("fact_orders").select(*FACT_COLUMNS)
 
 
+def facts_in_months(store: WarehouseStore, months: list[int]) -> DataFrame:
+    """Stored facts of the given month partitions only (the other partitions are not read)."""
+    return store.read("fact_orders").where(F.col("date_month").isin(months)).select(*FACT_COLUMNS)
+
+
+def write_order(df: DataFrame) -> DataFrame:
+    """Facts as they are written: month partitions, rows sorted by date key inside each file,
+    so Parquet row-group statistics let date filters skip data."""
+    return fact_partition(df).sortWithinPartitions("date_month", "date_id")
+
+
+def publish_fact_rows(store: WarehouseStore, rows: DataFrame) -> DataFrame:
+    """Write fact rows (new keys, or new values for stored keys) into their month partitions.
+
+    Each touched month is rewritten with its other stored rows kept; months
+    without a touched row are not read or written.  ``rows`` must hold each
+    key once and is written out first, since it may be computed from the facts.
+    """
+    rows = store.replace("published_rows", rows.select(*FACT_COLUMNS))
+    months = [r[0] for r in fact_partition(rows).select("date_month").distinct().collect()]
+    keep = fact_partition(facts_in_months(store, months)).join(rows.select(*ORDER_LINE_KEYS), ORDER_LINE_KEYS,
+                                                               "left_anti")
+    store.publish_partitions("fact_orders", keep.unionByName(fact_partition(rows))
+                             .sortWithinPartitions("date_month", "date_id"), ["date_month"])
+    return rows
+
+
+def merge_into_facts(store: WarehouseStore, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Upsert the loaded ``lines`` into ``fact_orders``; returns (touched facts, their stored rows).
+
+    Stored keys are found with a scan of the key and partition columns only;
+    full rows are read, and rewritten, only for the months that hold a touched
+    fact (a fact never changes month, since its date key is never updated).
+    Both returned frames are written out before the fact table changes.
+    """
+    loaded_keys = lines.where(F.col("status") == "loaded").select(*ORDER_LINE_KEYS).distinct()
+    key_scan = store.read("fact_orders").select(*ORDER_LINE_KEYS, "date_month")
+    hit_months = [r[0] for r in key_scan.join(loaded_keys, ORDER_LINE_KEYS, "left_semi")
+                  .select("date_month").distinct().collect()]
+    touched_stored = store.replace("touched_stored", facts_in_months(store, hit_months)
+                                   .join(loaded_keys, ORDER_LINE_KEYS, "left_semi"))
+    touched = store.replace("touched_facts", facts_from_loads(lines, stored=touched_stored))
+    months = [r[0] for r in fact_partition(touched).select("date_month").distinct().collect()]
+    keep = fact_partition(facts_in_months(store, months)).join(loaded_keys, ORDER_LINE_KEYS, "left_anti")
+    rewritten = keep.unionByName(fact_partition(touched.select(*FACT_COLUMNS)))
+    store.publish_partitions("fact_orders", rewritten.sortWithinPartitions("date_month", "date_id"),
+                             ["date_month"])
+    return touched, touched_stored
+
+
 def conform_order_staging(rows: DataFrame) -> DataFrame:
     """Order rows in the staging table's column order and types; ``row_hash`` is left null."""
     from starload.sources.staging import conform_schema, STG_ORDERS_SCHEMA
@@ -137,26 +187,18 @@ def load_batches(store: WarehouseStore, stg: DataFrame, updates: DataFrame, pipe
         lines = lines.withColumn("status", F.lit("no_watermark"))
     lines = store.replace("load_lines", lines)
 
-    stored = read_facts(store)
-    if not stored.limit(1).collect():
+    if not read_facts(store).limit(1).collect():
         # First load: every fact is new, so there is nothing to match or keep.
         touched_stored = None
         touched = store.replace("touched_facts", facts_from_loads(lines))
-        store.replace("fact_orders", fact_partition(touched.select(*FACT_COLUMNS)), partition_by=["date_month"])
+        store.replace("fact_orders", write_order(touched.select(*FACT_COLUMNS)), partition_by=["date_month"])
     else:
-        loaded_keys = lines.where(F.col("status") == "loaded").select(*ORDER_LINE_KEYS).distinct()
-        touched_stored = store.replace("touched_stored", stored.join(loaded_keys, ORDER_LINE_KEYS, "left_semi"))
-        touched = store.replace("touched_facts", facts_from_loads(lines, stored=touched_stored))
-        months = fact_partition(touched).select("date_month").distinct()
-        keep = (fact_partition(stored).join(months, "date_month", "left_semi")
-                .join(loaded_keys, ORDER_LINE_KEYS, "left_anti"))
-        store.publish_partitions("fact_orders", keep.unionByName(fact_partition(touched.select(*FACT_COLUMNS))),
-                                 ["date_month"])
+        touched, touched_stored = merge_into_facts(store, lines)
     facts = read_facts(store)
 
     # Gate inputs: facts on the watermark dates of this run, with the batch that first stored them.
     marks = [r[0] for r in batch_watermarks(stg, start_mark or 0).select("watermark_after").distinct().collect()]
-    on_marks = facts.where(F.col("date_id").isin(marks)).join(
+    on_marks = facts_in_months(store, sorted({m // 100 for m in marks})).where(F.col("date_id").isin(marks)).join(
         touched.select(*ORDER_LINE_KEYS, "_first_batch"), ORDER_LINE_KEYS, "left")
     gate_facts = on_marks.withColumn("_first_batch", F.coalesce("_first_batch", F.lit(STORED_BATCH).cast("date")))
     log = run_log(stg, lines, gate_facts, stored=touched_stored)
@@ -268,20 +310,13 @@ def run_daily_load(store: WarehouseStore, staging: DataFrame, updates: DataFrame
         lines = classify_batches(batch, current, products, mark)
     lines = store.replace("load_lines_run", lines)
 
-    stored = read_facts(store)
+    touched, _ = merge_into_facts(store, lines)
     loaded_keys = lines.where(F.col("status") == "loaded").select(*ORDER_LINE_KEYS)
-    touched_stored = stored.join(loaded_keys, ORDER_LINE_KEYS, "left_semi")
-    # Materialised before the fact table it was computed from is rewritten.
-    touched = store.replace("touched_facts", facts_from_loads(lines, stored=touched_stored))
-    months = fact_partition(touched).select("date_month").distinct()
-    untouched_same_month = (fact_partition(stored).join(months, "date_month", "left_semi")
-                            .join(loaded_keys, ORDER_LINE_KEYS, "left_anti"))
-    rewritten = untouched_same_month.unionByName(fact_partition(touched.select(*FACT_COLUMNS)))
-    store.publish_partitions("fact_orders", rewritten, ["date_month"])
     facts = read_facts(store)
 
     wm = store.replace("etl_watermarks", watermark_advance(state, pipeline, batch, as_of))
-    gate = load_gate(facts, wm, pipeline)
+    new_mark = watermark_value(wm, pipeline)
+    gate = load_gate(facts if new_mark is None else facts_in_months(store, [new_mark // 100]), wm, pipeline)
     gate_ok = all(r["passed"] for r in gate.collect())
     log_row = _daily_log_row(batch, lines, touched, mark, watermark_value(wm, pipeline), gate_ok, run_date)
     prior = store.read("load_log").where(F.col("batch_date") != F.lit(run_date)) \

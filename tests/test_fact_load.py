@@ -143,3 +143,29 @@ def test_catch_up_in_two_steps_equals_one(spark, small_dir, tmp_path):
     # Loading batches that are already loaded changes nothing.
     load_batches(two, stg.where(F.col("batch_date") > cut), args[0])
     assert _facts(one) == _facts(two)
+
+
+def test_publishing_rows_keeps_other_facts_of_the_month(spark, tmp_path):
+    from starload.plans.warehouse import publish_fact_rows
+    store, _ = _scenario_store(spark, tmp_path)
+    new = spark.createDataFrame([("C", 1, 20260311, 3, 1, 4, _p("7.50"), _p("30.00")),
+                                 ("B", 1, 20260309, 2, 2, 2, _p("10.00"), _p("20.00"))], FACTS)
+    publish_fact_rows(store, new)
+    assert _facts(store) == [("A", 1, 20260310, 1, 1, 3, _p("7.50"), _p("22.50")),
+                             ("B", 1, 20260309, 2, 2, 2, _p("10.00"), _p("20.00")),
+                             ("C", 1, 20260311, 3, 1, 4, _p("7.50"), _p("30.00"))]
+
+
+def test_one_batch_variants_on_a_batch_without_repeated_lines(spark, small_dir):
+    from starload.plans import fact_jobs
+    stg = stg_orders(spark, small_dir)
+    clean = (stg.groupBy("batch_date").agg(F.count(F.lit(1)).alias("n"),
+                                           F.countDistinct("order_id", "order_line_nbr").alias("k"))
+             .where("n = k").agg(F.max("batch_date")).collect()[0][0])
+    assert clean is not None
+    batch_keys = {(r.order_id, r.order_line_nbr) for r in stg.where(F.col("batch_date") == clean).collect()}
+    corrected = fact_jobs.incremental_correct(spark, small_dir, run_date=clean).collect()
+    assert {(r.order_id, r.order_line_nbr) for r in corrected} <= batch_keys
+    standalone = fact_jobs.standalone_incremental_load(spark, small_dir, run_date=clean).collect()
+    assert {(r.order_id, r.order_line_nbr) for r in standalone} <= batch_keys
+    assert all(r.line_amount == r.quantity * r.unit_price for r in corrected + standalone)
