@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starload.operators.joins import asof_lookup
 from starload.plans.reports import CURRENT_CUSTOMERS_SQL, LATEST_LINES_SQL, PRODUCTS_SQL
-from starload.plans.retail import current_versions, customer_history, latest_lines, product_dimension, resolve_latest
+from starload.plans.retail import customer_history, latest_lines, product_dimension, resolve_latest
 from starload.sources.landed import customer_updates, product_feed, stg_orders
 
 # Quantiles of the line-amount report and the accuracy of their sketch: rank

@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starload.functions.dates import date_key
 from starload.operators.calendar import calendar_backfill, calendar_window, empty_calendar
 from starload.operators.dedup import ORDER_LINE_KEYS
 from starload.operators.quality import load_gate

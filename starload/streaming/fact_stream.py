@@ -23,7 +23,6 @@ driver process, and the file sink gives the same exactly-once staging.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starload.operators.watermark import FACT_PIPELINE
 from starload.plans.store import WarehouseStore
