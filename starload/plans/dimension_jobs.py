@@ -167,7 +167,7 @@ def seed_fact_lookup(spark: SparkSession, source_dir: str, customer_nk: str = SA
     return pairs.select("customer_sk", "product_sk")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB)
 
 def customer_history_sql(batch_filter: str = "TRUE", with_batches: bool = False) -> str:
     """SQL for the customer history over the batches passing ``batch_filter``

@@ -270,7 +270,7 @@ def fact_upsert(spark: SparkSession, source_dir: str, cut: dt.date = UPSERT_FIRS
     return merged.withColumn("line_amount", line_amount()).select(*FACT_COLUMNS)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB)
 
 def _replay_ctes(batch_filter: str = "TRUE") -> str:
     """CTEs of the replayed load over the order batches passing ``batch_filter``: customer

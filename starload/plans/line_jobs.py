@@ -67,7 +67,7 @@ def approx_line_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFr
                     F.col("_q")[1].cast("decimal(12,2)").alias("p95")))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB)
 
 _DATE_KEY = "CAST(year(l.order_date) * 10000 + month(l.order_date) * 100 + day(l.order_date) AS INTEGER)"
 

@@ -243,7 +243,7 @@ def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str, rsd
         F.approx_count_distinct("customer_nk", rsd).alias("customers"), F.count(F.lit(1)).alias("rows"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB)
 
 _DATE_KEY = "CAST(year({d}) * 10000 + month({d}) * 100 + day({d}) AS INTEGER)"
 _PARTS = ("CAST(day({d}) AS SMALLINT) AS day, CAST(month({d}) AS SMALLINT) AS month, "

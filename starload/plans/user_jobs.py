@@ -156,7 +156,7 @@ def amount_csv_summary(spark: SparkSession, source_dir: str) -> DataFrame:
         F.when(ok, F.coalesce(F.try_divide(total.cast("double"), n), F.lit(0.0))).alias("mean"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB)
 
 _RECORDS = """
 (SELECT response_id, generate_subscripts(results, 1) - 1 AS pos, unnest(results) AS r FROM user_responses)"""

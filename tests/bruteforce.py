@@ -1,7 +1,7 @@
 """Plain-Python versions of the warehouse load, applied one batch at a time.
 
 They follow the load rules literally (dicts and loops, no Spark) and serve as
-the reference the distributed jobs are tested against.
+the baseline the distributed jobs are tested against.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns what DuckDB computes from the same tables."""
+"""Every job with an SQL statement of its expected result returns what DuckDB computes from the same tables."""
 
 import pytest
 
