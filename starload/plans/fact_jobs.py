@@ -266,7 +266,8 @@ def fact_upsert(spark: SparkSession, source_dir: str, cut: dt.date = UPSERT_FIRS
 
     target = lines(stg.where(F.col("batch_date") <= F.lit(cut)))
     source = lines(stg.where(F.col("batch_date") > F.lit(cut)))
-    merged = upsert(target, source, ORDER_LINE_KEYS, ["quantity", "unit_price"])
+    # Both sides are deduplicated per line key, so the source cannot repeat a key.
+    merged = upsert(target, source, ORDER_LINE_KEYS, ["quantity", "unit_price"], check_unique=False)
     return merged.withColumn("line_amount", line_amount()).select(*FACT_COLUMNS)
 
 

@@ -99,3 +99,27 @@ def test_load_gate_reports_three_checks_in_order(spark):
     rows = [tuple(r) for r in load_gate(facts, state, "other").orderBy("seq").collect()]
     assert rows == [(1, "watermark_exists", 0, False), (2, "facts_on_watermark_date", None, False),
                     (3, "no_null_keys_on_watermark_date", None, False)]
+
+
+def test_count_where_counts_in_one_pass(spark):
+    from starload.operators.aggregates import count_where
+    df = spark.createDataFrame([(1,), (-1,), (None,)], "q int")
+    row = count_where(df, {"all": F.lit(True), "nonpositive": F.col("q") <= 0}).collect()[0]
+    assert (row["all"], row["nonpositive"]) == (3, 1)
+
+
+def test_product_dimension_is_insert_once(spark):
+    from starload.plans.retail import product_dimension
+    schema = "product_sku string, product_name string, category string, unit_price decimal(10,2), listed_at timestamp_ntz"
+    t0, t1 = dt.datetime(2025, 1, 1), dt.datetime(2025, 2, 1)
+    feed = spark.createDataFrame([("SKU-B", "Tea", "Drinks", Decimal("2.00"), t0),
+                                  ("SKU-A", "Soap", "Home", Decimal("1.00"), t0),
+                                  ("SKU-A", "Soap XL", "Home", Decimal("1.50"), t1)], schema)
+    first = product_dimension(feed)
+    assert sorted(tuple(r) for r in first.collect()) == [(1, "SKU-A", "Soap", "Home", Decimal("1.00")),
+                                                        (2, "SKU-B", "Tea", "Drinks", Decimal("2.00"))]
+    later = feed.unionByName(spark.createDataFrame([("SKU-0", "New", None, None, t1),
+                                                    ("SKU-B", "Tea 2", "drinks ", Decimal("3.00"), t1)], schema))
+    again = product_dimension(later, existing=first)
+    assert sorted(tuple(r) for r in again.collect()) == sorted(
+        [tuple(r) for r in first.collect()] + [(3, "SKU-0", "New", None, None)])
