@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.operators.dedup import ORDER_LINE_KEYS, ORDER_LINE_RECENCY
 from starload.plans.fact_load import line_amount
 from starload.plans.retail import current_customer_values, first_listings, latest_lines
 from starload.sources.landed import customer_updates, product_feed, stg_orders
@@ -23,8 +24,9 @@ def revenue_by_year_country_category_from(stg: DataFrame, updates: DataFrame, fe
     becomes a handful of rows before the dimension joins, then join on the
     natural keys (no surrogate keys are needed) and roll up.
     """
-    lines = latest_lines(stg).where(F.col("order_date").isNotNull() & F.col("quantity").isNotNull()
-                                    & F.col("unit_price").isNotNull())
+    # Only the key and recency columns go into deduplication, so the scan reads nothing else.
+    lines = latest_lines(stg.select(*ORDER_LINE_KEYS, *ORDER_LINE_RECENCY)).where(
+        F.col("order_date").isNotNull() & F.col("quantity").isNotNull() & F.col("unit_price").isNotNull())
     pre = lines.groupBy(F.year("order_date").alias("order_year"), "customer_nk", "product_sku").agg(
         F.sum(line_amount()).alias("_revenue"), F.count(F.lit(1)).alias("_lines"))
     customers = current_customer_values(updates).select("customer_nk", "country")
