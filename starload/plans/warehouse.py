@@ -174,9 +174,7 @@ def load_batches(store: WarehouseStore, stg: DataFrame, updates: DataFrame, pipe
     as_of = as_of or last_loaded
     upd = updates.where(F.col("batch_date") <= F.lit(last_batch)) if last_batch else updates
     products = store.read("dim_product")
-    versions = store.replace("customer_versions", customer_history(upd, keep_batches=True))
-    store.replace("dim_customer", versions.select(*DIM_CUSTOMER_COLUMNS))
-    store.replace("applied_customer_batches", upd.select("batch_date").distinct())
+    versions = update_customers(store, upd, last_batch)
     store.replace("dim_date", calendar_backfill(store.read("dim_date"), stg))
 
     state = store.read("etl_watermarks")
@@ -213,6 +211,30 @@ def load_batches(store: WarehouseStore, stg: DataFrame, updates: DataFrame, pipe
     return CatchUp(store, facts, lines, log.join(new_dates, "batch_date", "left_semi"), wm, products, versions)
 
 
+# Above this many pending customer batches the history is rebuilt in one set-based job
+# instead of applying the batches one by one.
+INCREMENTAL_CUSTOMER_BATCHES = 8
+
+
+def update_customers(store: WarehouseStore, updates: DataFrame, through) -> DataFrame:
+    """Bring the customer dimension up to the customer batches through ``through``.
+
+    A few pending batches are applied one by one to the stored versions (the
+    daily case); many pending batches, or no stored dimension, rebuild the whole
+    history in one job.  Both give the same versions and keys.
+    """
+    if store.exists("customer_versions") and store.exists("applied_customer_batches") and through is not None:
+        pending = (updates.where(F.col("batch_date") <= F.lit(through)).select("batch_date").distinct()
+                   .join(store.read("applied_customer_batches"), "batch_date", "left_anti")
+                   .limit(INCREMENTAL_CUSTOMER_BATCHES + 1).count())
+        if pending <= INCREMENTAL_CUSTOMER_BATCHES:
+            return apply_customer_batches(store, updates, through)
+    versions = store.replace("customer_versions", customer_history(updates, keep_batches=True))
+    store.replace("dim_customer", versions.select(*DIM_CUSTOMER_COLUMNS))
+    store.replace("applied_customer_batches", updates.select("batch_date").distinct())
+    return versions
+
+
 def prepare_warehouse(store: WarehouseStore, feed: DataFrame, watermarks: DataFrame,
                       pipeline: str = FACT_PIPELINE) -> None:
     """Tables a load needs before its first batch: the whole product dimension, the calendar

@@ -136,7 +136,10 @@ def test_catch_up_in_two_steps_equals_one(spark, small_dir, tmp_path):
     catch_up(one, stg, *args)
     two = WarehouseStore(spark, str(tmp_path / "two"))
     catch_up(two, stg.where(F.col("batch_date") <= cut), *args)
-    load_batches(two, stg.where(F.col("batch_date") > cut), args[0])
+    # Two more days: few pending customer batches, applied one by one to the stored versions.
+    step = cut + dt.timedelta(days=2)
+    load_batches(two, stg.where((F.col("batch_date") > cut) & (F.col("batch_date") <= step)), args[0])
+    load_batches(two, stg.where(F.col("batch_date") > step), args[0])
     assert _facts(one) == _facts(two)
     assert sorted(tuple(r) for r in one.read("load_log").collect()) == \
         sorted(tuple(r) for r in two.read("load_log").collect())
@@ -169,3 +172,26 @@ def test_one_batch_variants_on_a_batch_without_repeated_lines(spark, small_dir):
     standalone = fact_jobs.standalone_incremental_load(spark, small_dir, run_date=clean).collect()
     assert {(r.order_id, r.order_line_nbr) for r in standalone} <= batch_keys
     assert all(r.line_amount == r.quantity * r.unit_price for r in corrected + standalone)
+
+
+def test_daily_runs_after_a_catch_up_equal_the_replay(spark, small_dir, tmp_path):
+    stg = stg_orders(spark, small_dir)
+    dates = [r[0] for r in stg.select("batch_date").distinct().orderBy(F.col("batch_date").desc()).limit(3)
+             .collect()][::-1]
+    updates = customer_updates(spark, small_dir)
+    store = WarehouseStore(spark, str(tmp_path / "wh"))
+    catch_up(store, stg.where(F.col("batch_date") < dates[0]), updates, product_feed(spark, small_dir),
+             spark.read.parquet(f"{small_dir}/etl_watermarks.parquet"))
+    for d in dates:
+        batch = stg.where(F.col("batch_date") == d)
+        run_daily_load(store, batch.drop("batch_date"), updates, d, batch.agg(F.max("loaded_at")).collect()[0][0])
+    expected = replay_from_source(spark, small_dir)
+    assert _facts(store) == sorted(tuple(r) for r in expected.facts.collect())
+    assert store.read("etl_watermarks").collect() == expected.watermarks.collect() or \
+        sorted(r.last_date_id for r in store.read("etl_watermarks").collect()) == \
+        sorted(r.last_date_id for r in expected.watermarks.collect())
+    got_log = {r.batch_date: (r.dedup_lines, r.late_lines, r.inserted, r.updated, r.watermark_after, r.gate_passed)
+               for r in store.read("load_log").collect()}
+    exp_log = {r.batch_date: (r.dedup_lines, r.late_lines, r.inserted, r.updated, r.watermark_after, r.gate_passed)
+               for r in expected.log.collect()}
+    assert got_log == exp_log
