@@ -243,6 +243,23 @@ def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str, rsd
         F.approx_count_distinct("customer_nk", rsd).alias("customers"), F.count(F.lit(1)).alias("rows"))
 
 
+def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How late order rows land: one row per lateness in days (batch date minus order date, for
+    rows dated before their batch) with the staged rows, the distinct lines and the rows whose
+    line had an earlier version loaded (corrections).  Read with the watermark rule in mind:
+    any row arriving after a later-dated batch has moved the watermark is dropped."""
+    stg = stg_orders(spark, source_dir).where(F.col("order_date") < F.col("batch_date"))
+    first = stg_orders(spark, source_dir).groupBy(*ORDER_LINE_KEYS).agg(F.min("loaded_at").alias("_first"))
+    late = stg.join(first, ORDER_LINE_KEYS).select(
+        F.datediff("batch_date", "order_date").alias("days_late"), *ORDER_LINE_KEYS,
+        (F.col("loaded_at") > F.col("_first")).alias("_correction"))
+    per_line = late.groupBy("days_late", *ORDER_LINE_KEYS).agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_if("_correction").alias("_corr"))
+    return per_line.groupBy("days_late").agg(
+        F.sum("_rows").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("lines"),
+        F.sum("_corr").cast("bigint").alias("correction_rows"))
+
+
 # ---------------------------------------------------------------- expected results as SQL (DuckDB)
 
 _DATE_KEY = "CAST(year({d}) * 10000 + month({d}) * 100 + day({d}) AS INTEGER)"
@@ -395,3 +412,11 @@ SELECT s.batch_date, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) - any_value
             WHERE product_sku IS NOT NULL)) AS BIGINT) AS unknown_product_rows,
        CAST(count(DISTINCT s.loaded_at) AS BIGINT) AS landings
 FROM stg_orders s JOIN d USING (batch_date) JOIN l USING (batch_date) GROUP BY s.batch_date"""
+
+LATE_ARRIVAL_PROFILE_SQL = """
+WITH f AS (SELECT order_id, order_line_nbr, min(loaded_at) AS first_loaded FROM stg_orders GROUP BY 1, 2)
+SELECT CAST(s.batch_date - s.order_date AS INTEGER) AS days_late, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT (s.order_id, s.order_line_nbr)) AS BIGINT) AS lines,
+       CAST(count(*) FILTER (WHERE s.loaded_at > f.first_loaded) AS BIGINT) AS correction_rows
+FROM stg_orders s JOIN f USING (order_id, order_line_nbr)
+WHERE s.order_date < s.batch_date GROUP BY 1"""

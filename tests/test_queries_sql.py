@@ -56,6 +56,7 @@ CHEAP = [
     (users.distinct_user_records, users.DISTINCT_USER_RECORDS_SQL),
     (facts.fact_upsert, facts.FACT_UPSERT_SQL),
     (dims.customer_dimension_rule_check, dims.CUSTOMER_DIMENSION_RULE_CHECK_SQL),
+    (staging.late_arrival_profile, staging.LATE_ARRIVAL_PROFILE_SQL),
 ]
 
 REPLAYED = [
