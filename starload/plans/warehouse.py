@@ -315,8 +315,7 @@ def run_daily_load(store: WarehouseStore, staging: DataFrame, updates: DataFrame
     watermark; the run log; then the gate, which reports on the committed
     tables.  Rerunning the same batch changes nothing but ``updated_at``.
     """
-    spark = store.spark
-    versions = apply_customer_batches(store, updates, run_date)
+    versions = update_customers(store, updates.where(F.col("batch_date") <= F.lit(run_date)), run_date)
     batch = staging.withColumn("batch_date", F.lit(run_date))
     store.replace("stg_orders", conform_order_staging(batch))
     store.replace("dim_date", calendar_backfill(store.read("dim_date"), batch))
