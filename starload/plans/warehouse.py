@@ -63,9 +63,15 @@ def facts_in_months(store: WarehouseStore, months: list[int]) -> DataFrame:
 
 
 def write_order(df: DataFrame) -> DataFrame:
-    """Facts as they are written: month partitions, rows sorted by date key inside each file,
-    so Parquet row-group statistics let date filters skip data."""
-    return fact_partition(df).sortWithinPartitions("date_month", "date_id")
+    """Facts as they are written: month partitions, rows sorted by date key inside each file.
+
+    Range partitioning on (date_id, order_id) gives each task a contiguous
+    date range, so a task writes files into one or two months instead of one
+    file per month per task, and a busy day can still be split across tasks.
+    Sorted files let Parquet row-group statistics skip data on date filters.
+    """
+    return (fact_partition(df).repartitionByRange("date_id", "order_id")
+            .sortWithinPartitions("date_month", "date_id"))
 
 
 def publish_fact_rows(store: WarehouseStore, rows: DataFrame) -> DataFrame:
@@ -79,8 +85,8 @@ def publish_fact_rows(store: WarehouseStore, rows: DataFrame) -> DataFrame:
     months = [r[0] for r in fact_partition(rows).select("date_month").distinct().collect()]
     keep = fact_partition(facts_in_months(store, months)).join(rows.select(*ORDER_LINE_KEYS), ORDER_LINE_KEYS,
                                                                "left_anti")
-    store.publish_partitions("fact_orders", keep.unionByName(fact_partition(rows))
-                             .sortWithinPartitions("date_month", "date_id"), ["date_month"])
+    store.publish_partitions("fact_orders", write_order(keep.drop("date_month").unionByName(rows)),
+                             ["date_month"])
     return rows
 
 
@@ -101,9 +107,8 @@ def merge_into_facts(store: WarehouseStore, lines: DataFrame) -> tuple[DataFrame
     touched = store.replace("touched_facts", facts_from_loads(lines, stored=touched_stored))
     months = [r[0] for r in fact_partition(touched).select("date_month").distinct().collect()]
     keep = fact_partition(facts_in_months(store, months)).join(loaded_keys, ORDER_LINE_KEYS, "left_anti")
-    rewritten = keep.unionByName(fact_partition(touched.select(*FACT_COLUMNS)))
-    store.publish_partitions("fact_orders", rewritten.sortWithinPartitions("date_month", "date_id"),
-                             ["date_month"])
+    rewritten = keep.drop("date_month").unionByName(touched.select(*FACT_COLUMNS))
+    store.publish_partitions("fact_orders", write_order(rewritten), ["date_month"])
     return touched, touched_stored
 
 
