@@ -12,6 +12,7 @@ from starload.session import scratch_path
 from starload.sources.csv_lines import bind_header, csv_records, landed_files
 from starload.sources.files import csv_sink
 from starload.sources.landed import read_landed
+from starload.sources.staging import staging_reload
 
 USER_FIELDS = ["first_name", "last_name", "country", "email"]
 # Nested paths of the four flattened user fields.
@@ -107,8 +108,11 @@ def users_csv_to_staging(spark: SparkSession, source_dir: str) -> DataFrame:
     """Truncate-and-load the parsed users into ``users_staging`` (twice: never doubled)."""
     store = WarehouseStore(spark, scratch_path(spark, "warehouse"))
     rows = parse_users_csv(spark, source_dir).select(*USER_FIELDS)
-    store.replace("users_staging", rows)
-    return store.replace("users_staging", rows)
+    first = staging_reload(store, "users_staging", rows)
+    again = staging_reload(store, "users_staging", rows)
+    if first != again:
+        raise RuntimeError(f"users_staging reload is not repeatable: {first} then {again} rows")
+    return store.read("users_staging")
 
 
 def _valid_integer(field):
