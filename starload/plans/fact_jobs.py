@@ -13,15 +13,17 @@ from starload.operators.dedup import ORDER_LINE_KEYS, dedup_order_lines
 from starload.operators.joins import star_join
 from starload.operators.merge import DuplicateKeyError, first_duplicate_key, upsert
 from starload.operators.ordering import ordered_listing
-from starload.operators.quality import enforce, load_gate, table_audit as audit_tables
+from starload.operators.quality import check_foreign_key, enforce, load_gate, table_audit as audit_tables
 from starload.operators.watermark import FACT_PIPELINE, date_key_filter, watermark_advance, watermark_value
-from starload.plans.dimension_jobs import latest_batch
+from starload.plans.dimension_jobs import CUSTOMER_HISTORY_BUILD_SQL, customer_history_sql, latest_batch
 from starload.plans.fact_load import FACT_COLUMNS, line_amount
+from starload.plans.reports import PRODUCTS_SQL
 from starload.plans.fact_load import lost_corrections as lost_corrections_of
 from starload.plans.retail import customer_history, product_dimension, resolve_latest
 from starload.plans.store import WarehouseStore
-from starload.plans.warehouse import (facts_in_months, init_warehouse, publish_fact_rows, read_facts,
-                                      replay_from_source, run_daily_load)
+from starload.plans.warehouse import (apply_customer_batches, conform_order_staging, facts_in_months,
+                                      init_warehouse, publish_fact_rows, read_facts, replay_from_source,
+                                      run_daily_load)
 from starload.session import scratch_path
 from starload.sources.landed import customer_updates, etl_watermarks, product_feed, stg_orders
 
@@ -228,7 +230,6 @@ def standalone_incremental_load(spark: SparkSession, source_dir: str, run_date:
 
     A key repeated among the upsert rows fails the run before anything is written.
     """
-    from starload.plans.warehouse import apply_customer_batches, conform_order_staging
     stg = stg_orders(spark, source_dir)
     d = run_date or latest_batch(stg)
     updates = customer_updates(spark, source_dir)
@@ -277,8 +278,6 @@ def _replay_ctes(batch_filter: str = "TRUE") -> str:
     """CTEs of the replayed load over the order batches passing ``batch_filter``: customer
     versions with their batches (``cv``), products (``prod``), the watermark in force per
     batch (``marks``), each batch's loaded lines (``ld``) and the final facts (``facts``)."""
-    from starload.plans.dimension_jobs import customer_history_sql
-    from starload.plans.reports import PRODUCTS_SQL
     key = "CAST(year({d}) * 10000 + month({d}) * 100 + day({d}) AS INTEGER)"
     return f"""
 so AS (SELECT * FROM stg_orders WHERE {batch_filter}),
@@ -383,8 +382,6 @@ FROM t FULL OUTER JOIN s ON t.order_id = s.order_id AND t.order_line_nbr = s.ord
 
 
 def _fact_upsert_sql() -> str:
-    from starload.plans.dimension_jobs import CUSTOMER_HISTORY_BUILD_SQL
-    from starload.plans.reports import PRODUCTS_SQL
     return FACT_UPSERT_SQL.replace("{history_ctes}", f"hist AS ({CUSTOMER_HISTORY_BUILD_SQL}), {PRODUCTS_SQL}")
 
 
@@ -399,7 +396,6 @@ def fact_foreign_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
     ``missing`` names the first dimension lacking the key (customer, product, date).
     An empty result means the star schema's foreign keys hold.
     """
-    from starload.operators.quality import check_foreign_key
     run = replay_from_source(spark, source_dir)
     s = run.store
     facts_ = read_facts(s)

@@ -35,6 +35,7 @@ from starload.plans.retail import customer_history, product_dimension
 from starload.plans.store import WarehouseStore
 from starload.session import scratch_path
 from starload.sources.landed import customer_updates, etl_watermarks, product_feed, stg_orders
+from starload.sources.staging import STG_ORDERS_SCHEMA, conform_schema
 
 # Time the warehouse is created: the calendar window ends on its date and the
 # initial customer snapshot is its batch.
@@ -114,7 +115,6 @@ def merge_into_facts(store: WarehouseStore, lines: DataFrame) -> tuple[DataFrame
 
 def conform_order_staging(rows: DataFrame) -> DataFrame:
     """Order rows in the staging table's column order and types; ``row_hash`` is left null."""
-    from starload.sources.staging import conform_schema, STG_ORDERS_SCHEMA
     return conform_schema(rows, STG_ORDERS_SCHEMA)
 
 
