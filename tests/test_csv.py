@@ -94,3 +94,20 @@ def test_csv_sink_round_trip_keeps_quotes_spaces_and_unicode(spark, tmp_path):
     assert sorted(read) == sorted(rows)
     back = csv_scan(spark, out, df.schema)
     assert sorted(tuple("" if v is None else v for v in r) for r in back.collect()) == sorted(rows)
+
+
+def test_users_json_to_csv_writes_what_it_returns_and_replaces(spark, small_dir, tmp_path):
+    from starload.plans.user_jobs import USER_FIELDS, users_json_to_csv_to
+    out = str(tmp_path / "users")
+    for _ in range(2):
+        rows = users_json_to_csv_to(spark, small_dir, out)
+    expected = sorted(tuple(r[c] for c in USER_FIELDS) for r in rows.collect())
+    read = []
+    for part in glob.glob(f"{out}/users_csv/part-*.csv"):
+        with open(part, newline="", encoding="utf-8") as fh:
+            reader = csv.reader(fh)
+            assert next(reader) == USER_FIELDS
+            read += [tuple(r) for r in reader]
+    assert sorted(read) == expected
+    quarantined = spark.read.parquet(f"{out}/user_quarantine")
+    assert quarantined.where(" AND ".join(f"{c} IS NOT NULL" for c in USER_FIELDS)).count() == 0
