@@ -53,3 +53,18 @@ def test_calendar_window_has_91_rows_and_rerun_adds_nothing(spark):
     cal = calendar_window(empty_calendar(spark), dt.date(2026, 3, 31))
     assert cal.count() == 91
     assert calendar_window(cal, dt.date(2026, 3, 31)).count() == 91
+
+
+def test_order_id_dates_fail_on_an_impossible_day(spark, tmp_path):
+    from starload.plans.staging_jobs import parse_order_id_dates
+    cols = ("order_id string, order_line_nbr int, order_date date, customer_nk string, product_sku string, "
+            "quantity int, unit_price decimal(10,2), loaded_at timestamp_ntz, batch_date date")
+    good = ("ORD-20260310-001", 1, None, None, None, None, None, dt.datetime(2026, 3, 10), dt.date(2026, 3, 10))
+    bad = ("ORD-20260230-002", 1, None, None, None, None, None, dt.datetime(2026, 3, 10), dt.date(2026, 3, 10))
+    ok_dir, bad_dir = tmp_path / "ok", tmp_path / "bad"
+    spark.createDataFrame([good], cols).write.parquet(str(ok_dir / "stg_orders.parquet"))
+    spark.createDataFrame([good, bad], cols).write.parquet(str(bad_dir / "stg_orders.parquet"))
+    assert [tuple(r) for r in parse_order_id_dates(spark, str(ok_dir)).collect()] == [
+        ("ORD-20260310-001", dt.date(2026, 3, 10))]
+    with pytest.raises(Exception):
+        parse_order_id_dates(spark, str(bad_dir)).collect()
