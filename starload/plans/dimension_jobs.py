@@ -26,7 +26,7 @@ SAMPLE_PRODUCT = "SKU-0000000001"
 
 
 def _store(spark: SparkSession) -> WarehouseStore:
-    return WarehouseStore(spark, scratch_path(spark, "warehouse"))
+    return WarehouseStore(spark, scratch_path(spark, "warehouse"), fresh=True)
 
 
 def latest_batch(df: DataFrame, col: str = "batch_date") -> dt.date:

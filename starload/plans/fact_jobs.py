@@ -132,7 +132,7 @@ def customer_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def warehouse_init(spark: SparkSession, source_dir: str) -> DataFrame:
     """Create the warehouse (twice, to show the rerun adds nothing) and report row counts."""
-    store = WarehouseStore(spark, scratch_path(spark, "warehouse"))
+    store = WarehouseStore(spark, scratch_path(spark, "warehouse"), fresh=True)
     args = (product_feed(spark, source_dir), customer_updates(spark, source_dir), etl_watermarks(spark, source_dir))
     init_warehouse(store, *args)
     tables = init_warehouse(store, *args)

@@ -27,9 +27,11 @@ def _local_form(path: str) -> str:
 class WarehouseStore:
     """Parquet tables below ``root`` (a folder every executor can reach)."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fresh: bool = False):
+        """``fresh`` marks a folder created for this store: tables exist only once written."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self._fresh = fresh
         # Schemas of the tables written through this store: an empty partitioned
         # write leaves no data file to take the schema from.
         self._schemas: dict = {}
@@ -41,6 +43,10 @@ class WarehouseStore:
         return f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
 
     def exists(self, name: str) -> bool:
+        if name in self._schemas:
+            return True
+        if self._fresh:
+            return False
         try:
             self.read(name).schema
             return True

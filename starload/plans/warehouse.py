@@ -268,7 +268,7 @@ def replay_from_source(spark: SparkSession, source_dir: str, before: dt.date | N
     stg = stg_orders(spark, source_dir)
     if before is not None:
         stg = stg.where(F.col("batch_date") < F.lit(before))
-    store = WarehouseStore(spark, scratch_path(spark, "warehouse"))
+    store = WarehouseStore(spark, scratch_path(spark, "warehouse"), fresh=True)
     return catch_up(store, stg, customer_updates(spark, source_dir), product_feed(spark, source_dir),
                     etl_watermarks(spark, source_dir), pipeline)
 
