@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starload.llm.frozen import frozen
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Labels each node of `edges` (long columns a, b) with the smallest node it can reach.
@@ -14,8 +16,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     executor costs one round at most. Returns (node, component); a self-edge gives a node its own component;
     null ends are ignored.
     """
-    current = edges.where("a is not null and b is not null").select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    current = frozen(edges.where("a is not null and b is not null").select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     nodes = current.select(F.col("a").alias("node")).union(current.select("b")).distinct()
     current, seen = current.where("a <> b"), None
     while True:
@@ -26,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(lowest, "a").select(F.explode(F.array(
             F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
-        current = small.select("e.*").where("a <> b").distinct().checkpoint()
+        current = frozen(small.select("e.*").where("a <> b").distinct())
         state = current.agg(F.count("*"), F.sum(F.hash("a", "b").cast("long"))).first()
         if state == seen:
             break

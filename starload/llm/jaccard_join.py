@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from starload.llm import words
 from starload.llm.components import connected_components
+from starload.llm.frozen import frozen
 
 SHINGLE_WORDS = 5
 LIKENESS_PERCENT = 80
@@ -157,17 +158,17 @@ def similar_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = L
     texts = docs.select(F.col(id_column).alias("id"), words.as_bytes(text_column).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
     crowded = crowded_buckets(texts.select("text"), width)
-    members = texts.mapInArrow(
+    members = frozen(texts.mapInArrow(
         _lead_columns(width, percent, crowded),
-        f"id {id_type}, size long, class long, rare long, leading array<long>").checkpoint()
+        f"id {id_type}, size long, class long, rare long, leading array<long>"))
 
     entries = members.where("leading is not null").select(
         "class", "size", "rare", F.posexplode("leading").alias("at", "gram")).select(
         "gram", "class", "size",
         F.when(F.col("at") >= F.col("rare"), F.pmod("class", F.lit(SALTS))).otherwise(-1).cast("byte").alias("salt"))
     part = Window.partitionBy("gram", "salt")
-    blocks = entries.withColumns({"leader": F.min("class").over(part), "last": F.max("class").over(part)}).where(
-        "leader < last or salt >= 0").drop("last").checkpoint()
+    blocks = frozen(entries.withColumns({"leader": F.min("class").over(part), "last": F.max("class").over(part)}).where(
+        "leader < last or salt >= 0").drop("last"))
 
     heads = blocks.where("salt >= 0").groupBy("gram", F.col("leader").alias("class")).agg(F.lit(1))
     heads = heads.select("class", F.min("class").over(Window.partitionBy("gram")).alias("leader"))
@@ -178,15 +179,15 @@ def similar_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = L
 
     wanted = blocks.select("class").distinct()
     sets = texts.mapInArrow(_classes_once(width), "class long, text binary").join(wanted, "class", "left_semi")
-    sets = sets.dropDuplicates(["class"]).mapInArrow(_whole_sets(width), "class long, grams binary").checkpoint()
+    sets = frozen(sets.dropDuplicates(["class"]).mapInArrow(_whole_sets(width), "class long, grams binary"))
 
     def links(pairs: DataFrame) -> DataFrame:
         size = F.octet_length("grams")
         left = sets.select(F.col("class").alias("a"), F.col("grams").alias("left_grams"), size.alias("left_size"))
         right = sets.select(F.col("class").alias("b"), F.col("grams").alias("right_grams"), size.alias("right_size"))
         within = f"100 * least(left_size, right_size) >= {percent} * greatest(left_size, right_size)"
-        return pairs.join(left, "a").join(right, "b").where(within).select(
-            "a", "b", "left_grams", "right_grams").mapInArrow(_linked(percent), "a long, b long").checkpoint()
+        return frozen(pairs.join(left, "a").join(right, "b").where(within).select(
+            "a", "b", "left_grams", "right_grams").mapInArrow(_linked(percent), "a long, b long"))
 
     found = links(first)
     group = connected_components(found).withColumnsRenamed({"node": "class"})
@@ -194,7 +195,7 @@ def similar_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = L
         "component", F.coalesce("component", "class"))
     main = placed.groupBy("gram", "component").agg(F.count("*").alias("n")).groupBy("gram").agg(
         F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    open_blocks = placed.join(main, "gram").checkpoint()
+    open_blocks = frozen(placed.join(main, "gram"))
     apart = open_blocks.where("component <> main").select(
         "gram", F.col("class").alias("x"), F.col("size").alias("x_size"), F.col("component").alias("x_group"))
     second = apart.join(open_blocks, "gram").where(
@@ -203,7 +204,7 @@ def similar_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = L
     group = connected_components(found.union(links(second))).withColumnsRenamed({"node": "class"})
 
     lowest = members.where("size > 0").groupBy("class").agg(F.min("id").alias("low")).join(group, "class", "left")
-    lowest = lowest.withColumn("component", F.coalesce("component", "class")).checkpoint()
+    lowest = frozen(lowest.withColumn("component", F.coalesce("component", "class")))
     named = lowest.join(lowest.groupBy("component").agg(F.min("low").alias("component_id")), "component")
     return members.select("id", "size", "class").join(named.select("class", "component_id"), "class", "left").select(
         F.col("id").alias(id_column), F.col("size").alias("n_shingles"),

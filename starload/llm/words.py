@@ -31,6 +31,8 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 IS_WORD = np.ones(256, dtype=bool)
 IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
+IS_LETTER = np.zeros(256, dtype=bool)
+IS_LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 FOLDED_VALUES = BYTE_VALUES.copy()
 FOLDED_VALUES[65:91] = BYTE_VALUES[97:123]
@@ -79,13 +81,13 @@ def text_blocks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
         first = last
 
 
-def hash_words(data: np.ndarray, bounds: np.ndarray, fold_case: bool = False) -> Words:
-    """Hashes every word of a block of texts; `fold_case` treats A-Z as a-z."""
+def hash_words(data: np.ndarray, bounds: np.ndarray, fold_case: bool = False, members: np.ndarray = IS_WORD) -> Words:
+    """Hashes every word of a block of texts; `fold_case` treats A-Z as a-z, `members` flags the bytes of words."""
     size = len(data)
     if size == 0:
         none = np.zeros(0, dtype=np.int64)
         return Words(np.zeros(0, dtype=np.uint64), none, none, np.zeros(len(bounds), dtype=np.int64))
-    inside = IS_WORD[data]
+    inside = members[data]
     before = np.concatenate(([False], inside[:-1]))
     before[bounds[bounds < size]] = False
     after = np.concatenate((inside[1:], [False]))
