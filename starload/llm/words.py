@@ -99,6 +99,14 @@ def hash_words(data: np.ndarray, bounds: np.ndarray, fold_case: bool = False, me
     return Words(mix((sums[ends] - sums[starts]) * down[starts]), starts, ends, np.searchsorted(starts, bounds))
 
 
+def stem_hashes(data: np.ndarray, block: Words, length: int) -> np.ndarray:
+    """Hash of the first `length` bytes of each word, A-Z as a-z."""
+    up, down = _power_tables(len(data) + 1)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(FOLDED_VALUES[data] * up[:len(data)], out=sums[1:])
+    return mix((sums[np.minimum(block.ends, block.starts + length)] - sums[block.starts]) * down[block.starts])
+
+
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """Hash of the `width` words from each position on; windows may run over text bounds."""
 
