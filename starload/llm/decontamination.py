@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starload.llm import words
 
@@ -83,31 +84,42 @@ def best_stretch(document: np.ndarray, passage: np.ndarray, shift: int) -> tuple
     return int(same[a:b].sum()), start + a, start + b
 
 
+def _matches(passages: Passages, column: pa.Array) -> Iterator[tuple[int, int, int, int, int]]:
+    """Row, passage id, agreeing words, and first and end word of each match in a column of texts."""
+    for first, _, data, bounds in words.text_blocks(column):
+        block = words.hash_words(data, bounds, True, words.IS_LETTER)
+        found: dict[tuple[int, int], tuple[int, int, int]] = {}
+        for shift, item in passages.hits(block.hashes):
+            passage = passages.words[item]
+            # the texts of a block are one row of words, so a passage laid over it may touch several of them
+            touched = np.searchsorted(block.offsets, [max(shift, 0), shift + len(passage) - 1], side="right") - 1
+            for text in range(touched[0], min(int(touched[1]), len(block.offsets) - 2) + 1):
+                a, b = block.offsets[text], block.offsets[text + 1]
+                match = best_stretch(block.hashes[a:b], passage, shift - int(a)) if a < b else (0,)
+                if match[0] >= min(LEAST_WORDS, len(passage)) and match > found.get((text, item), (0,)):
+                    found[text, item] = match
+        for (text, item), match in found.items():
+            yield first + text, passages.ids[item], *match
+
+
 def _search(passages: Passages):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, found = [], []
-            for first, _, data, bounds in words.text_blocks(batch.column(1)):
-                block = words.hash_words(data, bounds, True, words.IS_LETTER)
-                hits: dict[tuple[int, int], tuple[int, int, int]] = {}
-                for shift, item in passages.hits(block.hashes):
-                    passage = passages.words[item]
-                    # the whole block is one row of words; a hit lies in the text that holds the middle of the overlap
-                    lows = np.searchsorted(block.offsets, [max(shift, 0), shift + len(passage) - 1], side="right") - 1
-                    for text in range(lows[0], min(int(lows[1]), len(block.offsets) - 2) + 1):
-                        a, b = block.offsets[text], block.offsets[text + 1]
-                        if a == b:
-                            continue
-                        match = best_stretch(block.hashes[a:b], passage, shift - int(a))
-                        if match[0] >= min(LEAST_WORDS, len(passage)) and match > hits.get((text, item), (0,)):
-                            hits[text, item] = match
-                for (text, item), match in hits.items():
-                    rows.append(first + text)
-                    found.append((passages.ids[item], *match))
-            ids, *spans = zip(*found) if found else ((), (), (), ())
+            found = list(_matches(passages, batch.column(1)))
+            rows, *columns = zip(*found) if found else [()] * 5
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(ids, pa.int64()),
-                 *(pa.array(values, pa.int64()) for values in spans)], names=["id", "item", "shared", "start", "end"])
+                [batch.column(0).take(pa.array(rows, pa.int64())), *(pa.array(values, pa.int64()) for values in columns)],
+                names=["id", "item", "shared", "start", "end"])
+
+    return run
+
+
+def _keep_clean(passages: Passages):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            clean = np.ones(batch.num_rows, dtype=bool)
+            clean[[row for row, *_ in _matches(passages, batch.column(batch.num_columns - 1))]] = False
+            yield batch.select(range(batch.num_columns - 1)).filter(pa.array(clean))
 
     return run
 
@@ -141,6 +153,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     return reduce(DataFrame.unionAll, found or [empty]).toDF(id_column, item_column, "n_shared", "start_word", "end_word")
 
 
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, text_column: str = "text", item_column: str = "item_id",
+               item_text_column: str = "text") -> DataFrame:
+    """The documents that hold no benchmark text, by the same rule as `find_leaks`, with all their columns."""
+    for block in _blocks(benchmark, item_column, item_text_column):
+        docs = docs.select("*", words.as_bytes(text_column).alias("_utf8")).mapInArrow(
+            _keep_clean(block), T.StructType(docs.schema.fields))
+    return docs
+
+
 def leaked_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Benchmark passages found in the documents."""
     return find_leaks(words.read_documents(spark, source_dir), spark.read.parquet(f"{source_dir}/benchmark.parquet"))
