@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from starload.llm import words
 
+OUTER_MARKS = ".,;:!?()[]{}\"'`"
 KINDS = ("email", "ip", "card", "phone", "secret")
 FIELD_NAMES = frozenset("password passwd pwd pass secret token apikey api_key key auth login user username ssn iban passport account".split())
 CUES = frozenset("password passwort contraseña mdp key token secret login account konto compte cuenta passport ssn iban id".split())
@@ -103,8 +104,9 @@ def loose_spans(text: str, strict: list[tuple[int, int, int]]) -> Iterator[tuple
             number += 1
         if number < len(strict) and strict[number][0] < end:
             continue
-        token = match[0].rstrip(".,;:!?)\"'")
-        before = text[max(0, start - 24):start].split()
+        token = match[0].strip(OUTER_MARKS)
+        start = text.index(token, start)
+        before = [word for word in text[max(0, start - 24):start].split() if any(map(str.isalpha, word))]
         code = 0
         for value, base in zip((*_votes(token, before[-1] if before else ""), *_make_up(token)), (3,) * VOTERS + (5, 3, 2, 2)):
             code = code * base + value
