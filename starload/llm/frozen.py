@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from starload.session import checkpoint_root
+from starload.session import scratch_path
 
 
 def frozen(rows: DataFrame) -> DataFrame:
-    """Computes `rows` once and keeps them in the cluster's shared checkpoint folder."""
-    checkpoint_root(rows.sparkSession)
-    return rows.checkpoint()
+    """Computes `rows` once, into a compressed table below the cluster's shared checkpoint folder."""
+    path = scratch_path(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

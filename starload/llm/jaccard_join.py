@@ -11,7 +11,8 @@ product is never formed whole. Bounds that follow from the set sizes decide whic
   with, one pair per class. Groups of near copies, however large, fall together here without forming all pairs.
 * In a second product, the classes that a block still holds apart from its main group meet the rest of the block.
 
-Pairs that pass the size bound get their exact overlap from the whole sets.
+Overlaps are accumulated over the leading columns. What lies behind them can add a known number at most, so a pair whose
+sum falls short of the bound for its sizes is discarded. The others get their exact overlap from the whole sets.
 """
 
 from __future__ import annotations
@@ -29,8 +30,9 @@ from starload.llm.frozen import frozen
 
 SHINGLE_WORDS = 5
 LIKENESS_PERCENT = 80
-BUCKETS = 1 << 16
-BUCKET_SHIFT = np.uint64(48)
+BUCKETS = 1 << 18
+BUCKET_SHIFT = np.uint64(46)
+MARKS = 1 << 23  # bits of the filter that spares texts of no pair a shuffle; when it fills up, it only spares less
 SALTS = 64  # parts into which the block of a crowded n-gram is dealt
 
 
@@ -65,10 +67,10 @@ def _count_buckets(width: int):
 def crowded_buckets(texts: DataFrame, width: int) -> np.ndarray:
     """Flags the hash buckets that hold far more n-grams of the corpus than their even share."""
     counted = texts.mapInArrow(_count_buckets(width), "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
-    found = counted.collect()  # one number a bucket, however large the corpus
-    mean = sum(r["n"] for r in found) / BUCKETS
+    counted = frozen(counted)
+    mean = (counted.agg(F.sum("n")).first()[0] or 0) / BUCKETS
     flags = np.zeros(BUCKETS, dtype=bool)
-    flags[[r["bucket"] for r in found if r["n"] > mean + 8 * mean ** 0.5 + 20]] = True
+    flags[[row["bucket"] for row in counted.where(F.col("n") > mean + 8 * mean ** 0.5 + 20).collect()]] = True
     return flags
 
 
@@ -100,16 +102,27 @@ def _lead_columns(width: int, percent: int, crowded: np.ndarray):
     return run
 
 
-def _classes_once(width: int):
-    """Class and text, once for each class that a task meets."""
+def _marks(classes: DataFrame) -> np.ndarray:
+    """A filter of fixed size that every one of the classes (column class) passes."""
+    bit = F.pmod("class", F.lit(MARKS))
+    found = classes.groupBy(F.shiftright(bit, 6).alias("word")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(class, {MARKS}) % 64 as int))")).alias("bits")).collect()
+    marks = np.zeros(MARKS // 64, dtype=np.int64)
+    marks[[row["word"] for row in found]] = [row["bits"] for row in found]
+    return np.unpackbits(marks.view(np.uint8), bitorder="little")
+
+
+def _classes_once(width: int, marks: np.ndarray):
+    """Class and text, once for each class that a task meets and that may be wanted."""
+    packed = np.packbits(marks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
+        seen, wanted = set(), np.unpackbits(packed)
         for batch in batches:
             rows, classes = [], []
             for first, _, data, bounds in words.text_blocks(batch.column("text")):
                 for row, grams in enumerate(_sets(data, bounds, width), first):
-                    if len(grams) and (key := _class_of(grams)) not in seen:
+                    if len(grams) and wanted[(key := _class_of(grams)) % MARKS] and key not in seen:
                         seen.add(key)
                         rows.append(row)
                         classes.append(key)
@@ -167,27 +180,27 @@ def similar_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = L
         "gram", "class", "size",
         F.when(F.col("at") >= F.col("rare"), F.pmod("class", F.lit(SALTS))).otherwise(-1).cast("byte").alias("salt"))
     part = Window.partitionBy("gram", "salt")
-    blocks = frozen(entries.withColumns({"leader": F.min("class").over(part), "last": F.max("class").over(part)}).where(
-        "leader < last or salt >= 0").drop("last"))
-
-    heads = blocks.where("salt >= 0").groupBy("gram", F.col("leader").alias("class")).agg(F.lit(1))
-    heads = heads.select("class", F.min("class").over(Window.partitionBy("gram")).alias("leader"))
-    shared = blocks.select("class", "leader").union(heads).where("class <> leader").groupBy("class", "leader").agg(
-        F.count("*").alias("n"))
-    first = shared.groupBy("class").agg(F.max_by("leader", F.struct("n", "leader")).alias("b")).select(
-        F.col("class").alias("a"), "b")
+    blocks = entries.dropDuplicates(["gram", "salt", "class"]).withColumns(
+        {"leader": F.min("class").over(part), "last": F.max("class").over(part)})
+    blocks = frozen(blocks.where("leader < last or salt >= 0").drop("last"))
 
-    wanted = blocks.select("class").distinct()
-    sets = texts.mapInArrow(_classes_once(width), "class long, text binary").join(wanted, "class", "left_semi")
-    sets = frozen(sets.dropDuplicates(["class"]).mapInArrow(_whole_sets(width), "class long, grams binary"))
+    heads = blocks.where("salt >= 0").groupBy("gram", F.col("leader").alias("class")).agg(F.max("size").alias("size"))
+    heads = heads.select("class", "size", F.min("class").over(Window.partitionBy("gram")).alias("leader"))
+    shared = blocks.select("class", "size", "leader").union(heads).where("class <> leader")
+    shared = shared.groupBy("class", "leader").agg(F.count("*").alias("n"), F.min("size").alias("size"))
+    first = shared.where(f"400 * n >= {100 - percent} * size").groupBy("class").agg(
+        F.max_by("leader", F.struct("n", "leader")).alias("b")).select(F.col("class").alias("a"), "b")
 
     def links(pairs: DataFrame) -> DataFrame:
-        size = F.octet_length("grams")
-        left = sets.select(F.col("class").alias("a"), F.col("grams").alias("left_grams"), size.alias("left_size"))
-        right = sets.select(F.col("class").alias("b"), F.col("grams").alias("right_grams"), size.alias("right_size"))
-        within = f"100 * least(left_size, right_size) >= {percent} * greatest(left_size, right_size)"
-        return frozen(pairs.join(left, "a").join(right, "b").where(within).select(
-            "a", "b", "left_grams", "right_grams").mapInArrow(_linked(percent), "a long, b long"))
+        """The pairs of classes (a, b) that are linked, by their whole sets."""
+        pairs = frozen(pairs)
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+        sets = texts.select("text").mapInArrow(_classes_once(width, _marks(wanted)), "class long, text binary")
+        sets = frozen(sets.dropDuplicates(["class"]).mapInArrow(_whole_sets(width), "class long, grams binary"))
+        left = sets.select(F.col("class").alias("a"), F.col("grams").alias("left_grams"))
+        right = sets.select(F.col("class").alias("b"), F.col("grams").alias("right_grams"))
+        return frozen(pairs.join(left, "a").join(right, "b").select("a", "b", "left_grams", "right_grams").mapInArrow(
+            _linked(percent), "a long, b long"))
 
     found = links(first)
     group = connected_components(found).withColumnsRenamed({"node": "class"})
@@ -198,9 +211,14 @@ def similar_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = L
     open_blocks = frozen(placed.join(main, "gram"))
     apart = open_blocks.where("component <> main").select(
         "gram", F.col("class").alias("x"), F.col("size").alias("x_size"), F.col("component").alias("x_group"))
-    second = apart.join(open_blocks, "gram").where(
-        f"component <> x_group and 100 * least(size, x_size) >= {percent} * greatest(size, x_size)").select(
-        F.greatest("class", "x").alias("a"), F.least("class", "x").alias("b")).distinct()
+    # two classes outside the main group meet in both orders, others in one
+    met = apart.join(open_blocks, "gram").where(
+        f"component <> x_group and 100 * least(size, x_size) >= {percent} * greatest(size, x_size)").groupBy(
+        F.greatest("class", "x").alias("a"), F.least("class", "x").alias("b")).agg(
+        F.sum(F.when(F.col("component") == F.col("main"), 2).otherwise(1)).alias("halves"),
+        F.max(F.greatest("size", "x_size")).alias("large"), F.max(F.least("size", "x_size")).alias("small"))
+    behind = f"(large * {percent} + 99) div 100 - 1"
+    second = met.where(f"({100 + percent}) * (halves / 2 + {behind}) >= {percent} * (large + small)").select("a", "b")
     group = connected_components(found.union(links(second))).withColumnsRenamed({"node": "class"})
 
     lowest = members.where("size > 0").groupBy("class").agg(F.min("id").alias("low")).join(group, "class", "left")
