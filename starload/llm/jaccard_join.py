@@ -9,7 +9,9 @@ product is never formed whole. Bounds that follow from the set sizes decide whic
   from crowded hash buckets last, so passages that many texts share rarely lead.
 * Each leading column is a block. In a first product every class meets only the block leader it shares most columns
   with, one pair per class. Groups of near copies, however large, fall together here without forming all pairs.
-* In a second product, the classes that a block still holds apart from its main group meet the rest of the block.
+* In the next products, the classes of blocks that still hold several groups are put in random orders, and each meets
+  its neighbour. This joins most of what one leader could not.
+* In the last product, the classes that a block still holds apart from its main group meet the rest of the block.
 
 Overlaps are accumulated over the leading columns. What lies behind them can add a known number at most, so a pair whose
 sum falls short of the bound for its sizes is discarded. The others get their exact overlap from the whole sets.
@@ -33,6 +35,7 @@ LIKENESS_PERCENT = 80
 BUCKETS = 1 << 18
 BUCKET_SHIFT = np.uint64(46)
 MARKS = 1 << 23  # bits of the filter that spares texts of no pair a shuffle; when it fills up, it only spares less
+NEIGHBOUR_TURNS = 2
 SALTS = 64  # parts into which the block of a crowded n-gram is dealt
 
 
@@ -202,13 +205,25 @@ def similar_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = L
         return frozen(pairs.join(left, "a").join(right, "b").select("a", "b", "left_grams", "right_grams").mapInArrow(
             _linked(percent), "a long, b long"))
 
+    def still_open(found: DataFrame) -> DataFrame:
+        """The entries of blocks whose classes are not yet in one group, with each one's group and the block's main one."""
+        group = connected_components(found).withColumnsRenamed({"node": "class"})
+        placed = blocks.drop("leader").join(group, "class", "left").withColumn("component", F.coalesce("component", "class"))
+        main = placed.groupBy("gram", "component").agg(F.count("*").alias("n")).groupBy("gram").agg(
+            F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
+        return frozen(placed.join(main, "gram"))
+
     found = links(first)
-    group = connected_components(found).withColumnsRenamed({"node": "class"})
-    placed = blocks.select("gram", "class", "size").join(group, "class", "left").withColumn(
-        "component", F.coalesce("component", "class"))
-    main = placed.groupBy("gram", "component").agg(F.count("*").alias("n")).groupBy("gram").agg(
-        F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    open_blocks = frozen(placed.join(main, "gram"))
+    for turn in range(NEIGHBOUR_TURNS):
+        place = F.xxhash64("class", F.lit(turn))
+        near = Window.partitionBy("gram", F.when(F.col("salt") >= 0, F.pmod(place, F.lit(SALTS)))).orderBy(place)
+        met = still_open(found).select("class", "size", "component", F.lag("class").over(near).alias("b"),
+                                       F.lag("component").over(near).alias("other")).where("component <> other")
+        met = met.groupBy("class", "b").agg(F.count("*").alias("n"), F.min("size").alias("size")).where(
+            f"400 * n >= {100 - percent} * size")
+        found = found.union(links(met.groupBy("class").agg(F.max_by("b", F.struct("n", "b")).alias("b")).select(
+            F.col("class").alias("a"), "b")))
+    open_blocks = still_open(found)
     apart = open_blocks.where("component <> main").select(
         "gram", F.col("class").alias("x"), F.col("size").alias("x_size"), F.col("component").alias("x_group"))
     # two classes outside the main group meet in both orders, others in one
