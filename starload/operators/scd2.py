@@ -117,10 +117,19 @@ def history_versions(updates: DataFrame, key: str = "customer_nk", tracked: Sequ
     opened the version) and ``_close_batch`` (batch that closed it, null while
     current), which lets loads pick the version current at any batch.
     """
+    versions = opened_versions(updates, key, tracked, batch_col, time_col)
+    numbered = number_rows(versions, ["_open_batch", key], sk_col, start=start_sk)
+    cols = [sk_col, key, *tracked, *VALIDITY] + (["_open_batch", "_close_batch"] if keep_batches else [])
+    return numbered.select(*cols)
+
+
+def opened_versions(updates: DataFrame, key: str, tracked: Sequence[str], batch_col: str = "batch_date",
+                    time_col: str = "staged_at") -> DataFrame:
+    """The versions of :func:`history_versions`, with their batches but without surrogate keys."""
     acts = classify_staged(updates, key, tracked, batch_col, time_col)
     opened = acts.where(F.col("_action").isin("new", "changed"))
     w = Window.partitionBy(key).orderBy(batch_col)
-    versions = opened.select(
+    return opened.select(
         key, *tracked,
         F.col("_as_of").alias("effective_start"),
         F.coalesce(F.lead("_as_of").over(w), F.lit(OPEN_END)).alias("effective_end"),
@@ -128,9 +137,31 @@ def history_versions(updates: DataFrame, key: str = "customer_nk", tracked: Sequ
         F.col(batch_col).alias("_open_batch"),
         F.lead(batch_col).over(w).alias("_close_batch"),
     )
-    numbered = number_rows(versions, ["_open_batch", key], sk_col, start=start_sk)
-    cols = [sk_col, key, *tracked, *VALIDITY] + (["_open_batch", "_close_batch"] if keep_batches else [])
-    return numbered.select(*cols)
+
+
+def extend_history(versions: DataFrame, updates: DataFrame, key: str = "customer_nk",
+                   tracked: Sequence[str] = CUSTOMER_TRACKED, sk_col: str = "customer_sk",
+                   batch_col: str = "batch_date", time_col: str = "staged_at") -> DataFrame:
+    """Apply any number of new batches, in order, to stored versions (with their batches) in one job.
+
+    Each key's current version takes part as the row before its first new one, so it is closed or kept as
+    applying the batches one by one would.  New versions are numbered after the stored maximum, by batch and key.
+    Raises :class:`Scd2Error` if a batch is not newer than a current version that it names.
+    """
+    current = versions.where(F.col("is_current"))
+    named = updates.select(key, F.col(batch_col).alias("_batch")).join(current.select(key, "_open_batch"), key)
+    old = named.where(F.col("_batch") <= F.col("_open_batch")).limit(1).collect()
+    if old:
+        raise Scd2Error(f"batch {old[0]['_batch']} is not newer than the current version of {old[0][key]}")
+    before = current.select(key, *tracked, F.col("effective_start").alias(time_col), F.col("_open_batch").alias(batch_col))
+    # A stored batch keeps its own time: its rows carry it as their staging time.
+    chain = opened_versions(before.unionByName(updates.select(*before.columns)), key, tracked, batch_col, time_col)
+    stored = current.select(key, "_open_batch")
+    opened = number_rows(chain.join(stored, [key, "_open_batch"], "left_anti"), ["_open_batch", key], sk_col,
+                         start=versions.agg(F.max(sk_col)).collect()[0][0] or 0)
+    ends = [*VALIDITY[1:], "_close_batch"]
+    closed = current.drop(*ends).join(chain.select(key, "_open_batch", *ends), [key, "_open_batch"])
+    return versions.where(~F.col("is_current")).unionByName(closed).unionByName(opened.select(*versions.columns))
 
 
 def current_at_batch(versions: DataFrame, batch: Column) -> Column:

@@ -21,9 +21,9 @@ from starload.plans.reports import PRODUCTS_SQL
 from starload.plans.fact_load import lost_corrections as lost_corrections_of
 from starload.plans.retail import customer_history, product_dimension, resolve_latest
 from starload.plans.store import WarehouseStore
-from starload.plans.warehouse import (apply_customer_batches, conform_order_staging, facts_in_months,
+from starload.plans.warehouse import (conform_order_staging, facts_in_months,
                                       init_warehouse, publish_fact_rows, read_facts, replay_from_source,
-                                      run_daily_load)
+                                      run_daily_load, update_customers)
 from starload.session import scratch_path
 from starload.sources.landed import customer_updates, etl_watermarks, product_feed, stg_orders
 
@@ -163,13 +163,26 @@ def daily_fact_load(spark: SparkSession, source_dir: str, run_date: dt.date | No
     return daily.touched
 
 
+NATURAL_KEYS = ["customer_nk", "product_sku"]
+
+
+def _latest_single_version_batch(stg: DataFrame) -> dt.date:
+    """The latest batch that names no order line twice, which loads without deduplication need.
+
+    If every batch repeats a line, the latest batch is returned and its load fails, as it would in production.
+    """
+    repeats = stg.groupBy("batch_date", *ORDER_LINE_KEYS).agg((F.count(F.lit(1)) > 1).alias("repeated"))
+    found = repeats.groupBy("batch_date").agg(F.max("repeated").alias("repeated")).where(~F.col("repeated"))
+    return found.agg(F.max("batch_date")).collect()[0][0] or latest_batch(stg)
+
+
 def _resolved_batch(spark: SparkSession, source_dir: str, d: dt.date) -> DataFrame:
     """Rows of batch ``d`` (no deduplication) resolved against the current customers of every
     batch and the product dimension; rows missing a key, date, quantity or price are dropped."""
     stg = stg_orders(spark, source_dir).where(F.col("batch_date") == F.lit(d))
     customers = customer_history(customer_updates(spark, source_dir))
     products = product_dimension(product_feed(spark, source_dir))
-    return resolve_latest(stg, customers, products)
+    return resolve_latest(stg, customers, products, NATURAL_KEYS)
 
 
 def _stored_before(spark: SparkSession, source_dir: str, d: dt.date):
@@ -178,9 +191,10 @@ def _stored_before(spark: SparkSession, source_dir: str, d: dt.date):
 
 
 def _greatest_per_key(rows: DataFrame) -> DataFrame:
-    others = ["date_id", "customer_sk", "product_sk", "quantity", "unit_price", "line_amount"]
+    """One row per line key: the greatest by date, customer and product natural key, quantity and price."""
+    others = ["date_id", *NATURAL_KEYS, "quantity", "unit_price", "line_amount", "customer_sk", "product_sk"]
     return rows.groupBy(*ORDER_LINE_KEYS).agg(F.max(F.struct(*others)).alias("_g")).select(
-        *ORDER_LINE_KEYS, *[F.col(f"_g.{c}").alias(c) for c in others])
+        *[c if c in ORDER_LINE_KEYS else F.col(f"_g.{c}").alias(c) for c in FACT_COLUMNS])
 
 
 def _with_date(rows: DataFrame) -> DataFrame:
@@ -213,9 +227,10 @@ def _correct(store: WarehouseStore, rows: DataFrame) -> DataFrame:
 def incremental_correct(spark: SparkSession, source_dir: str, run_date: dt.date | None = None) -> DataFrame:
     """Correction load of one batch: upsert lines dated on or after the watermark, no deduplication.
 
-    A key occurring twice among them fails the job before anything is written.
+    A key occurring twice among them fails the job before anything is written.  Without a run date, the latest
+    batch that names no line twice is loaded.
     """
-    d = run_date or latest_batch(stg_orders(spark, source_dir))
+    d = run_date or _latest_single_version_batch(stg_orders(spark, source_dir))
     run, mark = _stored_before(spark, source_dir, d)
     rows = date_key_filter(_with_date(_resolved_batch(spark, source_dir, d)), mark, inclusive=True).drop("order_date")
     dup = first_duplicate_key(rows, ORDER_LINE_KEYS)
@@ -228,16 +243,17 @@ def standalone_incremental_load(spark: SparkSession, source_dir: str, run_date:
     """Older load variant for one batch: insert lines after the watermark, then upsert lines on
     or after it, without deduplication; fills the staging row hash and advances the watermark.
 
-    A key repeated among the upsert rows fails the run before anything is written.
+    A key repeated among the upsert rows fails the run before anything is written.  Without a run date, the latest
+    batch that names no line twice is loaded.
     """
     stg = stg_orders(spark, source_dir)
-    d = run_date or latest_batch(stg)
+    d = run_date or _latest_single_version_batch(stg)
     updates = customer_updates(spark, source_dir)
     run, mark = _stored_before(spark, source_dir, d)
     store = run.store
     batch = stg.where(F.col("batch_date") == F.lit(d))
     customers = customer_history(updates.where(F.col("batch_date") <= F.lit(d)))
-    resolved = _with_date(resolve_latest(batch, customers, store.read("dim_product")))
+    resolved = _with_date(resolve_latest(batch, customers, store.read("dim_product"), NATURAL_KEYS))
     pass2 = date_key_filter(resolved, mark, inclusive=True).drop("order_date")
     dup = first_duplicate_key(pass2, ORDER_LINE_KEYS)
     if dup is not None:
@@ -245,7 +261,7 @@ def standalone_incremental_load(spark: SparkSession, source_dir: str, run_date:
     hashed = batch.withColumn("row_hash", row_hash("order_id", "order_line_nbr", "order_date", "customer_nk",
                                                    "product_sku", "quantity", "unit_price"))
     store.replace("stg_orders", conform_order_staging(hashed))
-    apply_customer_batches(store, updates, d)
+    update_customers(store, updates.where(F.col("batch_date") <= F.lit(d)), d)
     pass1 = _greatest_per_key(date_key_filter(resolved, mark, inclusive=False).drop("order_date")) \
         .join(run.facts.select(*ORDER_LINE_KEYS), ORDER_LINE_KEYS, "left_anti")
     publish_fact_rows(store, pass1)

@@ -185,7 +185,7 @@ def run_log(staging: DataFrame, classified: DataFrame, facts: DataFrame,
 
 
 def lost_corrections(classified: DataFrame, facts: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """Stored facts whose newer staged version was dropped for being dated before the watermark.
+    """Stored facts whose newer staged version was dropped only for being dated before the watermark.
 
     For each late line, the fact as stored when its batch ran is the last load
     of the key in an earlier batch (a window over the key's loads and drops,
@@ -194,7 +194,9 @@ def lost_corrections(classified: DataFrame, facts: DataFrame, stored: DataFrame
     """
     loads = _as_loads(stored, classified).select(
         "batch_date", *ORDER_LINE_KEYS, *MEASURES, F.lit(True).alias("_loaded"))
-    late = classified.where(F.col("status") == "late").select(
+    otherwise_loaded = F.col("customer_sk").isNotNull() & F.col("product_sk").isNotNull() \
+        & F.col("quantity").isNotNull() & F.col("unit_price").isNotNull()
+    late = classified.where((F.col("status") == "late") & otherwise_loaded).select(
         "batch_date", *ORDER_LINE_KEYS, *MEASURES, F.lit(False).alias("_loaded"))
     w = Window.partitionBy(*ORDER_LINE_KEYS).orderBy("batch_date").rowsBetween(Window.unboundedPreceding, -1)
     stored_then = F.last(F.when(F.col("_loaded"), F.struct(*MEASURES)), ignorenulls=True).over(w)

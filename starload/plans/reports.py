@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.operators.dedup import ORDER_LINE_KEYS, ORDER_LINE_RECENCY
-from starload.plans.fact_load import line_amount
 from starload.plans.retail import current_customer_values, first_listings, latest_lines
 from starload.sources.landed import customer_updates, product_feed, stg_orders
 
@@ -28,7 +27,7 @@ def revenue_by_year_country_category_from(stg: DataFrame, updates: DataFrame, fe
     lines = latest_lines(stg.select(*ORDER_LINE_KEYS, *ORDER_LINE_RECENCY)).where(
         F.col("order_date").isNotNull() & F.col("quantity").isNotNull() & F.col("unit_price").isNotNull())
     pre = lines.groupBy(F.year("order_date").alias("order_year"), "customer_nk", "product_sku").agg(
-        F.sum(line_amount()).alias("_revenue"), F.count(F.lit(1)).alias("_lines"))
+        F.sum(F.col("quantity") * F.col("unit_price")).alias("_revenue"), F.count(F.lit(1)).alias("_lines"))
     customers = current_customer_values(updates).select("customer_nk", "country")
     products = first_listings(feed).select("product_sku", "category")
     return (pre.join(customers, "customer_nk").join(products, "product_sku")
@@ -79,7 +78,7 @@ latest AS (
 REVENUE_BY_YEAR_COUNTRY_CATEGORY_SQL = f"""
 WITH {CURRENT_CUSTOMERS_SQL}, {PRODUCTS_SQL}, {LATEST_LINES_SQL}
 SELECT CAST(year(l.order_date) AS INTEGER) AS order_year, c.country, p.category,
-       CAST(sum(CAST(l.quantity * l.unit_price AS DECIMAL(12,2))) AS DECIMAL(22,2)) AS revenue,
+       CAST(sum(CAST(l.quantity * l.unit_price AS DECIMAL(22,2))) AS DECIMAL(22,2)) AS revenue,
        CAST(count(*) AS BIGINT) AS line_count
 FROM latest l JOIN cur c ON c.customer_nk = l.customer_nk JOIN prod p ON p.product_sku = l.product_sku
 WHERE l.order_date IS NOT NULL AND l.quantity IS NOT NULL AND l.unit_price IS NOT NULL

@@ -102,7 +102,7 @@ def staging_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def batch_amount_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total, count and mean line amount per staged batch; zeros when nothing is summed."""
     stg = stg_orders(spark, source_dir)
-    amount = F.when(F.col("quantity").isNotNull() & F.col("unit_price").isNotNull(), line_amount())
+    amount = F.col("quantity") * F.col("unit_price")
     return summarize(stg.withColumn("_amount", amount), "_amount", by=["batch_date"], total_type="decimal(22,2)")
 
 
@@ -303,10 +303,10 @@ FROM stg_orders"""
 
 BATCH_AMOUNT_SUMMARY_SQL = """
 SELECT batch_date,
-       CAST(coalesce(sum(CAST(quantity * unit_price AS DECIMAL(12,2)))
+       CAST(coalesce(sum(CAST(quantity * unit_price AS DECIMAL(22,2)))
             FILTER (WHERE quantity IS NOT NULL AND unit_price IS NOT NULL), 0) AS DECIMAL(22,2)) AS total,
        CAST(count(*) FILTER (WHERE quantity IS NOT NULL AND unit_price IS NOT NULL) AS BIGINT) AS row_count,
-       coalesce(CAST(sum(CAST(quantity * unit_price AS DECIMAL(12,2)))
+       coalesce(CAST(sum(CAST(quantity * unit_price AS DECIMAL(22,2)))
             FILTER (WHERE quantity IS NOT NULL AND unit_price IS NOT NULL) AS DOUBLE)
             / nullif(count(*) FILTER (WHERE quantity IS NOT NULL AND unit_price IS NOT NULL), 0), 0.0) AS mean
 FROM stg_orders GROUP BY batch_date"""

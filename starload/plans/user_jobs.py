@@ -10,7 +10,7 @@ from starload.operators.ordering import head_numbered
 from starload.plans.store import WarehouseStore
 from starload.session import scratch_path
 from starload.sources.csv_lines import bind_header, csv_records, landed_files
-from starload.sources.files import csv_sink
+from starload.sources.files import csv_sink, json_scan, json_sink
 from starload.sources.landed import read_landed
 from starload.sources.staging import staging_reload
 
@@ -22,7 +22,7 @@ USERS_PREFIX = "landing/users/"
 AMOUNTS_PREFIX = "landing/amounts/"
 SAMPLE_SIZE = 5
 # A valid integer field: optional sign and decimal digits (after trimming ASCII spaces).
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def user_records(responses: DataFrame) -> DataFrame:
@@ -55,6 +55,17 @@ def users_json_to_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     return users_json_to_csv_to(spark, source_dir, scratch_path(spark, "users"))
 
 
+def users_json_landing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the API responses as raw JSON Lines, read them back by schema and flatten the user fields.
+
+    The landed files keep every field of a response, so later jobs can take others from them.
+    """
+    responses = read_landed(spark, source_dir, "user_responses")
+    landing = scratch_path(spark, "responses_json")
+    json_sink(responses, landing)
+    return flatten_users(user_records(json_scan(spark, landing, responses.schema)))
+
+
 def user_record_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """Responses, failed responses and fetched records."""
     r = read_landed(spark, source_dir, "user_responses")
@@ -117,7 +128,7 @@ def users_csv_to_staging(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _valid_integer(field):
     """The field as a 64-bit integer, or null unless it is a sign and digits that fit."""
-    trimmed = F.regexp_replace(field, "^ +| +$", "")
+    trimmed = F.regexp_replace(field, r"^ +| +\z", "")
     return F.when(trimmed.rlike(INTEGER_PATTERN), trimmed.try_cast("bigint"))
 
 
@@ -148,7 +159,7 @@ def amount_csv_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     files = landed_files(read_landed(spark, source_dir, "csv_landing"), AMOUNTS_PREFIX).select("file_name").distinct()
     per = typed_amounts(spark, source_dir).groupBy("file_name").agg(
         F.count_if(F.col("reason").isNotNull()).alias("_bad"),
-        F.sum(F.when(F.col("reason").isNull(), F.col("amount"))).alias("_total"),
+        F.sum(F.when(F.col("reason").isNull(), F.col("amount").cast("decimal(38,0)"))).alias("_total"),
         F.count_if(F.col("reason").isNull()).alias("_n"))
     joined = files.join(per, "file_name", "left")
     ok = F.coalesce(F.col("_bad"), F.lit(0)) == 0
@@ -165,6 +176,11 @@ def amount_csv_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 _RECORDS = """
 (SELECT response_id, generate_subscripts(results, 1) - 1 AS pos, unnest(results) AS r FROM user_responses)"""
 
+USERS_JSON_LANDING_SQL = f"""
+SELECT response_id, CAST(pos AS INTEGER) AS pos, r.name.first AS first_name, r.name.last AS last_name,
+       r.location.country AS country, r.email AS email
+FROM {_RECORDS}"""
+
 USER_RECORD_COUNT_SQL = """
 SELECT CAST(count(*) AS BIGINT) AS responses, CAST(count(*) FILTER (WHERE results IS NULL) AS BIGINT)
          AS failed_responses, CAST(coalesce(sum(coalesce(len(results), 0)), 0) AS BIGINT) AS records

@@ -26,8 +26,8 @@ from pyspark.sql import types as T
 
 from starload.operators.calendar import calendar_backfill, calendar_window, empty_calendar
 from starload.operators.dedup import ORDER_LINE_KEYS
-from starload.operators.quality import load_gate
-from starload.operators.scd2 import DIM_CUSTOMER_COLUMNS, scd2_apply
+from starload.operators.quality import enforce, load_gate
+from starload.operators.scd2 import DIM_CUSTOMER_COLUMNS, extend_history
 from starload.operators.watermark import FACT_PIPELINE, watermark_advance, watermark_init, watermark_value
 from starload.plans.fact_load import (FACT_COLUMNS, FACT_SCHEMA, STORED_BATCH, batch_watermarks, classify_batches,
                                       facts_from_loads, run_log)
@@ -216,27 +216,27 @@ def load_batches(store: WarehouseStore, stg: DataFrame, updates: DataFrame, pipe
     return CatchUp(store, facts, lines, log.join(new_dates, "batch_date", "left_semi"), wm, products, versions)
 
 
-# Above this many pending customer batches the history is rebuilt in one set-based job
-# instead of applying the batches one by one.
-INCREMENTAL_CUSTOMER_BATCHES = 8
-
-
 def update_customers(store: WarehouseStore, updates: DataFrame, through) -> DataFrame:
-    """Bring the customer dimension up to the customer batches through ``through``.
+    """Bring the customer dimension up to the customer batches through ``through``; returns the versions.
 
-    A few pending batches are applied one by one to the stored versions (the
-    daily case); many pending batches, or no stored dimension, rebuild the whole
-    history in one job.  Both give the same versions and keys.
+    ``updates`` may hold all batches or only new ones: those applied before are skipped, and stored
+    customers that no new batch names stay as they are.
     """
-    if store.exists("customer_versions") and store.exists("applied_customer_batches") and through is not None:
-        pending = (updates.where(F.col("batch_date") <= F.lit(through)).select("batch_date").distinct()
-                   .join(store.read("applied_customer_batches"), "batch_date", "left_anti")
-                   .limit(INCREMENTAL_CUSTOMER_BATCHES + 1).count())
-        if pending <= INCREMENTAL_CUSTOMER_BATCHES:
-            return apply_customer_batches(store, updates, through)
-    versions = store.replace("customer_versions", customer_history(updates, keep_batches=True))
+    dates = updates.select("batch_date").distinct()
+    if store.exists("customer_versions") and store.exists("applied_customer_batches"):
+        applied, versions = store.read("applied_customer_batches"), store.read("customer_versions")
+        dates = dates.join(applied, "batch_date", "left_anti")
+        if through is not None:
+            dates = dates.where(F.col("batch_date") <= F.lit(through))
+        if dates.isEmpty():
+            return versions
+        versions = extend_history(versions, updates.join(F.broadcast(dates), "batch_date", "left_semi"))
+        dates = applied.unionByName(dates)
+    else:
+        versions = customer_history(updates, keep_batches=True)
+    versions = store.replace("customer_versions", versions)
     store.replace("dim_customer", versions.select(*DIM_CUSTOMER_COLUMNS))
-    store.replace("applied_customer_batches", updates.select("batch_date").distinct())
+    store.replace("applied_customer_batches", dates)
     return versions
 
 
@@ -282,33 +282,6 @@ class DailyRun:
     log: DataFrame
 
 
-def apply_customer_batches(store: WarehouseStore, updates: DataFrame, through: dt.date) -> DataFrame:
-    """Apply, in order, every customer batch up to ``through`` not applied yet; returns the versions."""
-    applied = store.read("applied_customer_batches")
-    pending = [r[0] for r in updates.where(F.col("batch_date") <= F.lit(through)).select("batch_date").distinct()
-               .join(applied, "batch_date", "left_anti").orderBy("batch_date").collect()]
-    versions = store.read("customer_versions")
-    for d in pending:
-        batch = updates.where(F.col("batch_date") == F.lit(d))
-        as_of = batch.agg(F.max("staged_at")).collect()[0][0]
-        change = scd2_apply(versions.select(*DIM_CUSTOMER_COLUMNS), batch.drop("staged_at", "batch_date"), as_of)
-        opened = change.opened.select("customer_sk", F.lit(d).alias("_open_batch"))
-        closed = change.closed.select("customer_sk", F.lit(d).alias("_closed_now"))
-        marks = versions.select("customer_sk", "_open_batch", "_close_batch")
-        new_versions = (change.dimension.join(marks, "customer_sk", "left")
-                        .join(opened.withColumnRenamed("_open_batch", "_opened_now"), "customer_sk", "left")
-                        .join(closed, "customer_sk", "left")
-                        .select(*DIM_CUSTOMER_COLUMNS,
-                                F.coalesce("_open_batch", "_opened_now").alias("_open_batch"),
-                                F.coalesce("_close_batch", "_closed_now").alias("_close_batch")))
-        versions = store.replace("customer_versions", new_versions)
-        store.replace("dim_customer", versions.select(*DIM_CUSTOMER_COLUMNS))
-        store.replace("applied_customer_batches", applied.unionByName(
-            store.spark.createDataFrame([(d,)], T.StructType([T.StructField("batch_date", T.DateType())]))))
-        applied = store.read("applied_customer_batches")
-    return versions
-
-
 def run_daily_load(store: WarehouseStore, staging: DataFrame, updates: DataFrame, run_date: dt.date,
                    as_of: dt.datetime, pipeline: str = FACT_PIPELINE) -> DailyRun:
     """One scheduled run for the order batch ``staging`` (rows of one batch date).
@@ -317,8 +290,11 @@ def run_daily_load(store: WarehouseStore, staging: DataFrame, updates: DataFrame
     date; the staging table; missing staged dates into the calendar; the
     upsert of the deduplicated, resolved lines dated on or after the
     watermark (only the touched month partitions are rewritten); the
-    watermark; the run log; then the gate, which reports on the committed
-    tables.  Rerunning the same batch changes nothing but ``updated_at``.
+    watermark; the gate, which reports on the committed tables; and the run
+    log.  A failed gate then raises :class:`QualityCheckError`, so that the
+    caller's scheduler sees it.  Lines meet the customer versions current on
+    the run date, also when an older date is run again.  Rerunning the same
+    batch changes nothing but ``updated_at``.
     """
     versions = update_customers(store, updates.where(F.col("batch_date") <= F.lit(run_date)), run_date)
     batch = staging.withColumn("batch_date", F.lit(run_date))
@@ -326,13 +302,11 @@ def run_daily_load(store: WarehouseStore, staging: DataFrame, updates: DataFrame
     store.replace("dim_date", calendar_backfill(store.read("dim_date"), batch))
     state = store.read("etl_watermarks")
     mark = watermark_value(state, pipeline)
-    current = versions.where(F.col("is_current")).withColumn("_open_batch", F.lit(run_date)) \
-        .withColumn("_close_batch", F.lit(None).cast("date"))
     products = store.read("dim_product")
     if mark is None:
-        lines = classify_batches(batch, current, products, 0).withColumn("status", F.lit("no_watermark"))
+        lines = classify_batches(batch, versions, products, 0).withColumn("status", F.lit("no_watermark"))
     else:
-        lines = classify_batches(batch, current, products, mark)
+        lines = classify_batches(batch, versions, products, mark)
     lines = store.replace("load_lines_run", lines)
 
     touched, _ = merge_into_facts(store, lines)
@@ -347,6 +321,7 @@ def run_daily_load(store: WarehouseStore, staging: DataFrame, updates: DataFrame
     prior = store.read("load_log").where(F.col("batch_date") != F.lit(run_date)) \
         if store.exists("load_log") else None
     store.replace("load_log", log_row if prior is None else prior.unionByName(log_row))
+    enforce(gate, what=f"load gate of {run_date}")
     touched_now = facts.join(loaded_keys, ORDER_LINE_KEYS, "left_semi")
     return DailyRun(run_date, touched_now, gate, store.read("load_log").where(F.col("batch_date") == F.lit(run_date)))
 

@@ -20,16 +20,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A field: either double-quoted (inner quotes doubled, line breaks allowed) or
-# any run of characters up to the next comma.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# A field after its comma: either double-quoted (inner quotes doubled, line breaks allowed) or
+# any run of characters up to the next comma.  Possessive, so long fields need no stack.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 BYTE_ORDER_MARK = "﻿"
 DEFAULT_CHUNK_LINES = 65536
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
     """Drop a final carriage return of every line and a byte-order mark before the header."""
-    text = F.regexp_replace("line", "\r$", "")
+    text = F.regexp_replace("line", r"\r\z", "")
     text = F.when(F.col("line_no") == 1, F.regexp_replace(text, "^" + BYTE_ORDER_MARK, "")).otherwise(text)
     return lines.select("file_name", "line_no", text.alias("line"))
 
@@ -75,7 +75,7 @@ def csv_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> Dat
 
 def split_fields(record: Column) -> Column:
     """Array of a record's field values in the common CSV dialect."""
-    raw = F.regexp_extract_all(record, F.lit(FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
 
     def unquote(f):
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starload.operators.watermark import FACT_PIPELINE
 from starload.plans.store import WarehouseStore
 from starload.plans.warehouse import CatchUp, load_batches, prepare_warehouse, read_facts
+from starload.session import scratch_path
 from starload.sources.landed import (ORDER_COLUMNS, customer_updates, etl_watermarks, product_feed,
                                      read_landed)
 
@@ -76,3 +77,11 @@ def run_stream_load(spark: SparkSession, landing_dir: str, work_dir: str, source
     staged = spark.read.schema(schema).parquet(staged_dir)
     load_staged_batches(store, staged, customer_updates(spark, source_dir))
     return read_facts(store)
+
+
+def stream_fact_load(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 64) -> DataFrame:
+    """Lands the staged order lines as one folder per batch date and loads them as a stream; returns the facts."""
+    work = scratch_path(spark, "stream")
+    landing = f"{work}/landing"
+    land_order_batches(read_landed(spark, source_dir, "stg_orders"), landing)
+    return run_stream_load(spark, landing, work, source_dir, max_files_per_trigger)

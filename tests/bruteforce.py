@@ -109,7 +109,9 @@ def replay(stg: pd.DataFrame, updates: pd.DataFrame, feed: pd.DataFrame, start_m
             if did is not None and did < mark:
                 late += 1
                 f = facts.get(k)
-                if f is not None and (f["quantity"], f["unit_price"]) != (r["quantity"], r["unit_price"]):
+                complete = current.get(r["customer_nk"]) and products.get(r["product_sku"]) \
+                    and r["quantity"] is not None and r["unit_price"] is not None
+                if complete and f is not None and (f["quantity"], f["unit_price"]) != (r["quantity"], r["unit_price"]):
                     lost[k] = (r["quantity"], r["unit_price"], d)
                 continue
             csk, psk = current.get(r["customer_nk"]), products.get(r["product_sku"])

@@ -1,4 +1,5 @@
 import datetime as dt
+from contextlib import nullcontext
 from decimal import Decimal
 
 import pandas as pd
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 import bruteforce
 from starload.operators.calendar import empty_calendar
-from starload.operators.quality import load_gate
+from starload.operators.quality import QualityCheckError, load_gate
 from starload.plans.retail import customer_history
 from starload.plans.fact_load import lost_corrections
 from starload.plans.store import WarehouseStore
@@ -76,14 +77,17 @@ def _facts(store):
 @pytest.mark.parametrize("with_e,mark,gate_ok", [(True, 20260312, False), (False, 20260311, True)])
 def test_daily_run_worked_example(spark, tmp_path, with_e, mark, gate_ok):
     store, updates = _scenario_store(spark, tmp_path)
-    run = run_daily_load(store, _staging(spark, with_e), updates, RUN, dt.datetime(2026, 3, 12, 11))
+    outcome = nullcontext() if gate_ok else pytest.raises(QualityCheckError)
+    with outcome:
+        run_daily_load(store, _staging(spark, with_e), updates, RUN, dt.datetime(2026, 3, 12, 11))
     assert _facts(store) == EXPECTED
     assert store.read("etl_watermarks").collect()[0].last_date_id == mark
-    assert all(r.passed for r in run.gate.collect()) is gate_ok
+    assert store.read("load_log").where(F.col("batch_date") == F.lit(RUN)).first().gate_passed is gate_ok
     assert {r.full_date for r in store.read("dim_date").collect()} == {
         dt.date(2026, 3, 9), dt.date(2026, 3, 10), dt.date(2026, 3, 11)} | ({dt.date(2026, 3, 12)} if with_e else set())
     # A rerun of the same batch changes nothing.
-    run_daily_load(store, _staging(spark, with_e), updates, RUN, dt.datetime(2026, 3, 12, 12))
+    with outcome if gate_ok else pytest.raises(QualityCheckError):
+        run_daily_load(store, _staging(spark, with_e), updates, RUN, dt.datetime(2026, 3, 12, 12))
     assert _facts(store) == EXPECTED
     assert store.read("etl_watermarks").collect()[0].last_date_id == mark
 
