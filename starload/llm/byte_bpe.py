@@ -30,7 +30,7 @@ from starload.llm import words
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KEPT_STATES = 200_000
-KEPT_PIECES = 400_000
+KEPT_PIECES = 800_000
 NO_RANK = 1 << 40
 DECODED_TOKENS = 4096  # tokens decoded at a time
 
@@ -152,9 +152,8 @@ class Encoder:
         pieces, known = self.pieces.findall(text), self.known
         if len(known) > KEPT_PIECES:
             known.clear()
-        for piece in pieces:
-            if piece not in known:
-                known[piece] = self.transducer.encode(piece.encode())
+        for piece in set(pieces).difference(known):
+            known[piece] = self.transducer.encode(piece.encode())
         return list(chain.from_iterable(map(known.__getitem__, pieces)))
 
     def decode(self, ids: Iterable[int]) -> str:
