@@ -8,10 +8,11 @@ product is never formed whole. Bounds that follow from the set sizes decide whic
   (1 - t) * size + 1 of both have one in common. Only these leading columns are multiplied. The order puts n-grams
   from crowded hash buckets last, so passages that many texts share rarely lead.
 * Each leading column is a block. In a first product every class meets only the block leader it shares most columns
-  with, one pair per class. Groups of near copies, however large, fall together here without forming all pairs.
-* In the next products, the classes of blocks that still hold several groups are put in random orders, and each meets
-  its neighbour. This joins most of what one leader could not.
-* In the last product, the classes that a block still holds apart from its main group meet the rest of the block.
+  with, one pair per class. A block is led by the class with the fewest n-grams of its own, which is the copy nearest
+  to the common source. So groups of near copies, however large, fall together here without forming all pairs.
+* In the second product, the classes that a block still holds apart from its main group meet the rest of the block.
+  Each class has a row of parity bits, one per hash bucket of its n-grams. Two sets differ in at least as many n-grams
+  as their parities differ in bits, so most pairs that are too far apart are discarded as they meet.
 
 Overlaps are accumulated over the leading columns. What lies behind them can add a known number at most, so a pair whose
 sum falls short of the bound for its sizes is discarded. The others get their exact overlap from the whole sets.
@@ -35,7 +36,7 @@ LIKENESS_PERCENT = 80
 BUCKETS = 1 << 18
 BUCKET_SHIFT = np.uint64(46)
 MARKS = 1 << 23  # bits of the filter that spares texts of no pair a shuffle; when it fills up, it only spares less
-NEIGHBOUR_TURNS = 2
+PARITY_BITS = 256
 SALTS = 64  # parts into which the block of a crowded n-gram is dealt
 
 
@@ -52,6 +53,12 @@ def _class_of(grams: np.ndarray) -> int:
     return int(words.mix(np.array([words.mix(grams + words.TOP).sum() + np.uint64(len(grams))])).view(np.int64)[0])
 
 
+def _parities(grams: np.ndarray) -> np.ndarray:
+    """For each of `PARITY_BITS` buckets, whether it holds an odd number of the n-grams; packed into 64-bit words."""
+    counts = np.bincount((grams % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def _count_buckets(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(BUCKETS, dtype=np.int64)
@@ -78,12 +85,12 @@ def crowded_buckets(texts: DataFrame, width: int) -> np.ndarray:
 
 
 def _lead_columns(width: int, percent: int, crowded: np.ndarray):
-    """Per text: its id, set size, class and, the first time a task meets the class, its leading n-grams."""
+    """Per text: its id, set size, class and, the first time a task meets the class, its leading n-grams and parities."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            sizes, classes, rare, leading = [], [], [], []
+            sizes, classes, rare, leading, parities = [], [], [], [], []
             for _, _, data, bounds in words.text_blocks(batch.column("text")):
                 for grams in _sets(data, bounds, width):
                     sizes.append(n := len(grams))
@@ -91,16 +98,19 @@ def _lead_columns(width: int, percent: int, crowded: np.ndarray):
                     if not n or key in seen:
                         rare.append(None)
                         leading.append(None)
+                        parities.append(None)
                         continue
                     seen.add(key)
                     hot = crowded[grams >> BUCKET_SHIFT]
                     lead = np.concatenate((grams[~hot], grams[hot]))[:n + 1 + -n * percent // 100]
                     rare.append(n - int(hot.sum()))
                     leading.append(lead.view(np.int64))
+                    parities.append(_parities(grams))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()),
-                 pa.array(rare, pa.int64()), pa.array(leading, pa.list_(pa.int64()))],
-                names=["id", "size", "class", "rare", "leading"])
+                 pa.array(rare, pa.int64()), pa.array(leading, pa.list_(pa.int64())),
+                 pa.array(parities, pa.list_(pa.int64()))],
+                names=["id", "size", "class", "rare", "leading", "parities"])
 
     return run
 
@@ -176,21 +186,21 @@ def similar_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = L
     crowded = crowded_buckets(texts.select("text"), width)
     members = frozen(texts.mapInArrow(
         _lead_columns(width, percent, crowded),
-        f"id {id_type}, size long, class long, rare long, leading array<long>"))
+        f"id {id_type}, size long, class long, rare long, leading array<long>, parities array<long>"))
 
     entries = members.where("leading is not null").select(
         "class", "size", "rare", F.posexplode("leading").alias("at", "gram")).select(
-        "gram", "class", "size",
+        "gram", "class", "size", (F.col("rare") / F.col("size")).cast("float").alias("own"),
         F.when(F.col("at") >= F.col("rare"), F.pmod("class", F.lit(SALTS))).otherwise(-1).cast("byte").alias("salt"))
-    part = Window.partitionBy("gram", "salt")
+    part, first_of = Window.partitionBy("gram", "salt"), F.min(F.struct("own", "class"))
     blocks = entries.dropDuplicates(["gram", "salt", "class"]).withColumns(
-        {"leader": F.min("class").over(part), "last": F.max("class").over(part)})
-    blocks = frozen(blocks.where("leader < last or salt >= 0").drop("last"))
+        {"leader": first_of.over(part)["class"], "n": F.count("*").over(part)})
+    blocks = frozen(blocks.where("n > 1 or salt >= 0").drop("n"))
 
-    heads = blocks.where("salt >= 0").groupBy("gram", F.col("leader").alias("class")).agg(F.max("size").alias("size"))
-    heads = heads.select("class", "size", F.min("class").over(Window.partitionBy("gram")).alias("leader"))
-    shared = blocks.select("class", "size", "leader").union(heads).where("class <> leader")
-    shared = shared.groupBy("class", "leader").agg(F.count("*").alias("n"), F.min("size").alias("size"))
+    heads = blocks.where("salt >= 0 and class = leader").groupBy("gram").agg(first_of["class"].alias("leader"))
+    shared = blocks.where("salt < 0").select("class", "size", "leader").union(
+        blocks.where("salt >= 0").drop("leader").join(heads, "gram").select("class", "size", "leader"))
+    shared = shared.where("class <> leader").groupBy("class", "leader").agg(F.count("*").alias("n"), F.min("size").alias("size"))
     first = shared.where(f"400 * n >= {100 - percent} * size").groupBy("class").agg(
         F.max_by("leader", F.struct("n", "leader")).alias("b")).select(F.col("class").alias("a"), "b")
 
@@ -205,30 +215,22 @@ def similar_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = L
         return frozen(pairs.join(left, "a").join(right, "b").select("a", "b", "left_grams", "right_grams").mapInArrow(
             _linked(percent), "a long, b long"))
 
-    def still_open(found: DataFrame) -> DataFrame:
-        """The entries of blocks whose classes are not yet in one group, with each one's group and the block's main one."""
-        group = connected_components(found).withColumnsRenamed({"node": "class"})
-        placed = blocks.drop("leader").join(group, "class", "left").withColumn("component", F.coalesce("component", "class"))
-        main = placed.groupBy("gram", "component").agg(F.count("*").alias("n")).groupBy("gram").agg(
-            F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-        return frozen(placed.join(main, "gram"))
-
     found = links(first)
-    for turn in range(NEIGHBOUR_TURNS):
-        place = F.xxhash64("class", F.lit(turn))
-        near = Window.partitionBy("gram", F.when(F.col("salt") >= 0, F.pmod(place, F.lit(SALTS)))).orderBy(place)
-        met = still_open(found).select("class", "size", "component", F.lag("class").over(near).alias("b"),
-                                       F.lag("component").over(near).alias("other")).where("component <> other")
-        met = met.groupBy("class", "b").agg(F.count("*").alias("n"), F.min("size").alias("size")).where(
-            f"400 * n >= {100 - percent} * size")
-        found = found.union(links(met.groupBy("class").agg(F.max_by("b", F.struct("n", "b")).alias("b")).select(
-            F.col("class").alias("a"), "b")))
-    open_blocks = still_open(found)
+    group = connected_components(found).withColumnsRenamed({"node": "class"})
+    placed = blocks.select("gram", "class", "size").join(group, "class", "left").withColumn(
+        "component", F.coalesce("component", "class"))
+    main = placed.groupBy("gram", "component").agg(F.count("*").alias("n")).groupBy("gram").agg(
+        F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
+    parities = members.where("leading is not null").select("class", "parities").dropDuplicates(["class"])
+    open_blocks = frozen(placed.join(main.drop("parts"), "gram").join(parities, "class"))
     apart = open_blocks.where("component <> main").select(
-        "gram", F.col("class").alias("x"), F.col("size").alias("x_size"), F.col("component").alias("x_group"))
+        "gram", F.col("class").alias("x"), F.col("size").alias("x_size"), F.col("component").alias("x_group"),
+        F.col("parities").alias("x_parities"))
+    differing = " + ".join(f"bit_count(parities[{i}] ^ x_parities[{i}])" for i in range(PARITY_BITS // 64))
     # two classes outside the main group meet in both orders, others in one
     met = apart.join(open_blocks, "gram").where(
-        f"component <> x_group and 100 * least(size, x_size) >= {percent} * greatest(size, x_size)").groupBy(
+        f"component <> x_group and 100 * least(size, x_size) >= {percent} * greatest(size, x_size)"
+        f" and {100 + percent} * (size + x_size - ({differing})) >= {2 * percent} * (size + x_size)").groupBy(
         F.greatest("class", "x").alias("a"), F.least("class", "x").alias("b")).agg(
         F.sum(F.when(F.col("component") == F.col("main"), 2).otherwise(1)).alias("halves"),
         F.max(F.greatest("size", "x_size")).alias("large"), F.max(F.least("size", "x_size")).alias("small"))
