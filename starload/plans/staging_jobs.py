@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.dates import date_key, date_parts, month_start, parse_date_key
@@ -192,17 +192,16 @@ def correction_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines staged in two or more distinct versions, with first and latest measures."""
     stg = stg_orders(spark, source_dir)
     business = ["order_date", "customer_nk", "product_sku", "quantity", "unit_price"]
-    first_w = Window.partitionBy(*ORDER_LINE_KEYS).orderBy(
-        F.col("loaded_at").asc(), *[F.col(c).desc_nulls_last() for c in business])
-    firsts = stg.withColumn("_rn", F.row_number().over(first_w)).where(F.col("_rn") == 1).select(
-        *ORDER_LINE_KEYS, F.col("quantity").alias("first_quantity"), F.col("unit_price").alias("first_unit_price"))
+    age = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00' - loaded_at").alias("age")  # greatest for the earliest load
     summary = stg.groupBy(*ORDER_LINE_KEYS).agg(
         F.size(F.collect_set(F.struct(*business))).cast("bigint").alias("versions"),
+        F.max(F.struct(age, *business)).alias("_first"),
         F.max(F.struct("loaded_at", *business)).alias("_latest"),
         F.min("batch_date").alias("first_batch"), F.max("batch_date").alias("last_batch"))
-    return summary.where(F.col("versions") >= 2).join(firsts, ORDER_LINE_KEYS).select(
-        *ORDER_LINE_KEYS, "versions", "first_quantity", F.col("_latest.quantity").alias("latest_quantity"),
-        "first_unit_price", F.col("_latest.unit_price").alias("latest_unit_price"), "first_batch", "last_batch")
+    return summary.where(F.col("versions") >= 2).select(
+        *ORDER_LINE_KEYS, "versions", F.col("_first.quantity").alias("first_quantity"),
+        F.col("_latest.quantity").alias("latest_quantity"), F.col("_first.unit_price").alias("first_unit_price"),
+        F.col("_latest.unit_price").alias("latest_unit_price"), "first_batch", "last_batch")
 
 
 def batch_landing_profile(spark: SparkSession, source_dir: str) -> DataFrame:

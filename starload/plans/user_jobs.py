@@ -25,15 +25,19 @@ SAMPLE_SIZE = 5
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
-def user_records(responses: DataFrame) -> DataFrame:
-    """One row per element of ``results`` with its 0-based position; null or empty results give none."""
-    return responses.select("response_id", "fetched_at", F.posexplode("results").alias("pos", "r")) \
-        .withColumn("pos", F.col("pos").cast("int"))
+def user_records(responses: DataFrame, paths: dict[str, str] = USER_PATHS) -> DataFrame:
+    """One row per element of ``results`` with its 0-based position and the fields at the nested `paths`.
+
+    Null or empty results give none. Only the named fields are read from the files.
+    """
+    fields = F.arrays_zip(*[F.col(f"results.{p}") for p in paths.values()])
+    return responses.select("response_id", "fetched_at", F.posexplode(fields).alias("pos", "r")) \
+        .select("response_id", "fetched_at", "pos", "r.*").toDF("response_id", "fetched_at", "pos", *paths)
 
 
 def flatten_users(records: DataFrame) -> DataFrame:
-    """The four user fields from their nested paths, unchanged (null when missing)."""
-    return records.select("response_id", "pos", *[F.col(f"r.{p}").alias(n) for n, p in USER_PATHS.items()])
+    """The four user fields, unchanged (null when missing), with the place they came from."""
+    return records.select("response_id", "pos", *USER_FIELDS)
 
 
 def users_json_to_csv_to(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
@@ -78,24 +82,23 @@ def user_record_count(spark: SparkSession, source_dir: str) -> DataFrame:
 def user_sample_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """The first five records in source order, numbered from 1."""
     recs = user_records(read_landed(spark, source_dir, "user_responses")).select(
-        "response_id", "pos", F.col("r.name.first").alias("first_name"), F.col("r.name.last").alias("last_name"))
+        "response_id", "pos", "first_name", "last_name")
     top = head_numbered(recs, SAMPLE_SIZE, [F.col("response_id"), F.col("pos")])
     return top.select("n", "first_name", "last_name")
 
 
 def users_per_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """User records per exact country value (null and empty are separate groups)."""
-    recs = user_records(read_landed(spark, source_dir, "user_responses")).select(
-        F.col("r.location.country").alias("country"))
+    recs = user_records(read_landed(spark, source_dir, "user_responses"), {"country": USER_PATHS["country"]})
     return count_by(recs, ["country"], "users")
 
 
 def distinct_user_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per person (login uuid): the latest fetched copy and the number of fetches."""
-    recs = user_records(read_landed(spark, source_dir, "user_responses")).where(F.col("r.login.uuid").isNotNull())
-    latest = F.max(F.struct("fetched_at", "response_id", (-F.col("pos")).alias("neg_pos"),
-                            *[F.col(f"r.{p}").alias(n) for n, p in USER_PATHS.items()]))
-    per = recs.groupBy(F.col("r.login.uuid").alias("uuid")).agg(
+    recs = user_records(read_landed(spark, source_dir, "user_responses"), {"uuid": "login.uuid"} | USER_PATHS).where(
+        F.col("uuid").isNotNull())
+    latest = F.max(F.struct("fetched_at", "response_id", (-F.col("pos")).alias("neg_pos"), *USER_FIELDS))
+    per = recs.groupBy("uuid").agg(
         F.count(F.lit(1)).alias("fetches"), latest.alias("_l"))
     return per.select("uuid", "fetches", *[F.col(f"_l.{c}").alias(c) for c in USER_FIELDS])
 

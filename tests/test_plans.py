@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from starload.plans import fact_jobs, line_jobs, reports, staging_jobs
+from starload.plans import fact_jobs, line_jobs, reports, staging_jobs, user_jobs
 from starload.plans.fact_load import FACT_COLUMNS
 from starload.plans.warehouse import facts_in_months, replay_from_source
 
@@ -31,6 +31,16 @@ def test_flagship_scan_reads_only_needed_columns(spark, small_dir):
     assert order_scan and "batch_date" not in order_scan[0]
 
 
+@pytest.mark.parametrize("job", [user_jobs.users_per_country, user_jobs.user_sample_names])
+def test_user_jobs_read_only_the_nested_fields_they_need(spark, small_dir, job):
+    scans = [line for line in _plan(job(spark, small_dir)).splitlines() if line.startswith("ReadSchema")]
+    assert scans and not any("login" in line or "picture" in line for line in scans)
+
+
+def test_correction_report_reads_staging_once(spark, small_dir):
+    assert _plan(staging_jobs.correction_report(spark, small_dir)).count("ReadSchema") == 1
+
+
 def test_fact_reads_by_month_use_partition_filters(spark, small_dir):
     run = replay_from_source(spark, small_dir)
     df = facts_in_months(run.store, [202603])
