@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.llm import byte_bpe, decontamination, jaccard_join, personal_data, toxicity, words
+from starload.llm.frozen import frozen
 from starload.session import scratch_path
 
 
@@ -30,10 +31,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of each group of near copies; texts without words belong to no group and stay.
 
-    Rows are told apart by their place in the files, so repeated rows and ids are no special case.
+    Rows are told apart by a number of their own, so repeated rows and ids are no special case. The numbers depend on
+    how a scan splits the files, so they are written down before use.
     """
     row = _unused(docs, "row")
-    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    numbered = frozen(docs.withColumn(row, F.monotonically_increasing_id()))
     groups = jaccard_join.similar_groups(numbered, id_column=row)
     return numbered.join(groups.where(F.col(row) == F.col("component_id")).select(row), row, "left_semi").drop(row)
 

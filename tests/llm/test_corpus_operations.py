@@ -12,6 +12,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from starload.llm import (byte_bpe, decontamination, fingerprints, jaccard_join, language_id, personal_data, sharding,
                           substring_dedup, toxicity, url_reputation)
 
@@ -72,6 +73,28 @@ def test_groups_of_near_copies_match_brute_force(spark, texts):
         i: (len(s), low[group[i]]) for i, s in enumerate(sets)}
 
 
+def test_one_of_each_group_stays_when_files_are_split_anew(spark, tmp_path, monkeypatch):
+    """Scans before and after the grouping put the rows into different partitions, as when executors come or go."""
+    rnd = random.Random(5)
+    texts = [sentence(rnd, 40) for _ in range(12)]
+    path, setting = str(tmp_path / "docs"), "spark.sql.files.minPartitionNum"
+    table(spark, texts * 2).repartition(6).write.parquet(path)
+    group = jaccard_join.similar_groups
+
+    def group_then_split(*args, **kwargs):
+        found = group(*args, **kwargs)
+        spark.conf.set(setting, 6)
+        return found
+
+    monkeypatch.setattr(jaccard_join, "similar_groups", group_then_split)
+    spark.conf.set(setting, 1)
+    try:
+        kept = corpus_pipeline.keep_one_of_each_group(spark, spark.read.parquet(path), "").collect()
+    finally:
+        spark.conf.unset(setting)
+    assert sorted(r.text for r in kept) == sorted(texts)
+
+
 def test_empty_tables_stay_empty(spark):
     none = table(spark, [])
     assert substring_dedup.remove_repeats(none).count() == jaccard_join.similar_groups(none).count() == 0
