@@ -1,32 +1,31 @@
 """Finds benchmark passages in a corpus, also where single words were changed.
 
 Spaced seeds: a mask looks at some words of a window and ignores the others, so a changed word under an ignored place
-doesn't hide the match. The masks together ignore every place once. Hashes of the masked benchmark windows are looked
-up at every position of every document; around each hit the document and the passage are laid side by side, and the
+doesn't hide the match. The masks together ignore every place once. Hashes of the masked benchmark windows form a table
+that is joined with those of the documents; for each hit the document and the passage are laid side by side, and the
 stretch where they agree, up to the changes allowed, must be long enough.
 
-The benchmark is handled in blocks of bounded size. Each block's hashes travel to the tasks that read the documents,
-so documents are never shuffled; a larger benchmark takes more passes.
+The benchmark may be of any size: it is hashed, joined and compared in tasks. A filter of fixed size spares most windows
+of the documents the join; when it fills up, it only spares less. Only documents with a hit move to meet their passages,
+and equal texts are compared once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starload.llm import words
+from starload.llm.frozen import frozen
 
 MASKS = ("011011011", "101101101", "110110110")
 LEAST_WORDS = 10  # agreeing words that make a match; a shorter passage must agree whole
 CHANGE_COST = 2  # agreeing words that make up for a changed one
-BLOCK_ITEM_BYTES = 4 << 20  # benchmark text per pass
-FILTER_BITS = 20
+FILTER_WORDS = 1 << 17  # 64-bit words of the filter, a power of two
 
 
 def masked_hashes(hashes: np.ndarray, mask: str) -> np.ndarray:
@@ -41,36 +40,69 @@ def masked_hashes(hashes: np.ndarray, mask: str) -> np.ndarray:
     return words.mix(total)
 
 
-class Passages:
-    """A block of benchmark passages with the hashes of their masked windows, sorted."""
-
-    def __init__(self, ids: list, texts: list[bytes]):
-        self.ids, self.words, keys, items, places = ids, [], [], [], []
-        for number, text in enumerate(texts):
-            data = np.frombuffer(text, dtype=np.uint8)
-            hashes = words.hash_words(data, np.array([0, len(data)]), True, words.IS_LETTER).hashes
-            self.words.append(hashes)
-            for mask in MASKS:
-                found = masked_hashes(hashes, mask)
-                keys.append(found)
-                items.append(np.full(len(found), number))
-                places.append(np.arange(len(found)))
-        keys, items, places = (np.concatenate(part) if part else np.zeros(0, np.uint64) for part in (keys, items, places))
-        order = np.argsort(keys, kind="stable")
-        self.keys, self.items, self.places = keys[order], items[order], places[order]
-        self.maybe = np.zeros(1 << FILTER_BITS, dtype=bool)
-        self.maybe[self.keys >> np.uint64(64 - FILTER_BITS)] = True
-
-    def hits(self, hashes: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Word position in the document less that in the passage, with the passage's number, once each."""
-        pairs = set()
-        for mask in MASKS:
-            found = masked_hashes(hashes, mask)
-            at = np.flatnonzero(self.maybe[found >> np.uint64(64 - FILTER_BITS)])
-            low, high = (np.searchsorted(self.keys, found[at], side=side) for side in ("left", "right"))
-            for position, a, b in zip(at[high > low].tolist(), low[high > low].tolist(), high[high > low].tolist()):
-                pairs.update(zip((position - self.places[a:b]).tolist(), self.items[a:b].tolist()))
-        return iter(sorted(pairs))
+def _filter_of(windows: DataFrame) -> np.ndarray:
+    """A filter that every window hash of the benchmark passes: two bits in one of its words."""
+    found = windows.groupBy(F.pmod("hash", F.lit(FILTER_WORDS)).alias("word")).agg(F.expr(
+        "bit_or(shiftleft(1L, cast(shiftrightunsigned(hash, 58) as int))"
+        " | shiftleft(1L, cast(shiftrightunsigned(hash, 52) & 63 as int)))").alias("bits")).collect()
+    marks = np.zeros(FILTER_WORDS, dtype=np.int64)
+    marks[[row["word"] for row in found]] = [row["bits"] for row in found]
+    return marks.view(np.uint64)
+
+
+def _passes(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    one, low = np.uint64(1), np.uint64(63)
+    bits = one << (hashes >> np.uint64(58)) | one << (hashes >> np.uint64(52) & low)
+    return marks[hashes & np.uint64(len(marks) - 1)] & bits == bits
+
+
+def _windows(hashes: np.ndarray, offsets: np.ndarray, marks: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Hash, text and position in it of the masked windows of a block of texts, if given only those that pass a filter."""
+    keys, texts, places = [], [], []
+    for mask in MASKS:
+        found = masked_hashes(hashes, mask)
+        at = np.arange(len(found)) if marks is None else np.flatnonzero(_passes(marks, found))
+        text = np.searchsorted(offsets, at, side="right") - 1
+        whole = at + len(mask) <= offsets[text + 1]
+        keys.append(found[at[whole]])
+        texts.append(text[whole])
+        places.append((at - offsets[text])[whole])
+    return np.concatenate(keys), np.concatenate(texts), np.concatenate(places)
+
+
+def _window_rows(keys: np.ndarray, hashes: np.ndarray, texts: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(hashes.view(np.int64)), pa.array(keys[texts]), pa.array(places.astype(np.int32))],
+        names=["hash", "key", "at"])
+
+
+def _hash_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The word hashes of each passage, as bytes."""
+    for batch in batches:
+        found = []
+        for _, _, data, bounds in words.text_blocks(batch.column("text")):
+            block = words.hash_words(data, bounds, True, words.IS_LETTER)
+            found += [block.hashes[a:b].tobytes() for a, b in zip(block.offsets[:-1], block.offsets[1:])]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("passage"), batch.column("item"), pa.array(found, pa.binary())], names=["passage", "item", "words"])
+
+
+def _passage_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys = batch.column("passage").to_numpy(zero_copy_only=False)
+        for first, last, data, bounds in words.text_blocks(batch.column("words")):
+            yield _window_rows(keys[first:last], *_windows(data.view(np.uint64), bounds // 8))
+
+
+def _document_windows(marks: np.ndarray):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column("key").to_numpy(zero_copy_only=False)
+            for first, last, data, bounds in words.text_blocks(batch.column("text")):
+                block = words.hash_words(data, bounds, True, words.IS_LETTER)
+                yield _window_rows(keys[first:last], *_windows(block.hashes, block.offsets, marks))
+
+    return run
 
 
 def best_stretch(document: np.ndarray, passage: np.ndarray, shift: int) -> tuple[int, int, int]:
@@ -84,57 +116,45 @@ def best_stretch(document: np.ndarray, passage: np.ndarray, shift: int) -> tuple
     return int(same[a:b].sum()), start + a, start + b
 
 
-def _matches(passages: Passages, column: pa.Array) -> Iterator[tuple[int, int, int, int, int]]:
-    """Row, passage id, agreeing words, and first and end word of each match in a column of texts."""
-    for first, _, data, bounds in words.text_blocks(column):
-        block = words.hash_words(data, bounds, True, words.IS_LETTER)
-        found: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for shift, item in passages.hits(block.hashes):
-            passage = passages.words[item]
-            # the texts of a block are one row of words, so a passage laid over it may touch several of them
-            touched = np.searchsorted(block.offsets, [max(shift, 0), shift + len(passage) - 1], side="right") - 1
-            for text in range(touched[0], min(int(touched[1]), len(block.offsets) - 2) + 1):
-                a, b = block.offsets[text], block.offsets[text + 1]
-                match = best_stretch(block.hashes[a:b], passage, shift - int(a)) if a < b else (0,)
-                if match[0] >= min(LEAST_WORDS, len(passage)) and match > found.get((text, item), (0,)):
-                    found[text, item] = match
-        for (text, item), match in found.items():
-            yield first + text, passages.ids[item], *match
-
-
-def _search(passages: Passages):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = list(_matches(passages, batch.column(1)))
-            rows, *columns = zip(*found) if found else [()] * 5
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows, pa.int64())), *(pa.array(values, pa.int64()) for values in columns)],
-                names=["id", "item", "shared", "start", "end"])
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The best match of each text with each passage that was hit, if it is long enough."""
+    for batch in batches:
+        rows, found = [], []
+        for first, _, data, bounds in words.text_blocks(batch.column("text")):
+            block = words.hash_words(data, bounds, True, words.IS_LETTER)
+            for row, (a, b) in enumerate(zip(block.offsets[:-1], block.offsets[1:]), first):
+                for hit in batch.column("hits")[row].as_py():
+                    passage = np.frombuffer(hit["words"], dtype=np.uint64)
+                    match = max(best_stretch(block.hashes[a:b], passage, shift) for shift in hit["shifts"])
+                    if match[0] >= min(LEAST_WORDS, len(passage)):
+                        rows.append(row)
+                        found.append((hit["item"], *match))
+        columns = zip(*found) if found else [()] * 4
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("key").take(pa.array(rows, pa.int64())), *(pa.array(values, pa.int64()) for values in columns)],
+            names=["key", "item", "shared", "start", "end"])
 
-    return run
 
+def _text_key(text_column: str) -> Column:
+    return F.xxhash64(words.as_bytes(text_column))
 
-def _keep_clean(passages: Passages):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            clean = np.ones(batch.num_rows, dtype=bool)
-            clean[[row for row, *_ in _matches(passages, batch.column(batch.num_columns - 1))]] = False
-            yield batch.select(range(batch.num_columns - 1)).filter(pa.array(clean))
 
-    return run
+def _matches(docs: DataFrame, benchmark: DataFrame, text_column: str, item_column: str, item_text_column: str) -> DataFrame:
+    """Key of the text, passage id, agreeing words, and first and end word of each match, once for equal texts."""
+    items = benchmark.select(F.col(item_column).cast("long").alias("item"), words.as_bytes(item_text_column).alias("text"))
+    passages = frozen(items.distinct().select(F.xxhash64("item", "text").alias("passage"), "item", "text").mapInArrow(
+        _hash_passages, "passage long, item long, words binary"))
+    windows = frozen(passages.select("passage", "words").mapInArrow(_passage_windows, "hash long, key long, at int"))
 
+    texts = docs.select(_text_key(text_column).alias("key"), words.as_bytes(text_column).alias("text"))
+    met = texts.mapInArrow(_document_windows(_filter_of(windows)), "hash long, key long, at int").join(
+        windows.select("hash", F.col("key").alias("passage"), F.col("at").alias("place")), "hash")
+    hits = frozen(met.select("key", "passage", (F.col("at") - F.col("place")).alias("shift")).distinct())
 
-def _blocks(benchmark: DataFrame, item_column: str, text_column: str) -> Iterator[Passages]:
-    ids, texts, size = [], [], 0
-    for row in benchmark.select(F.col(item_column).cast("long"), words.as_bytes(text_column)).distinct().toLocalIterator():
-        ids.append(row[0])
-        texts.append(bytes(row[1]))
-        size += len(row[1])
-        if size > BLOCK_ITEM_BYTES:
-            yield Passages(ids, texts)
-            ids, texts, size = [], [], 0
-    if ids:
-        yield Passages(ids, texts)
+    laid = hits.groupBy("key", "passage").agg(F.collect_list("shift").alias("shifts")).join(passages, "passage").groupBy(
+        "key").agg(F.collect_list(F.struct("item", "shifts", "words")).alias("hits"))
+    suspects = texts.join(hits, "key", "left_semi").dropDuplicates(["key"])
+    return frozen(suspects.join(laid, "key").mapInArrow(_compare, "key long, item long, shared long, start long, end long"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -146,20 +166,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     the ids, n_shared (agreeing words of the best stretch), and its first and end word in the document. Null and empty
     texts match nothing; documents without a match have no row; repeated documents have a row each.
     """
-    texts = docs.select(F.col(id_column), words.as_bytes(text_column).alias("text"))
-    schema = f"id {texts.schema[0].dataType.simpleString()}, item long, shared long, start long, end long"
-    found = [texts.mapInArrow(_search(block), schema) for block in _blocks(benchmark, item_column, item_text_column)]
-    empty = docs.sparkSession.createDataFrame([], schema)
-    return reduce(DataFrame.unionAll, found or [empty]).toDF(id_column, item_column, "n_shared", "start_word", "end_word")
+    found = _matches(docs, benchmark, text_column, item_column, item_text_column)
+    return docs.select(F.col(id_column).alias("id"), _text_key(text_column).alias("key")).join(found, "key").select(
+        "id", "item", "shared", "start", "end").toDF(id_column, item_column, "n_shared", "start_word", "end_word")
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, text_column: str = "text", item_column: str = "item_id",
                item_text_column: str = "text") -> DataFrame:
     """The documents that hold no benchmark text, by the same rule as `find_leaks`, with all their columns."""
-    for block in _blocks(benchmark, item_column, item_text_column):
-        docs = docs.select("*", words.as_bytes(text_column).alias("_utf8")).mapInArrow(
-            _keep_clean(block), T.StructType(docs.schema.fields))
-    return docs
+    found = _matches(docs, benchmark, text_column, item_column, item_text_column)
+    return docs.join(found, _text_key(text_column) == found["key"], "left_anti")
 
 
 def leaked_passages(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -155,6 +155,25 @@ def test_benchmark_text_is_found_with_changed_words_only_where_it_is(spark):
     assert sorted(r.doc_id for r in decontamination.drop_leaks(docs, bench).collect()) == [0, 3, 4]
 
 
+def test_a_large_benchmark_stays_out_of_the_driver(spark, monkeypatch):
+    rnd, fetched, frame = random.Random(9), [], type(spark.range(0))
+    items = [" ".join("".join(rnd.choices("abcdefgh", k=6)) for _ in range(12)) for _ in range(300)]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = table(spark, [f"so {item} it is" for item in items[::3]] + [sentence(rnd, 50)])
+    for name in ("collect", "toLocalIterator"):
+
+        def fetch(self, *args, get=getattr(frame, name), **kwargs):
+            fetched.append(rows := list(get(self, *args, **kwargs)))
+            return rows
+
+        monkeypatch.setattr(frame, name, fetch)
+    monkeypatch.setattr(decontamination, "FILTER_WORDS", 64, raising=False)
+    found = decontamination.find_leaks(docs, bench)
+    assert sum(map(len, fetched)) <= 64
+    assert {(r.doc_id, r.item_id, r.n_shared, r.start_word, r.end_word) for r in found.collect()} == {
+        (i, 3 * i, 12, 1, 13) for i in range(100)}
+
+
 def test_fingerprint_likeness_is_near_the_true_share(spark, texts):
     got = {r.doc_id: r for r in fingerprints.compare_with_next(table(spark, texts)).collect()}
     shingles = lambda t: {tuple(words_of(t)[i:i + 5]) for i in range(len(words_of(t)) - 4)} or {tuple(words_of(t))}
