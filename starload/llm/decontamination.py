@@ -3,7 +3,8 @@
 Spaced seeds: a mask looks at some words of a window and ignores the others, so a changed word under an ignored place
 doesn't hide the match. The masks together ignore every place once. Hashes of the masked benchmark windows form a table
 that is joined with those of the documents; for each hit the document and the passage are laid side by side, and the
-stretch where they agree, up to the changes allowed, must be long enough.
+stretch where they agree, up to the changes allowed, must be long enough. A passage shorter than a mask has one hash of
+all its words and must agree whole.
 
 The benchmark may be of any size: it is hashed, joined and compared in tasks. A filter of fixed size spares most windows
 of the documents the join; when it fills up, it only spares less. Only documents with a hit move to meet their passages,
@@ -23,11 +24,16 @@ from starload.llm import words
 from starload.llm.frozen import frozen
 
 MASKS = ("011011011", "101101101", "110110110")
+MASK_WORDS = 9
 LEAST_WORDS = 10  # agreeing words that make a match; a shorter passage must agree whole
 CHANGE_COST = 2  # agreeing words that make up for a changed one
 FILTER_WORDS = 1 << 17  # 64-bit words of the filter, a power of two
 
 
+def _hash_text(data: np.ndarray, bounds: np.ndarray) -> words.Words:
+    return words.hash_words(data, bounds, True, words.IS_LETTER_OR_DIGIT, words.sign_breaks(data))
+
+
 def masked_hashes(hashes: np.ndarray, mask: str) -> np.ndarray:
     """Hash of the words that a mask looks at, from each position on."""
     size = len(hashes) - len(mask) + 1
@@ -56,18 +62,36 @@ def _passes(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return marks[hashes & np.uint64(len(marks) - 1)] & bits == bits
 
 
-def _windows(hashes: np.ndarray, offsets: np.ndarray, marks: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
-    """Hash, text and position in it of the masked windows of a block of texts, if given only those that pass a filter."""
-    keys, texts, places = [], [], []
+def _placed(keys: np.ndarray, offsets: np.ndarray, size: int, marks: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Hash, text and position in it of the windows that lie in one text and pass the filter, if there is one."""
+    at = np.arange(len(keys)) if marks is None else np.flatnonzero(_passes(marks, keys))
+    text = np.searchsorted(offsets, at, side="right") - 1
+    whole = at + size <= offsets[text + 1]
+    at, text = at[whole], text[whole]
+    return keys[at], text, at - offsets[text]
+
+
+def _windows_of_passages(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Hash, passage and position in it of all masked windows, and of each passage that is shorter than a mask."""
+    found, sizes = [], np.diff(offsets)
     for mask in MASKS:
-        found = masked_hashes(hashes, mask)
-        at = np.arange(len(found)) if marks is None else np.flatnonzero(_passes(marks, found))
-        text = np.searchsorted(offsets, at, side="right") - 1
-        whole = at + len(mask) <= offsets[text + 1]
-        keys.append(found[at[whole]])
-        texts.append(text[whole])
-        places.append((at - offsets[text])[whole])
-    return np.concatenate(keys), np.concatenate(texts), np.concatenate(places)
+        found.append(_placed(masked_hashes(hashes, mask), offsets, MASK_WORDS))
+    for size in range(1, MASK_WORDS):
+        keys, texts, places = _placed(words.window_hashes(hashes, size), offsets, size)
+        whole = sizes[texts] == size
+        found.append((keys[whole], texts[whole], places[whole]))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _windows_of_documents(hashes: np.ndarray, offsets: np.ndarray, marks: np.ndarray, sizes: list[int]) -> tuple[np.ndarray, ...]:
+    """Hash, text and position in it of the windows that pass the filter; `sizes` are those of short passages."""
+    found = [_placed(masked_hashes(hashes, mask), offsets, MASK_WORDS, marks) for mask in MASKS]
+    for size in sizes:
+        keys, texts, places = _placed(words.window_hashes(hashes, size), offsets, size, marks)
+        # short passages agree whole or not at all, so one place in a text is as good as all
+        _, last = np.unique(np.stack((texts, keys.view(np.int64)))[:, ::-1], axis=1, return_index=True)
+        found.append((keys[::-1][last], texts[::-1][last], places[::-1][last]))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def _window_rows(keys: np.ndarray, hashes: np.ndarray, texts: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
@@ -81,7 +105,7 @@ def _hash_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         found = []
         for _, _, data, bounds in words.text_blocks(batch.column("text")):
-            block = words.hash_words(data, bounds, True, words.IS_LETTER)
+            block = _hash_text(data, bounds)
             found += [block.hashes[a:b].tobytes() for a, b in zip(block.offsets[:-1], block.offsets[1:])]
         yield pa.RecordBatch.from_arrays(
             [batch.column("passage"), batch.column("item"), pa.array(found, pa.binary())], names=["passage", "item", "words"])
@@ -91,16 +115,16 @@ def _passage_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         keys = batch.column("passage").to_numpy(zero_copy_only=False)
         for first, last, data, bounds in words.text_blocks(batch.column("words")):
-            yield _window_rows(keys[first:last], *_windows(data.view(np.uint64), bounds // 8))
+            yield _window_rows(keys[first:last], *_windows_of_passages(data.view(np.uint64), bounds // 8))
 
 
-def _document_windows(marks: np.ndarray):
+def _document_windows(marks: np.ndarray, sizes: list[int]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column("key").to_numpy(zero_copy_only=False)
             for first, last, data, bounds in words.text_blocks(batch.column("text")):
-                block = words.hash_words(data, bounds, True, words.IS_LETTER)
-                yield _window_rows(keys[first:last], *_windows(block.hashes, block.offsets, marks))
+                block = _hash_text(data, bounds)
+                yield _window_rows(keys[first:last], *_windows_of_documents(block.hashes, block.offsets, marks, sizes))
 
     return run
 
@@ -121,7 +145,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows, found = [], []
         for first, _, data, bounds in words.text_blocks(batch.column("text")):
-            block = words.hash_words(data, bounds, True, words.IS_LETTER)
+            block = _hash_text(data, bounds)
             for row, (a, b) in enumerate(zip(block.offsets[:-1], block.offsets[1:]), first):
                 for hit in batch.column("hits")[row].as_py():
                     passage = np.frombuffer(hit["words"], dtype=np.uint64)
@@ -145,9 +169,11 @@ def _matches(docs: DataFrame, benchmark: DataFrame, text_column: str, item_colum
     passages = frozen(items.distinct().select(F.xxhash64("item", "text").alias("passage"), "item", "text").mapInArrow(
         _hash_passages, "passage long, item long, words binary"))
     windows = frozen(passages.select("passage", "words").mapInArrow(_passage_windows, "hash long, key long, at int"))
+    length = (F.octet_length("words") / 8).cast("int").alias("n")
+    sizes = [row["n"] for row in passages.select(length).where(f"n > 0 and n < {MASK_WORDS}").distinct().collect()]
 
     texts = docs.select(_text_key(text_column).alias("key"), words.as_bytes(text_column).alias("text"))
-    met = texts.mapInArrow(_document_windows(_filter_of(windows)), "hash long, key long, at int").join(
+    met = texts.mapInArrow(_document_windows(_filter_of(windows), sizes), "hash long, key long, at int").join(
         windows.select("hash", F.col("key").alias("passage"), F.col("at").alias("place")), "hash")
     hits = frozen(met.select("key", "passage", (F.col("at") - F.col("place")).alias("shift")).distinct())
 
@@ -161,9 +187,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
                item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
     """Every document that holds benchmark text, with the passage: one row per document row and passage.
 
-    Words are runs of letters, A-Z as a-z. A match has LEAST_WORDS agreeing words or, for a shorter passage, all of it; a
-    changed word costs CHANGE_COST agreeing ones. Passages of fewer words than a mask are too common to look for. Returns
-    the ids, n_shared (agreeing words of the best stretch), and its first and end word in the document. Null and empty
+    Words are runs of letters and digits, A-Z as a-z, and single Chinese and Japanese characters. A match has LEAST_WORDS
+    agreeing words or, for a shorter passage, all of it; a changed word costs CHANGE_COST agreeing ones. No passage is too
+    short, so one of a single common word is found wherever the word occurs; signs between words don't count. Returns the
+    ids, n_shared (agreeing words of the best stretch), and its first and end word in the document. Null and empty
     texts match nothing; documents without a match have no row; repeated documents have a row each.
     """
     found = _matches(docs, benchmark, text_column, item_column, item_text_column)

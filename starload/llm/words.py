@@ -33,6 +33,10 @@ IS_WORD = np.ones(256, dtype=bool)
 IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
 IS_LETTER = np.zeros(256, dtype=bool)
 IS_LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
+IS_LETTER_OR_DIGIT = IS_LETTER.copy()
+IS_LETTER_OR_DIGIT[48:58] = True
+BEGINS_SIGN = np.zeros(256, dtype=bool)  # first bytes of Chinese and Japanese characters, wide forms and emoji
+BEGINS_SIGN[[*range(0xE3, 0xEA), 0xEF, 0xF0]] = True
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 FOLDED_VALUES = BYTE_VALUES.copy()
 FOLDED_VALUES[65:91] = BYTE_VALUES[97:123]
@@ -81,8 +85,22 @@ def text_blocks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
         first = last
 
 
-def hash_words(data: np.ndarray, bounds: np.ndarray, fold_case: bool = False, members: np.ndarray = IS_WORD) -> Words:
-    """Hashes every word of a block of texts; `fold_case` treats A-Z as a-z, `members` flags the bytes of words."""
+def sign_breaks(data: np.ndarray) -> np.ndarray:
+    """Flags the bytes where a character of a script without spaces begins, and those right behind one."""
+    begins = BEGINS_SIGN[data]
+    breaks, long = begins.copy(), data == 0xF0
+    breaks[3:] |= (begins & ~long)[:-3]
+    breaks[4:] |= long[:-4]
+    return breaks
+
+
+def hash_words(data: np.ndarray, bounds: np.ndarray, fold_case: bool = False, members: np.ndarray = IS_WORD,
+               breaks: np.ndarray | None = None) -> Words:
+    """Hashes every word of a block of texts.
+
+    `fold_case` treats A-Z as a-z, `members` flags the bytes of words, by value, and `breaks` the bytes of the block that
+    begin a new word even inside a run of them.
+    """
     size = len(data)
     if size == 0:
         none = np.zeros(0, dtype=np.int64)
@@ -92,6 +110,9 @@ def hash_words(data: np.ndarray, bounds: np.ndarray, fold_case: bool = False, me
     before[bounds[bounds < size]] = False
     after = np.concatenate((inside[1:], [False]))
     after[bounds[bounds > 0] - 1] = False
+    if breaks is not None:
+        before[breaks] = False
+        after[:-1][breaks[1:]] = False
     starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
     up, down = _power_tables(size + 1)
     sums = np.zeros(size + 1, dtype=np.uint64)

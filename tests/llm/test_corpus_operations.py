@@ -155,6 +155,17 @@ def test_benchmark_text_is_found_with_changed_words_only_where_it_is(spark):
     assert sorted(r.doc_id for r in decontamination.drop_leaks(docs, bench).collect()) == [0, 3, 4]
 
 
+def test_short_and_unspaced_passages_are_found(spark):
+    items = ["What is the capital of Peru?", "17 + 25 = 42", "水的沸点是多少度？", "光の速さは毎秒何キロメートルですか", "北京", "?!", "𠮷野家 7"]
+    docs = ["Quiz: what is the capital of peru? Lima. What is the capital of Peru?", "so 17 + 25 = 42 holds", "老师问：水的沸点是多少度？小明答",
+            "先生は光の速さは毎秒何キロメートルですかと聞いた", "我在北京住", "at 𠮷野家 7x, 𠮷野家7", "the capital of Peru", "17 + 26 = 42", "水的沸点", "?!"]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.find_leaks(table(spark, docs), bench).collect()
+    assert {(r.doc_id, r.item_id, r.n_shared) for r in found} == {(0, 0, 6), (1, 1, 3), (2, 2, 9), (3, 3, 17), (4, 4, 2), (5, 6, 4)}
+    assert len(found) == 6
+    assert sorted(r.doc_id for r in decontamination.drop_leaks(table(spark, docs), bench).collect()) == [6, 7, 8, 9]
+
+
 def test_a_large_benchmark_stays_out_of_the_driver(spark, monkeypatch):
     rnd, fetched, frame = random.Random(9), [], type(spark.range(0))
     items = [" ".join("".join(rnd.choices("abcdefgh", k=6)) for _ in range(12)) for _ in range(300)]
