@@ -13,8 +13,8 @@ import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from starload.llm import (byte_bpe, decontamination, fingerprints, jaccard_join, language_id, personal_data, sharding,
-                          substring_dedup, toxicity, url_reputation)
+from starload.llm import (byte_bpe, decontamination, fingerprints, jaccard_join, language_id, personal_data, pieces,
+                          sharding, substring_dedup, toxicity, url_reputation)
 
 DOCS = "doc_id long, text string, key string, gram string, size string"  # with names that the operations use themselves
 WORDS = [a + b for a in "ba ke li mo nu".split() for b in "ra se ti vo xu".split()]
@@ -118,7 +118,7 @@ def test_bpe_equals_the_public_encoder_and_decodes_back(spark, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE)
     with open(path, "rb") as file:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, file)}
-    public = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    public = tiktoken.Encoding("own", pat_str=pieces.PIECES, mergeable_ranks=ranks, special_tokens={})
     more = [*texts, "naïve 你好 🙂🙂", "a" * 700, " " * 90 + "x", "it's 1234567 <|endoftext|>"]
     for row in byte_bpe.decode_texts(byte_bpe.encode_texts(table(spark, more), path)).collect():
         assert row.token_ids == public.encode_ordinary(more[row.doc_id] or "") and row.decoded == (more[row.doc_id] or "")
