@@ -18,6 +18,20 @@ class QualityCheckError(RuntimeError):
     """A data-quality check failed."""
 
 
+# What a failed gate says, by check; the numbers are rows and date key.
+GATE_ERRORS = ("DQ FAIL: watermark missing", "DQ FAIL: %d fact_orders rows for date_id=%d",
+               "DQ FAIL: %d rows have NULL keys for date_id=%d")
+
+
+def gate_error(mark: int | None, facts_on_date: int, null_keys: int) -> str | None:
+    """The message of the first check that fails, if any."""
+    if mark is None:
+        return GATE_ERRORS[0]
+    if not facts_on_date:
+        return GATE_ERRORS[1] % (0, mark)
+    return GATE_ERRORS[2] % (null_keys, mark) if null_keys else None
+
+
 GATE_SCHEMA = T.StructType([
     T.StructField("seq", T.IntegerType(), False),
     T.StructField("check_name", T.StringType(), False),

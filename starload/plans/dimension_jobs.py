@@ -19,6 +19,8 @@ from starload.sources.landed import customer_updates, product_feed
 
 # Batch date of the initial customer snapshot.
 INITIAL_SNAPSHOT = dt.date(2024, 12, 31)
+# Listings up to this time make the first load of the product dimension.
+FIRST_PRODUCT_LOAD = dt.datetime(2024, 12, 31, 23, 0, 0)
 # Customer shown by the key-history check and used by the seed-fact lookup.
 SAMPLE_CUSTOMER = "CUST-000000000007"
 # Product used by the seed-fact lookup.
@@ -44,6 +46,18 @@ def product_dim_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return dim
 
 
+def product_dim_incremental(spark: SparkSession, source_dir: str, first_load: dt.datetime = FIRST_PRODUCT_LOAD) -> DataFrame:
+    """The product dimension after a first load and one of all later listings.
+
+    Stored products keep their row and key; new ones are numbered after the greatest stored key.
+    """
+    store, feed = _store(spark), product_feed(spark, source_dir)
+    stored = store.replace("dim_product", product_dimension(feed.where(F.col("listed_at") <= F.lit(first_load))))
+    dim = store.replace("dim_product", product_dimension(feed.where(F.col("listed_at") > F.lit(first_load)), stored))
+    require_empty(check_unique(dim, ["product_sku"]), "dim_product repeats a product_sku")
+    return dim
+
+
 def product_feed_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Listings that differ from the stored product of their SKU (which therefore ignored them)."""
     feed = product_feed(spark, source_dir)
@@ -306,3 +320,11 @@ f AS (SELECT *, lag(effective_end) OVER (PARTITION BY customer_nk ORDER BY effec
              count(*) FILTER (WHERE is_current) OVER (PARTITION BY customer_nk) AS nc FROM d)
 SELECT customer_sk, customer_nk, first_name, last_name, email, country, effective_start, effective_end, is_current
 FROM f WHERE effective_end < effective_start OR pe > effective_start OR nc <> 1"""
+
+
+PRODUCT_DIM_INCREMENTAL_SQL = """
+WITH l AS (SELECT *, listed_at > TIMESTAMP '2024-12-31 23:00:00' AS later FROM product_feed),
+one AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY product_sku ORDER BY listed_at ASC, product_name DESC NULLS LAST,
+          category DESC NULLS LAST, unit_price DESC NULLS LAST) AS rn FROM l) WHERE rn = 1)
+SELECT CAST(row_number() OVER (ORDER BY later, product_sku) AS BIGINT) AS product_sk, product_sku, product_name, category, unit_price
+FROM one"""

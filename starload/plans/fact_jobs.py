@@ -16,14 +16,14 @@ from starload.operators.ordering import ordered_listing
 from starload.operators.quality import check_foreign_key, enforce, load_gate, table_audit as audit_tables
 from starload.operators.watermark import FACT_PIPELINE, date_key_filter, watermark_advance, watermark_value
 from starload.plans.dimension_jobs import CUSTOMER_HISTORY_BUILD_SQL, customer_history_sql, latest_batch
-from starload.plans.fact_load import FACT_COLUMNS, line_amount
+from starload.plans.fact_load import FACT_COLUMNS, classify_batches, line_amount
 from starload.plans.reports import PRODUCTS_SQL
 from starload.plans.fact_load import lost_corrections as lost_corrections_of
 from starload.plans.retail import customer_history, product_dimension, resolve_latest
 from starload.plans.store import WarehouseStore
-from starload.plans.warehouse import (conform_order_staging, facts_in_months,
-                                      init_warehouse, publish_fact_rows, read_facts, replay_from_source,
-                                      run_daily_load, update_customers)
+from starload.plans.warehouse import (RUN_COLUMNS, conform_order_staging, facts_in_months, init_warehouse, key_group,
+                                      publish_fact_rows, read_facts, replay_from_source, run_daily_load,
+                                      sequence_from_source, stored_keys, update_customers, with_runs)
 from starload.session import scratch_path
 from starload.sources.landed import customer_updates, etl_watermarks, product_feed, stg_orders
 
@@ -55,7 +55,7 @@ def fact_load_replay(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_run_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-batch audit of the replayed load."""
-    return replay_from_source(spark, source_dir).log
+    return replay_from_source(spark, source_dir).log.drop("facts_on_watermark", "error")
 
 
 def lost_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -163,26 +163,80 @@ def daily_fact_load(spark: SparkSession, source_dir: str, run_date: dt.date | No
     return daily.touched
 
 
+# Dates that the jobs over all batches commit together: a run by itself takes about fifteen small Spark jobs.
+DATES_PER_COMMIT = 250
+
+
+def daily_fact_load_sequence(spark: SparkSession, source_dir: str, dates_per_commit: int = DATES_PER_COMMIT) -> DataFrame:
+    """Facts after the daily load has run for every batch date in turn, with the runs that inserted and last loaded each."""
+    return with_runs(sequence_from_source(spark, source_dir, dates_per_commit).read("fact_orders"))
+
+
+def scheduled_load_outcomes(spark: SparkSession, source_dir: str, dates_per_commit: int = DATES_PER_COMMIT) -> DataFrame:
+    """How each scheduled run ended: the committed watermark, the facts on its date, and what a failed gate said."""
+    log = sequence_from_source(spark, source_dir, dates_per_commit).read("load_log")
+    return log.select(F.col("batch_date").alias("run_date"), F.col("watermark_after").alias("watermark"), "facts_on_watermark",
+                      F.when(F.col("error").isNull(), "success").otherwise("failed").alias("state"), "error")
+
+
+def late_line_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loads all staged lines as one batch, whatever their dates, to bring in what the daily loads dropped.
+
+    ``recovery`` tells what that did to each fact: ``inserted``, ``corrected`` or ``none``.
+    """
+    run = replay_from_source(spark, source_dir)
+    return recover_lines(run.store, stg_orders(spark, source_dir))
+
+
+def recover_lines(store: WarehouseStore, staged: DataFrame) -> DataFrame:
+    """Upserts the latest version of every staged line into the facts; watermark and run log stay.
+
+    Lines need a date, quantity and price and a current customer and product; no older version replaces one without.
+    Only new and corrected facts are written, so a second recovery writes none.
+    """
+    latest = resolve_latest(dedup_order_lines(staged), store.read("dim_customer"), store.read("dim_product"))
+    before = with_runs(store.read("fact_orders"))
+    found = latest.alias("l").join(before.alias("b"), ORDER_LINE_KEYS, "left")
+    same = F.struct("l.quantity", "l.unit_price") == F.struct("b.quantity", "b.unit_price")
+    keep = [F.coalesce(f"b.{c}", f"l.{c}").alias(c) for c in ("date_id", "customer_sk", "product_sk")]
+    changed = found.where(F.col("b.date_id").isNull() | ~same).select(
+        *ORDER_LINE_KEYS, *keep, *(f"l.{c}" for c in ("quantity", "unit_price", "line_amount")), *(f"b.{c}" for c in RUN_COLUMNS),
+        F.when(F.col("b.date_id").isNull(), "inserted").otherwise("corrected").alias("recovery"))
+    changed = store.replace("recovered_lines", changed)
+    publish_fact_rows(store, changed)
+    store.commit()
+    return read_facts(store).join(changed.select(*ORDER_LINE_KEYS, "recovery"), ORDER_LINE_KEYS, "left").select(
+        *FACT_COLUMNS, F.coalesce("recovery", F.lit("none")).alias("recovery"))
+
+
 NATURAL_KEYS = ["customer_nk", "product_sku"]
 
 
-def _latest_single_version_batch(stg: DataFrame) -> dt.date:
-    """The latest batch that names no order line twice, which loads without deduplication need.
+def _current_at(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Customer versions with the batches that opened and closed them, and all products."""
+    return (customer_history(customer_updates(spark, source_dir), keep_batches=True),
+            product_dimension(product_feed(spark, source_dir)))
 
-    If every batch repeats a line, the latest batch is returned and its load fails, as it would in production.
+
+def _latest_accepted_batch(spark: SparkSession, source_dir: str) -> dt.date:
+    """The latest batch with no line repeated among those that a correction load would keep.
+
+    Those have a date on or after the watermark, a quantity, a price, and a customer and product current at the batch.
+    If every batch repeats one, the latest batch is returned and its load fails, as it would in production.
     """
-    repeats = stg.groupBy("batch_date", *ORDER_LINE_KEYS).agg((F.count(F.lit(1)) > 1).alias("repeated"))
-    found = repeats.groupBy("batch_date").agg(F.max("repeated").alias("repeated")).where(~F.col("repeated"))
-    return found.agg(F.max("batch_date")).collect()[0][0] or latest_batch(stg)
+    stg, state = stg_orders(spark, source_dir), etl_watermarks(spark, source_dir)
+    kept = classify_batches(stg, *_current_at(spark, source_dir), watermark_value(state, FACT_PIPELINE) or 0, dedup=False)
+    repeated = kept.where(F.col("status") == "loaded").groupBy("batch_date", *ORDER_LINE_KEYS).count().where("count > 1")
+    found = stg.select("batch_date").distinct().join(repeated.select("batch_date").distinct(), "batch_date", "left_anti")
+    return found.agg(F.max("batch_date")).first()[0] or latest_batch(stg)
 
 
 def _resolved_batch(spark: SparkSession, source_dir: str, d: dt.date) -> DataFrame:
-    """Rows of batch ``d`` (no deduplication) resolved against the current customers of every
-    batch and the product dimension; rows missing a key, date, quantity or price are dropped."""
+    """Rows of batch ``d`` (no deduplication) resolved against the customers current at the batch and the
+    product dimension; rows missing a key, date, quantity or price are dropped."""
     stg = stg_orders(spark, source_dir).where(F.col("batch_date") == F.lit(d))
-    customers = customer_history(customer_updates(spark, source_dir))
-    products = product_dimension(product_feed(spark, source_dir))
-    return resolve_latest(stg, customers, products, NATURAL_KEYS)
+    customers = customer_history(customer_updates(spark, source_dir).where(F.col("batch_date") <= F.lit(d)))
+    return resolve_latest(stg, customers, product_dimension(product_feed(spark, source_dir)), NATURAL_KEYS)
 
 
 def _stored_before(spark: SparkSession, source_dir: str, d: dt.date):
@@ -215,8 +269,8 @@ def _correct(store: WarehouseStore, rows: DataFrame) -> DataFrame:
     """Upsert ``rows`` (unique keys) into the stored facts: new keys are inserted, stored keys
     take only quantity and price; only the months of touched facts are rewritten."""
     keys = rows.select(*ORDER_LINE_KEYS)
-    months = [r[0] for r in store.read("fact_orders").select(*ORDER_LINE_KEYS, "date_month")
-              .join(keys, ORDER_LINE_KEYS, "left_semi").select("date_month").distinct().collect()]
+    groups = [r[0] for r in rows.select(key_group()).distinct().collect()]
+    months = [r[0] for r in stored_keys(store, groups).join(keys, ORDER_LINE_KEYS, "left_semi").select("date_month").distinct().collect()]
     touched = facts_in_months(store, months).join(keys, ORDER_LINE_KEYS, "left_semi")
     merged = upsert(touched, rows.select(*FACT_COLUMNS), ORDER_LINE_KEYS, ["quantity", "unit_price"],
                     check_unique=False).withColumn("line_amount", line_amount())
@@ -228,9 +282,9 @@ def incremental_correct(spark: SparkSession, source_dir: str, run_date: dt.date
     """Correction load of one batch: upsert lines dated on or after the watermark, no deduplication.
 
     A key occurring twice among them fails the job before anything is written.  Without a run date, the latest
-    batch that names no line twice is loaded.
+    batch that repeats none is loaded.
     """
-    d = run_date or _latest_single_version_batch(stg_orders(spark, source_dir))
+    d = run_date or _latest_accepted_batch(spark, source_dir)
     run, mark = _stored_before(spark, source_dir, d)
     rows = date_key_filter(_with_date(_resolved_batch(spark, source_dir, d)), mark, inclusive=True).drop("order_date")
     dup = first_duplicate_key(rows, ORDER_LINE_KEYS)
@@ -244,10 +298,10 @@ def standalone_incremental_load(spark: SparkSession, source_dir: str, run_date:
     or after it, without deduplication; fills the staging row hash and advances the watermark.
 
     A key repeated among the upsert rows fails the run before anything is written.  Without a run date, the latest
-    batch that names no line twice is loaded.
+    batch that repeats none is loaded.
     """
     stg = stg_orders(spark, source_dir)
-    d = run_date or _latest_single_version_batch(stg)
+    d = run_date or _latest_accepted_batch(spark, source_dir)
     updates = customer_updates(spark, source_dir)
     run, mark = _stored_before(spark, source_dir, d)
     store = run.store
@@ -325,6 +379,36 @@ facts AS (SELECT order_id, order_line_nbr, arg_min(date_id, batch_date) AS date_
 
 FACT_LOAD_REPLAY_SQL = f"WITH {_replay_ctes()} SELECT * FROM facts"
 
+DAILY_FACT_LOAD_SEQUENCE_SQL = f"""WITH {_replay_ctes()},
+runs AS (SELECT order_id, order_line_nbr, min(batch_date) AS first_run, max(batch_date) AS last_run FROM ld GROUP BY 1, 2)
+SELECT f.*, first_run, last_run FROM facts f JOIN runs USING (order_id, order_line_nbr)"""
+
+SCHEDULED_LOAD_OUTCOMES_SQL = f"""WITH {_replay_ctes()},
+runs AS (SELECT order_id, order_line_nbr, min(batch_date) AS first_run FROM ld GROUP BY 1, 2),
+o AS (SELECT batch_date AS run_date, CAST(greatest(wb, coalesce(m, wb)) AS INTEGER) AS watermark FROM marks),
+c AS (SELECT run_date, watermark, (SELECT count(*) FROM facts f JOIN runs r USING (order_id, order_line_nbr)
+                                   WHERE f.date_id = o.watermark AND r.first_run <= o.run_date) AS n FROM o)
+SELECT run_date, watermark, n AS facts_on_watermark, CASE WHEN n > 0 THEN 'success' ELSE 'failed' END AS state,
+       CASE WHEN n = 0 THEN 'DQ FAIL: 0 fact_orders rows for date_id=' || watermark END AS error
+FROM c"""
+
+LATE_LINE_RECOVERY_SQL = f"""WITH {_replay_ctes()},
+src AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id, order_line_nbr ORDER BY
+          loaded_at DESC NULLS LAST, order_date DESC NULLS LAST, customer_nk DESC NULLS LAST,
+          product_sku DESC NULLS LAST, quantity DESC NULLS LAST, unit_price DESC NULLS LAST) AS rn FROM stg_orders)
+        WHERE rn = 1),
+ok AS (SELECT s.order_id, s.order_line_nbr, CAST(year(order_date) * 10000 + month(order_date) * 100 + day(order_date) AS INTEGER)
+              AS date_id, c.customer_sk, CAST(p.product_sk AS BIGINT) AS product_sk, s.quantity, s.unit_price
+       FROM src s JOIN cv c ON c.customer_nk = s.customer_nk AND c.close_batch IS NULL JOIN prod p ON p.product_sku = s.product_sku
+       WHERE order_date IS NOT NULL AND s.quantity IS NOT NULL AND s.unit_price IS NOT NULL)
+SELECT order_id, order_line_nbr, coalesce(f.date_id, o.date_id) AS date_id, coalesce(f.customer_sk, o.customer_sk) AS customer_sk,
+       coalesce(f.product_sk, o.product_sk) AS product_sk, coalesce(o.quantity, f.quantity) AS quantity,
+       coalesce(o.unit_price, f.unit_price) AS unit_price,
+       CAST(coalesce(o.quantity, f.quantity) * coalesce(o.unit_price, f.unit_price) AS DECIMAL(12,2)) AS line_amount,
+       CASE WHEN f.date_id IS NULL THEN 'inserted' WHEN o.quantity <> f.quantity OR o.unit_price <> f.unit_price THEN 'corrected'
+            ELSE 'none' END AS recovery
+FROM facts f FULL JOIN ok o USING (order_id, order_line_nbr)"""
+
 _CALENDAR = """
 cal AS (SELECT CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INTEGER) AS date_id, d AS full_date,
                CAST(year(d) AS SMALLINT) AS year, CAST(weekofyear(d) AS SMALLINT) AS week_of_year

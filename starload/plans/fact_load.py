@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from starload.functions.dates import date_key
 from starload.operators.dedup import ORDER_LINE_KEYS, dedup_order_lines
+from starload.operators.quality import GATE_ERRORS
 from starload.operators.scd2 import current_at_batch
 
 FACT_SCHEMA = T.StructType([
@@ -107,11 +108,13 @@ def classify_batches(staging: DataFrame, customers: DataFrame, products: DataFra
 
 
 def _as_loads(stored: DataFrame | None, classified: DataFrame) -> DataFrame:
+    """The loaded lines, and stored facts as loads of a batch before all others."""
+    columns = ["batch_date", *ORDER_LINE_KEYS, "date_id", "customer_sk", "product_sk", *MEASURES]
     loads = classified.where(F.col("status") == "loaded").select(
-        "batch_date", *ORDER_LINE_KEYS, "date_id", "customer_sk", "product_sk", *MEASURES)
+        *columns, F.col("batch_date").alias("first_run"), F.col("batch_date").alias("last_run"))
     if stored is not None:
-        loads = stored.select(_stored_batch().alias("batch_date"), *ORDER_LINE_KEYS, "date_id",
-                              "customer_sk", "product_sk", *MEASURES).unionByName(loads)
+        runs = [F.col(c) if c in stored.columns else F.lit(None).cast("date").alias(c) for c in ("first_run", "last_run")]
+        loads = stored.withColumn("batch_date", _stored_batch()).select(*columns, *runs).unionByName(loads)
     return loads
 
 
@@ -120,12 +123,13 @@ def facts_from_loads(classified: DataFrame, stored: DataFrame | None = None) ->
 
     Keys come from the first load of a line and measures from the last; both
     are ``min``/``max`` of a struct led by the batch date, so the upsert is one
-    partially-aggregated shuffle on the line key.
+    partially-aggregated shuffle on the line key.  ``first_run`` and
+    ``last_run`` are the batches that inserted and last loaded a fact.
     """
     loads = _as_loads(stored, classified)
     agg = loads.groupBy(*ORDER_LINE_KEYS).agg(
-        F.min(F.struct("batch_date", "date_id", "customer_sk", "product_sk")).alias("_first"),
-        F.max(F.struct("batch_date", *MEASURES)).alias("_last"))
+        F.min(F.struct("batch_date", "date_id", "customer_sk", "product_sk", "first_run")).alias("_first"),
+        F.max(F.struct("batch_date", *MEASURES)).alias("_last"), F.max("last_run").alias("last_run"))
     return agg.select(
         *ORDER_LINE_KEYS,
         F.col("_first.date_id").alias("date_id"),
@@ -134,14 +138,14 @@ def facts_from_loads(classified: DataFrame, stored: DataFrame | None = None) ->
         F.col("_last.quantity").alias("quantity"),
         F.col("_last.unit_price").alias("unit_price"),
         line_amount("_last.quantity", "_last.unit_price").alias("line_amount"),
-        F.col("_first.batch_date").alias("_first_batch"),
+        F.col("_first.first_run").alias("first_run"), "last_run",
     )
 
 
 def load_events(classified: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """Loaded lines marked ``inserted`` (first load of the key) or ``updated``."""
+    """Loaded lines marked ``inserted`` (by the run that inserted the fact, also if it is run again) or ``updated``."""
     loads = _as_loads(stored, classified)
-    first = F.min("batch_date").over(Window.partitionBy(*ORDER_LINE_KEYS))
+    first = F.min(F.coalesce("first_run", _stored_batch())).over(Window.partitionBy(*ORDER_LINE_KEYS))
     return loads.withColumn("_first_batch", first).where(F.col("batch_date") != _stored_batch()) \
         .withColumn("event", F.when(F.col("batch_date") == F.col("_first_batch"), F.lit("inserted"))
                     .otherwise(F.lit("updated")))
@@ -150,7 +154,9 @@ def load_events(classified: DataFrame, stored: DataFrame | None = None) -> DataF
 def run_log(staging: DataFrame, classified: DataFrame, facts: DataFrame,
             stored: DataFrame | None = None) -> DataFrame:
     """Per-batch audit: counts of staged, deduplicated, late, unknown-key, null-measure,
-    inserted and updated lines, the watermark around the run and the gate result."""
+    inserted and updated lines, the watermark around the run and the gate result.
+
+    ``facts`` are stored facts with their runs; only those dated on a watermark count."""
     staged = staging.groupBy("batch_date").agg(F.count(F.lit(1)).alias("staged_rows"))
     status = classified.groupBy("batch_date", "watermark_before", "watermark_after").agg(
         F.count(F.lit(1)).alias("dedup_lines"),
@@ -164,7 +170,7 @@ def run_log(staging: DataFrame, classified: DataFrame, facts: DataFrame,
     # Fact keys never change after insert, so "exists by batch D" is
     # "first loaded at or before D"; counting per (date, first batch) first
     # keeps the join small.
-    by_date = facts.groupBy("date_id", "_first_batch").agg(
+    by_date = facts.groupBy("date_id", F.coalesce("first_run", _stored_batch()).alias("_first_batch")).agg(
         F.count(F.lit(1)).alias("_n"),
         F.count_if(F.col("customer_sk").isNull() | F.col("product_sk").isNull()).alias("_bad"))
     marks = status.select("batch_date", "watermark_after")
@@ -181,7 +187,11 @@ def run_log(staging: DataFrame, classified: DataFrame, facts: DataFrame,
         F.coalesce("inserted", zero).alias("inserted"), F.coalesce("updated", zero).alias("updated"),
         "watermark_before", "watermark_after",
         (F.col("watermark_after").isNotNull() & (F.col("_on_date") > 0) & (F.col("_bad_on_date") == 0))
-        .alias("gate_passed"))
+        .alias("gate_passed"),
+        F.col("_on_date").alias("facts_on_watermark"),
+        F.when(F.col("watermark_after").isNull(), GATE_ERRORS[0])
+        .when(F.col("_on_date") == 0, F.format_string(GATE_ERRORS[1], "_on_date", "watermark_after"))
+        .when(F.col("_bad_on_date") > 0, F.format_string(GATE_ERRORS[2], "_bad_on_date", "watermark_after")).alias("error"))
 
 
 def lost_corrections(classified: DataFrame, facts: DataFrame, stored: DataFrame | None = None) -> DataFrame:

@@ -5,14 +5,18 @@ Tables (Parquet folders of one :class:`WarehouseStore`):
 ``dim_date``, ``dim_product``, ``dim_customer``, ``fact_orders`` (partitioned
 by month, ``date_month = date_id / 100``), ``etl_watermarks``, ``stg_orders``
 and ``stg_customer_updates`` (the last staged batches), plus bookkeeping:
-``customer_versions`` (the customer dimension with the batches that opened
-and closed each version), ``applied_customer_batches``, ``load_lines`` (what
-each run did with each deduplicated line) and ``load_log`` (one audit row per
-run).
+``fact_keys`` (the month of each fact, found by its key), ``customer_versions``
+(the customer dimension with the batches that opened and closed each version),
+``applied_customer_batches``, ``load_lines`` (what each run did with each
+deduplicated line) and ``load_log`` (one audit row per run).  Stored facts also
+have ``first_run`` and ``last_run``, the batches that inserted and last loaded
+them (null where a fact was stored without a run).
 
 :func:`catch_up` loads any number of order batches in one distributed job
 (see :mod:`starload.plans.fact_load`); :func:`run_daily_load` is one scheduled
-run with a write per step.  Both leave the same tables.
+run and :func:`run_missing_dates` makes one for each batch not loaded yet.  All
+leave the same facts.  Every load takes effect with one commit, so that a
+stopped one can simply be run again.
 """
 
 from __future__ import annotations
@@ -20,16 +24,16 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starload.operators.calendar import calendar_backfill, calendar_window, empty_calendar
 from starload.operators.dedup import ORDER_LINE_KEYS
-from starload.operators.quality import enforce, load_gate
+from starload.operators.quality import QualityCheckError, gate_error
 from starload.operators.scd2 import DIM_CUSTOMER_COLUMNS, extend_history
 from starload.operators.watermark import FACT_PIPELINE, watermark_advance, watermark_init, watermark_value
-from starload.plans.fact_load import (FACT_COLUMNS, FACT_SCHEMA, STORED_BATCH, batch_watermarks, classify_batches,
+from starload.plans.fact_load import (FACT_COLUMNS, FACT_SCHEMA, batch_watermarks, classify_batches,
                                       facts_from_loads, run_log)
 from starload.plans.retail import customer_history, product_dimension
 from starload.plans.store import WarehouseStore
@@ -45,22 +49,59 @@ STAGING_ORDER_COLUMNS = ["order_id", "order_line_nbr", "order_date", "customer_n
                          "unit_price", "loaded_at", "row_hash"]
 
 
+RUN_COLUMNS = ["first_run", "last_run"]
+
+
 def fact_partition(df: DataFrame) -> DataFrame:
     """Add the month partition column of the fact table."""
     return df.withColumn("date_month", (F.col("date_id") / 100).cast("int"))
 
 
+def key_group() -> Column:
+    """Where a fact's key is looked up: by the year and month that its order id carries, else ``other``.
+
+    A day's lines belong to orders of few months, so a daily load reads few groups.  Any grouping would be right.
+    """
+    month = F.regexp_extract("order_id", "-([0-9]{6})[0-9]{2}-", 1)
+    return F.when(month == "", F.lit("other")).otherwise(month)
+
+
 def empty_facts(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], FACT_SCHEMA)
 
 
+def with_runs(facts: DataFrame) -> DataFrame:
+    """Facts with their run columns, null where they have none."""
+    return facts.select(*FACT_COLUMNS, *(F.col(c) if c in facts.columns else F.lit(None).cast("date").alias(c)
+                                         for c in RUN_COLUMNS))
+
+
 def read_facts(store: WarehouseStore) -> DataFrame:
     return store.read("fact_orders").select(*FACT_COLUMNS)
 
 
+def stored_in_months(store: WarehouseStore, months: list[int]) -> DataFrame:
+    """Stored facts, with their runs, of the given month partitions only (the other partitions are not read)."""
+    found = store.read("fact_orders", [f"date_month={month}" for month in months])
+    return with_runs(found.where(F.col("date_month").isin(months)))
+
+
 def facts_in_months(store: WarehouseStore, months: list[int]) -> DataFrame:
-    """Stored facts of the given month partitions only (the other partitions are not read)."""
-    return store.read("fact_orders").where(F.col("date_month").isin(months)).select(*FACT_COLUMNS)
+    """Stored facts of the given month partitions only."""
+    return stored_in_months(store, months).select(*FACT_COLUMNS)
+
+
+def stored_keys(store: WarehouseStore, groups: list[str]) -> DataFrame:
+    """Key and month of the stored facts in some key groups; the keys of other groups are not read."""
+    if not store.exists("fact_keys"):
+        add_fact_keys(store, store.read("fact_orders"))
+    return store.read("fact_keys", [f"key_group={group}" for group in groups])
+
+
+def add_fact_keys(store: WarehouseStore, facts: DataFrame) -> None:
+    """Make newly stored facts known to the key lookup."""
+    keys = fact_partition(facts).select(*ORDER_LINE_KEYS, "date_month", key_group().alias("key_group"))
+    store.append("fact_keys", keys.repartitionByRange("key_group", "order_id"), ["key_group"])
 
 
 def write_order(df: DataFrame) -> DataFrame:
@@ -71,46 +112,52 @@ def write_order(df: DataFrame) -> DataFrame:
     file per month per task, and a busy day can still be split across tasks.
     Sorted files let Parquet row-group statistics skip data on date filters.
     """
-    return (fact_partition(df).repartitionByRange("date_id", "order_id")
+    return (fact_partition(with_runs(df)).repartitionByRange("date_id", "order_id")
             .sortWithinPartitions("date_month", "date_id"))
 
 
+def _months_and_groups(rows: DataFrame) -> tuple[set[int], list[str]]:
+    """The months and key groups of some rows with a date key; there are as many as the calendar has months."""
+    found = fact_partition(rows).agg(F.collect_set("date_month"), F.collect_set(key_group())).first()
+    return set(found[0]), sorted(found[1])
+
+
 def publish_fact_rows(store: WarehouseStore, rows: DataFrame) -> DataFrame:
     """Write fact rows (new keys, or new values for stored keys) into their month partitions.
 
     Each touched month is rewritten with its other stored rows kept; months
     without a touched row are not read or written.  ``rows`` must hold each
-    key once and is written out first, since it may be computed from the facts.
+    key once and is written out first, since several steps use it.
     """
-    rows = store.replace("published_rows", rows.select(*FACT_COLUMNS))
-    months = [r[0] for r in fact_partition(rows).select("date_month").distinct().collect()]
-    keep = fact_partition(facts_in_months(store, months)).join(rows.select(*ORDER_LINE_KEYS), ORDER_LINE_KEYS,
-                                                               "left_anti")
-    store.publish_partitions("fact_orders", write_order(keep.drop("date_month").unionByName(rows)),
-                             ["date_month"])
-    return rows
-
-
-def merge_into_facts(store: WarehouseStore, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Upsert the loaded ``lines`` into ``fact_orders``; returns (touched facts, their stored rows).
-
-    Stored keys are found with a scan of the key and partition columns only;
-    full rows are read, and rewritten, only for the months that hold a touched
-    fact (a fact never changes month, since its date key is never updated).
-    Both returned frames are written out before the fact table changes.
+    rows = store.replace("published_rows", with_runs(rows))
+    months, groups = _months_and_groups(rows)
+    new = rows.join(stored_keys(store, groups), ORDER_LINE_KEYS, "left_anti")
+    keep = stored_in_months(store, sorted(months)).join(rows.select(*ORDER_LINE_KEYS), ORDER_LINE_KEYS, "left_anti")
+    store.publish_partitions("fact_orders", write_order(keep.unionByName(rows)), ["date_month"])
+    add_fact_keys(store, new)
+    return rows.select(*FACT_COLUMNS)
+
+
+def merge_into_facts(store: WarehouseStore, lines: DataFrame) -> tuple[list[int], DataFrame]:
+    """Upsert the loaded ``lines`` into ``fact_orders``; returns the rewritten months and their rows from before.
+
+    The months of stored facts are looked up in the groups of the loaded keys.
+    Rows are read, and rewritten, only for the months that hold a touched fact
+    (a fact never changes month, since its date key is never updated).
     """
-    loaded_keys = lines.where(F.col("status") == "loaded").select(*ORDER_LINE_KEYS).distinct()
-    key_scan = store.read("fact_orders").select(*ORDER_LINE_KEYS, "date_month")
-    hit_months = [r[0] for r in key_scan.join(loaded_keys, ORDER_LINE_KEYS, "left_semi")
-                  .select("date_month").distinct().collect()]
-    touched_stored = store.replace("touched_stored", facts_in_months(store, hit_months)
-                                   .join(loaded_keys, ORDER_LINE_KEYS, "left_semi"))
-    touched = store.replace("touched_facts", facts_from_loads(lines, stored=touched_stored))
-    months = [r[0] for r in fact_partition(touched).select("date_month").distinct().collect()]
-    keep = fact_partition(facts_in_months(store, months)).join(loaded_keys, ORDER_LINE_KEYS, "left_anti")
-    rewritten = keep.drop("date_month").unionByName(touched.select(*FACT_COLUMNS))
-    store.publish_partitions("fact_orders", write_order(rewritten), ["date_month"])
-    return touched, touched_stored
+    loaded = lines.where(F.col("status") == "loaded")
+    keys = loaded.select(*ORDER_LINE_KEYS).distinct()
+    months, groups = _months_and_groups(loaded)
+    if not months:
+        return [], stored_in_months(store, [])
+    known = stored_keys(store, groups)
+    met = known.join(keys, ORDER_LINE_KEYS, "left_semi").agg(F.collect_set("date_month")).first()[0]
+    touched = sorted(months.union(met))
+    before = stored_in_months(store, touched)
+    store.publish_partitions("fact_orders", write_order(facts_from_loads(lines, stored=before)), ["date_month"])
+    now = store.read("fact_orders", [f"date_month={month}" for month in touched])
+    add_fact_keys(store, now.join(keys, ORDER_LINE_KEYS, "left_semi").join(known, ORDER_LINE_KEYS, "left_anti"))
+    return touched, before
 
 
 def conform_order_staging(rows: DataFrame) -> DataFrame:
@@ -168,10 +215,9 @@ def load_batches(store: WarehouseStore, stg: DataFrame, updates: DataFrame, pipe
     Customers become the history of the customer batches up to the last order
     batch, and each line meets the version current when its batch ran.  Only
     the fact months holding touched lines are rewritten; stored keys are
-    matched against the whole fact table (key columns only).  Writes
-    dimensions, then facts, then the watermark and the run log, so a rerun
-    after a stop converges to the same tables.  ``stg`` must not be computed
-    from the warehouse's own tables (write such a selection out first).
+    matched against the key lookup.  All tables change with one commit, the run
+    log, which tells the gate's outcome per batch, with a second one.  A load
+    stopped before that is run again and gives the same tables.
     """
     spark = store.spark
     last = stg.agg(F.max("batch_date"), F.max("loaded_at")).collect()[0]
@@ -189,31 +235,32 @@ def load_batches(store: WarehouseStore, stg: DataFrame, updates: DataFrame, pipe
         lines = lines.withColumn("status", F.lit("no_watermark"))
     lines = store.replace("load_lines", lines)
 
-    if not read_facts(store).limit(1).collect():
+    if store.read("fact_orders").isEmpty():
         # First load: every fact is new, so there is nothing to match or keep.
-        touched_stored = None
-        touched = store.replace("touched_facts", facts_from_loads(lines))
-        store.replace("fact_orders", write_order(touched.select(*FACT_COLUMNS)), partition_by=["date_month"])
+        before = None
+        store.replace("fact_orders", write_order(facts_from_loads(lines)), partition_by=["date_month"])
+        add_fact_keys(store, store.read("fact_orders"))
     else:
-        touched, touched_stored = merge_into_facts(store, lines)
-    facts = read_facts(store)
+        loaded_keys = lines.where(F.col("status") == "loaded").select(*ORDER_LINE_KEYS).distinct()
+        before = merge_into_facts(store, lines)[1].join(loaded_keys, ORDER_LINE_KEYS, "left_semi")
 
-    # Gate inputs: facts on the watermark dates of this run, with the batch that first stored them.
-    marks = [r[0] for r in batch_watermarks(stg, start_mark or 0).select("watermark_after").distinct().collect()]
-    on_marks = facts_in_months(store, sorted({m // 100 for m in marks})).where(F.col("date_id").isin(marks)).join(
-        touched.select(*ORDER_LINE_KEYS, "_first_batch"), ORDER_LINE_KEYS, "left")
-    gate_facts = on_marks.withColumn("_first_batch", F.coalesce("_first_batch", F.lit(STORED_BATCH).cast("date")))
-    log = run_log(stg, lines, gate_facts, stored=touched_stored)
     wm = store.replace("etl_watermarks", watermark_advance(state, pipeline, stg, as_of))
-    prior = store.read_or("load_log", spark.createDataFrame([], LOG_SCHEMA))
-    new_dates = stg.select("batch_date").distinct()
-    log = store.replace("load_log", prior.join(new_dates, "batch_date", "left_anti").unionByName(log))
     if last_batch is not None:
         store.replace("stg_orders", conform_order_staging(stg.where(F.col("batch_date") == F.lit(last_batch))))
         last_cust = upd.agg(F.max("batch_date")).collect()[0][0]
         store.replace("stg_customer_updates", upd.where(F.col("batch_date") == F.lit(last_cust))
                       .select("customer_nk", "first_name", "last_name", "email", "country"))
-    return CatchUp(store, facts, lines, log.join(new_dates, "batch_date", "left_semi"), wm, products, versions)
+    store.commit()
+
+    # Gate inputs: facts on the watermark dates of this run.
+    marks = [r[0] for r in batch_watermarks(stg, start_mark or 0).select("watermark_after").distinct().collect()]
+    on_marks = stored_in_months(store, sorted({m // 100 for m in marks})).where(F.col("date_id").isin(marks))
+    log = run_log(stg, lines, on_marks, stored=before)
+    prior = store.read_or("load_log", spark.createDataFrame([], LOG_SCHEMA))
+    new_dates = stg.select("batch_date").distinct()
+    log = store.replace("load_log", prior.join(new_dates, "batch_date", "left_anti").unionByName(log))
+    store.commit()
+    return CatchUp(store, read_facts(store), lines, log.join(new_dates, "batch_date", "left_semi"), wm, products, versions)
 
 
 def update_customers(store: WarehouseStore, updates: DataFrame, through) -> DataFrame:
@@ -262,6 +309,14 @@ def catch_up(store: WarehouseStore, stg: DataFrame, updates: DataFrame, feed: Da
     return load_batches(store, stg, updates, pipeline, as_of)
 
 
+def sequence_from_source(spark: SparkSession, source_dir: str, dates_per_commit: int) -> WarehouseStore:
+    """Fresh warehouse on which the daily load has run for every landed batch date in turn."""
+    store = WarehouseStore(spark, scratch_path(spark, "warehouse"), fresh=True)
+    prepare_warehouse(store, product_feed(spark, source_dir), etl_watermarks(spark, source_dir))
+    run_missing_dates(store, stg_orders(spark, source_dir), customer_updates(spark, source_dir), dates_per_commit)
+    return store
+
+
 def replay_from_source(spark: SparkSession, source_dir: str, before: dt.date | None = None,
                        pipeline: str = FACT_PIPELINE) -> CatchUp:
     """Fresh warehouse caught up with the landed order batches (those before ``before``, if given)."""
@@ -278,7 +333,6 @@ class DailyRun:
     """Outcome of one scheduled run."""
     run_date: dt.date
     touched: DataFrame
-    gate: DataFrame
     log: DataFrame
 
 
@@ -286,44 +340,81 @@ def run_daily_load(store: WarehouseStore, staging: DataFrame, updates: DataFrame
                    as_of: dt.datetime, pipeline: str = FACT_PIPELINE) -> DailyRun:
     """One scheduled run for the order batch ``staging`` (rows of one batch date).
 
-    Steps, each written before the next: customer batches through the run
-    date; the staging table; missing staged dates into the calendar; the
-    upsert of the deduplicated, resolved lines dated on or after the
-    watermark (only the touched month partitions are rewritten); the
-    watermark; the gate, which reports on the committed tables; and the run
-    log.  A failed gate then raises :class:`QualityCheckError`, so that the
-    caller's scheduler sees it.  Lines meet the customer versions current on
+    Customer batches through the run date, the staging table, missing staged
+    dates in the calendar, the upsert of the deduplicated, resolved lines dated
+    on or after the watermark (only the touched month partitions are
+    rewritten) and the watermark take effect with one commit.  The gate then
+    looks at the committed tables, and its outcome goes to the run log.  A failed
+    gate raises :class:`QualityCheckError`, so that the caller's scheduler sees
+    it, and undoes nothing.  Lines meet the customer versions current on
     the run date, also when an older date is run again.  Rerunning the same
-    batch changes nothing but ``updated_at``.
+    batch, also one that was stopped, changes nothing but ``updated_at``.
     """
     versions = update_customers(store, updates.where(F.col("batch_date") <= F.lit(run_date)), run_date)
-    batch = staging.withColumn("batch_date", F.lit(run_date))
+    error, log = _load_batch(store, staging.withColumn("batch_date", F.lit(run_date)), versions, run_date, as_of, pipeline)
+    if error:
+        raise QualityCheckError(error)
+    loaded = store.read("load_lines").where(F.col("status") == "loaded").select(*ORDER_LINE_KEYS)
+    return DailyRun(run_date, read_facts(store).join(loaded, ORDER_LINE_KEYS, "left_semi"), log)
+
+
+def run_missing_dates(store: WarehouseStore, orders: DataFrame, updates: DataFrame, dates_per_commit: int = 1,
+                      pipeline: str = FACT_PIPELINE) -> DataFrame:
+    """One run for each batch date of ``orders`` that the run log lacks, in order; returns the run log.
+
+    Each run works on the tables that the one before it left.  A failed gate is
+    logged and the next date still runs.  After a stop, calling this again goes
+    on with the first date whose run didn't end.  A long backlog is quicker
+    with several ``dates_per_commit``: their runs are then worked out in one job
+    and take effect together, with the same facts and log.
+    """
+    stamps = orders.groupBy("batch_date").agg(F.max("loaded_at").alias("as_of"))  # one row per run
+    if store.exists("load_log"):
+        stamps = stamps.join(store.read("load_log"), "batch_date", "left_anti")
+    dates = stamps.orderBy("batch_date").collect()
+    for first in range(0, len(dates), dates_per_commit):
+        group = [run_date for run_date, _ in dates[first:first + dates_per_commit]]
+        batches = orders.where(F.col("batch_date").between(group[0], group[-1]) & F.col("batch_date").isin(group))
+        if len(group) > 1:
+            load_batches(store, batches, updates, pipeline)
+        else:
+            versions = update_customers(store, updates.where(F.col("batch_date") <= F.lit(group[0])), group[0])
+            _load_batch(store, batches, versions, *dates[first], pipeline)
+    return store.read_or("load_log", store.spark.createDataFrame([], LOG_SCHEMA))
+
+
+def _load_batch(store: WarehouseStore, batch: DataFrame, versions: DataFrame, run_date: dt.date, as_of: dt.datetime,
+                pipeline: str) -> tuple[str | None, DataFrame]:
+    """Load one batch, commit, and log what the gate says; returns its error, if any, and the run's log row."""
     store.replace("stg_orders", conform_order_staging(batch))
     store.replace("dim_date", calendar_backfill(store.read("dim_date"), batch))
     state = store.read("etl_watermarks")
     mark = watermark_value(state, pipeline)
-    products = store.read("dim_product")
+    lines = classify_batches(batch, versions, store.read("dim_product"), mark or 0)
     if mark is None:
-        lines = classify_batches(batch, versions, products, 0).withColumn("status", F.lit("no_watermark"))
-    else:
-        lines = classify_batches(batch, versions, products, mark)
-    lines = store.replace("load_lines_run", lines)
-
+        lines = lines.withColumn("status", F.lit("no_watermark"))
+    lines = store.replace("load_lines", lines)
     touched, _ = merge_into_facts(store, lines)
-    loaded_keys = lines.where(F.col("status") == "loaded").select(*ORDER_LINE_KEYS)
-    facts = read_facts(store)
-
-    wm = store.replace("etl_watermarks", watermark_advance(state, pipeline, batch, as_of))
-    new_mark = watermark_value(wm, pipeline)
-    gate = load_gate(facts if new_mark is None else facts_in_months(store, [new_mark // 100]), wm, pipeline)
-    gate_ok = all(r["passed"] for r in gate.collect())
-    log_row = _daily_log_row(batch, lines, touched, mark, watermark_value(wm, pipeline), gate_ok, run_date)
-    prior = store.read("load_log").where(F.col("batch_date") != F.lit(run_date)) \
-        if store.exists("load_log") else None
-    store.replace("load_log", log_row if prior is None else prior.unionByName(log_row))
-    enforce(gate, what=f"load gate of {run_date}")
-    touched_now = facts.join(loaded_keys, ORDER_LINE_KEYS, "left_semi")
-    return DailyRun(run_date, touched_now, gate, store.read("load_log").where(F.col("batch_date") == F.lit(run_date)))
+    new_mark = watermark_value(store.replace("etl_watermarks", watermark_advance(state, pipeline, batch, as_of)), pipeline)
+    store.commit()
+
+    is_bad = F.col("customer_sk").isNull() | F.col("product_sk").isNull()
+    on_mark = F.col("date_id") == F.lit(new_mark)
+    months = touched if new_mark is None else sorted({*touched, new_mark // 100})
+    runs = stored_in_months(store, months).agg(
+        F.count_if((F.col("first_run") == F.lit(run_date)) & (F.col("last_run") == F.lit(run_date))).alias("inserted"),
+        F.count_if(F.col("last_run") == F.lit(run_date)).alias("loaded"),
+        F.count_if(on_mark).alias("on_mark"), F.count_if(on_mark & is_bad).alias("null_keys")).first()
+    status = {r["status"]: r["count"] for r in lines.groupBy("status").count().collect()}
+    error = gate_error(new_mark, runs["on_mark"], runs["null_keys"])
+    row = (run_date, batch.count(), sum(status.values()), *(status.get(s, 0) for s in ("late", "unknown_key", "null_measure")),
+           runs["inserted"], runs["loaded"] - runs["inserted"], mark, new_mark, error is None, runs["on_mark"], error)
+    log_row = store.spark.createDataFrame([row], LOG_SCHEMA)
+    if store.exists("load_log"):
+        log_row = store.read("load_log").where(F.col("batch_date") != F.lit(run_date)).unionByName(log_row)
+    log = store.replace("load_log", log_row).where(F.col("batch_date") == F.lit(run_date))
+    store.commit()
+    return error, log
 
 
 LOG_SCHEMA = T.StructType([
@@ -333,19 +424,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("watermark_before", T.IntegerType()),
     T.StructField("watermark_after", T.IntegerType()),
     T.StructField("gate_passed", T.BooleanType()),
+    T.StructField("facts_on_watermark", T.LongType()),
+    T.StructField("error", T.StringType()),
 ])
 
-
-def _daily_log_row(batch, lines, touched, before, after, gate_ok, run_date) -> DataFrame:
-    """The run's audit row; each count is a one-row aggregate read back as a number."""
-    c = lines.agg(
-        F.count(F.lit(1)).alias("dedup_lines"),
-        F.count_if(F.col("status") == "late").alias("late_lines"),
-        F.count_if(F.col("status") == "unknown_key").alias("unknown_key_lines"),
-        F.count_if(F.col("status") == "null_measure").alias("null_measure_lines")).collect()[0]
-    t = touched.agg(F.count_if(F.col("_first_batch") == F.lit(run_date)).alias("inserted"),
-                    F.count_if(F.col("_first_batch") != F.lit(run_date)).alias("updated")).collect()[0]
-    staged = batch.count()
-    row = (run_date, staged, c["dedup_lines"], c["late_lines"], c["unknown_key_lines"], c["null_measure_lines"],
-           t["inserted"] or 0, t["updated"] or 0, before, after, gate_ok)
-    return batch.sparkSession.createDataFrame([row], LOG_SCHEMA)

@@ -6,7 +6,7 @@ staged-batch sink (a Parquet file sink, whose commit log makes each landed
 file count exactly once, also across restarts of the query from its
 checkpoint).  After each run of the stream, every staged batch date the
 warehouse has not loaded yet is loaded in ascending order with
-:func:`starload.plans.warehouse.load_batches`; the warehouse's run log
+:func:`starload.plans.warehouse.run_missing_dates`; the warehouse's run log
 records which batch dates are done, so a stopped load resumes at the next
 unloaded batch and never loads one twice.
 
@@ -24,13 +24,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starload.operators.watermark import FACT_PIPELINE
 from starload.plans.store import WarehouseStore
-from starload.plans.warehouse import CatchUp, load_batches, prepare_warehouse, read_facts
+from starload.plans.warehouse import prepare_warehouse, read_facts, run_missing_dates
 from starload.session import scratch_path
 from starload.sources.landed import (ORDER_COLUMNS, customer_updates, etl_watermarks, product_feed,
                                      read_landed)
 
+# Batch dates of a backlog that are loaded and committed together.
+BACKLOG_DATES = 250
+
 
 def land_order_batches(orders: DataFrame, landing_dir: str) -> None:
     """Land order rows as Parquet files partitioned by ``batch_date`` (one folder per batch)."""
@@ -49,25 +51,15 @@ def stage_landed_batches(spark: SparkSession, landing_dir: str, staged_dir: str,
     query.awaitTermination()
 
 
-def load_staged_batches(store: WarehouseStore, staged: DataFrame, updates: DataFrame,
-                        pipeline: str = FACT_PIPELINE) -> CatchUp | None:
-    """Load, in batch order, every staged batch date not in the warehouse's run log yet."""
-    done = store.read("load_log").select("batch_date") if store.exists("load_log") else None
-    pending = staged if done is None else staged.join(done, "batch_date", "left_anti")
-    # Written out first: the load rewrites the run log this selection reads.
-    pending = store.replace("pending_orders", pending)
-    if not pending.limit(1).collect():
-        return None
-    return load_batches(store, pending, updates, pipeline)
-
-
 def run_stream_load(spark: SparkSession, landing_dir: str, work_dir: str, source_dir: str,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stage newly landed batches through the stream, then load the unloaded ones.
+                    max_files_per_trigger: int | None = None, dates_per_commit: int = BACKLOG_DATES) -> DataFrame:
+    """Stage newly landed batches through the stream, then run the daily load for each unloaded one.
 
     ``work_dir`` holds the staged sink, the stream checkpoint and the
     warehouse; calling this again with the same folder resumes where the
-    previous call stopped.
+    previous call stopped, at the first batch date whose commit is missing.
+    A steady stream brings one date a call, which is loaded by itself; of a
+    backlog up to ``dates_per_commit`` dates take effect together.
     """
     schema = read_landed(spark, source_dir, "stg_orders").select(*ORDER_COLUMNS).schema
     staged_dir, checkpoint_dir = f"{work_dir}/staged_orders", f"{work_dir}/checkpoint"
@@ -75,7 +67,7 @@ def run_stream_load(spark: SparkSession, landing_dir: str, work_dir: str, source
     store = WarehouseStore(spark, f"{work_dir}/warehouse")
     prepare_warehouse(store, product_feed(spark, source_dir), etl_watermarks(spark, source_dir))
     staged = spark.read.schema(schema).parquet(staged_dir)
-    load_staged_batches(store, staged, customer_updates(spark, source_dir))
+    run_missing_dates(store, staged, customer_updates(spark, source_dir), dates_per_commit)
     return read_facts(store)
 
 

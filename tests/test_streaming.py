@@ -2,6 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from starload.plans.store import WarehouseStore
 from starload.plans.warehouse import replay_from_source
 from starload.sources.landed import read_landed
 from starload.streaming.fact_stream import land_order_batches, run_stream_load
@@ -19,6 +20,6 @@ def test_stream_load_equals_replay_across_restarts(spark, small_dir, tmp_path):
     final = run_stream_load(spark, landing, work, small_dir)  # nothing new: no batch loads twice
     expected = replay_from_source(spark, small_dir).facts
     assert sorted(tuple(r) for r in final.collect()) == sorted(tuple(r) for r in expected.collect())
-    log = spark.read.parquet(f"{work}/warehouse/load_log")
+    log = WarehouseStore(spark, f"{work}/warehouse").read("load_log")
     assert log.count() == orders.select("batch_date").distinct().count()
     assert log.groupBy("batch_date").count().where("count > 1").count() == 0
