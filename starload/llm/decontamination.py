@@ -26,6 +26,8 @@ from starload.llm.frozen import frozen
 MASKS = ("011011011", "101101101", "110110110")
 MASK_WORDS = 9
 LEAST_WORDS = 10  # agreeing words that make a match; a shorter passage must agree whole
+SURE_WORDS = 5  # agreeing words that remove a document whatever its length
+SURE_SHARE = 0.25  # of a document's words, so that fewer agreeing ones remove it
 CHANGE_COST = 2  # agreeing words that make up for a changed one
 FILTER_WORDS = 1 << 17  # 64-bit words of the filter, a power of two
 
@@ -152,11 +154,11 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     match = max(best_stretch(block.hashes[a:b], passage, shift) for shift in hit["shifts"])
                     if match[0] >= min(LEAST_WORDS, len(passage)):
                         rows.append(row)
-                        found.append((hit["item"], *match))
-        columns = zip(*found) if found else [()] * 4
+                        found.append((hit["item"], *match, b - a))
+        columns = zip(*found) if found else [()] * 5
         yield pa.RecordBatch.from_arrays(
             [batch.column("key").take(pa.array(rows, pa.int64())), *(pa.array(values, pa.int64()) for values in columns)],
-            names=["key", "item", "shared", "start", "end"])
+            names=["key", "item", "shared", "start", "end", "length"])
 
 
 def _text_key(text_column: str) -> Column:
@@ -164,7 +166,7 @@ def _text_key(text_column: str) -> Column:
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, text_column: str, item_column: str, item_text_column: str) -> DataFrame:
-    """Key of the text, passage id, agreeing words, and first and end word of each match, once for equal texts."""
+    """Key of the text, passage id, agreeing words, first and end word of each match and the text's length, once for equal texts."""
     items = benchmark.select(F.col(item_column).cast("long").alias("item"), words.as_bytes(item_text_column).alias("text"))
     passages = frozen(items.distinct().select(F.xxhash64("item", "text").alias("passage"), "item", "text").mapInArrow(
         _hash_passages, "passage long, item long, words binary"))
@@ -180,7 +182,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, text_column: str, item_colum
     laid = hits.groupBy("key", "passage").agg(F.collect_list("shift").alias("shifts")).join(passages, "passage").groupBy(
         "key").agg(F.collect_list(F.struct("item", "shifts", "words")).alias("hits"))
     suspects = texts.join(hits, "key", "left_semi").dropDuplicates(["key"])
-    return frozen(suspects.join(laid, "key").mapInArrow(_compare, "key long, item long, shared long, start long, end long"))
+    return frozen(suspects.join(laid, "key").mapInArrow(_compare, "key long, item long, shared long, start long, end long, length long"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -200,8 +202,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, text_column: str = "text", item_column: str = "item_id",
                item_text_column: str = "text") -> DataFrame:
-    """The documents that hold no benchmark text, by the same rule as `find_leaks`, with all their columns."""
-    found = _matches(docs, benchmark, text_column, item_column, item_text_column)
+    """The documents that hold no benchmark text, with all their columns.
+
+    Text is found as by `find_leaks`. Passages of fewer than SURE_WORDS words, such as "yes", occur in many texts by themselves;
+    they only count in a document that consists of them to a share of SURE_SHARE.
+    """
+    found = _matches(docs, benchmark, text_column, item_column, item_text_column).where(
+        (F.col("shared") >= SURE_WORDS) | (F.col("shared") >= SURE_SHARE * F.col("length")))
     return docs.join(found, _text_key(text_column) == found["key"], "left_anti")
 
 

@@ -33,10 +33,9 @@ def held_out(id_column: str = "doc_id") -> Column:
 
 
 def trigram_cells(data: np.ndarray) -> np.ndarray:
-    """The hashed cells of the letter trigrams of a text, without those in the middle of blanks."""
-    folded = FOLDED[data]
-    if len(folded) < 3:
-        folded = np.concatenate((np.full(1, 32, np.uint32), folded, np.full(2, 32, np.uint32)))
+    """The hashed cells of the trigrams around the letters of a text, which has a blank on both sides."""
+    folded = np.full(len(data) + 2, 32, np.uint32)
+    folded[1:-1] = FOLDED[data]
     code = (folded[:-2] << np.uint32(16)) | (folded[1:-1] << np.uint32(8)) | folded[2:]
     code = code[folded[1:-1] != 32]
     return ((code * np.uint32(2654435761)) >> np.uint32(18)).astype(np.int64)

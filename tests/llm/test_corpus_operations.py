@@ -166,6 +166,13 @@ def test_short_and_unspaced_passages_are_found(spark):
     assert sorted(r.doc_id for r in decontamination.drop_leaks(table(spark, docs), bench).collect()) == [6, 7, 8, 9]
 
 
+def test_a_common_word_in_the_benchmark_removes_only_texts_made_of_it(spark):
+    docs = table(spark, ["Yes.", "yes and no", f"so yes {sentence(random.Random(1), 50)}", "no"])
+    bench = spark.createDataFrame([(1, "yes")], "item_id long, text string")
+    assert sorted(r.doc_id for r in decontamination.find_leaks(docs, bench).collect()) == [0, 1, 2]
+    assert sorted(r.doc_id for r in decontamination.drop_leaks(docs, bench).collect()) == [2, 3]
+
+
 def test_a_large_benchmark_stays_out_of_the_driver(spark, monkeypatch):
     rnd, fetched, frame = random.Random(9), [], type(spark.range(0))
     items = [" ".join("".join(rnd.choices("abcdefgh", k=6)) for _ in range(12)) for _ in range(300)]
@@ -205,9 +212,9 @@ def test_language_of_unseen_texts_and_mixtures(spark):
     tongues = {"x": "abcde", "y": "efghi", "z": "mnopé"}
     rows = [(i, speak(t, 40), k) for i, (k, t) in enumerate(list(tongues.items()) * 40)]
     names, profiles = language_id.learn_profiles(spark.createDataFrame([*rows, (999, "abc", None)], "doc_id long, text string, lang string"))
-    new = [speak(tongues["x"], 30), speak(tongues["z"], 5), speak(tongues["x"], 300) + " " + speak(tongues["z"], 100), None, "12 + 3"]
+    new = [speak(tongues["x"], 30), speak(tongues["z"], 5), speak(tongues["x"], 300) + " " + speak(tongues["z"], 100), None, "12 + 3", "5 a", "a 5", "é"]
     got = language_id.identify_languages(table(spark, new), names, profiles).orderBy("doc_id").collect()
-    assert [r.lang_pred for r in got] == ["x", "z", "x", "und", "und"]
+    assert [r.lang_pred for r in got] == ["x", "z", "x", "und", "und", "x", "x", "z"]
     assert got[2].shares.keys() == {"x", "z"} and 0.65 < got[2].score < 0.85
 
 
