@@ -29,8 +29,8 @@ from starload.llm import words
 from starload.llm.pieces import cut_texts
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-KEPT_STEPS = 400_000  # of the transducer; some 50 MB with their states
-KEPT_BYTES = 2_000_000  # of the pieces whose ids are remembered
+KEPT_STEPS = 250_000  # of the transducer; some 50 MB with their states
+KEPT_BYTES = 1_000_000  # of the pieces whose ids are remembered
 NO_RANK = 1 << 40
 TOKEN_BITS = 24
 TOKEN_MASK = NO_TOKEN = (1 << TOKEN_BITS) - 1

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 1 << 20  # text hashed at a time; a longer text makes a block of its own
+BLOCK_BYTES = 1 << 18  # text hashed at a time, with some ten times as much beside it; a longer text makes a block of its own
 BYTE_BASE = 0x9E3779B97F4A7C15
 WORD_BASE = 0xD6E8FEB86659FD93
 TOP = np.uint64(0xFFFFFFFFFFFFFFFF)
