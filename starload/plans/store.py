@@ -105,6 +105,7 @@ class WarehouseStore:
         if not self.exists(name):
             return self.replace(name, df, partition_by)
         self._tables[name]["folders"].update(self._write(name, df, partition_by))
+        self._tables[name]["schema"] = json.loads(df.schema.json())  # columns that are new are null elsewhere
         return self.read(name)
 
     def append(self, name: str, df: DataFrame, partition_by: list[str]) -> DataFrame:
