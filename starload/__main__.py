@@ -11,10 +11,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from starload.plans import dimension_jobs, fact_jobs, line_jobs, reports, staging_jobs, user_jobs
+from starload.plans import analysis_jobs, change_jobs, dimension_jobs, fact_jobs, line_jobs, reports, staging_jobs, user_jobs
 from starload.session import build_session
 
-_MODULES = [reports, staging_jobs, dimension_jobs, line_jobs, fact_jobs, user_jobs]
+_MODULES = [reports, staging_jobs, dimension_jobs, line_jobs, fact_jobs, change_jobs, analysis_jobs, user_jobs]
 
 
 def available_jobs() -> dict:

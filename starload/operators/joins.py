@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -70,18 +70,38 @@ def pair_lookup(left: DataFrame, left_pred: Column, right: DataFrame, right_pred
 
 
 def asof_lookup(df: DataFrame, dim: DataFrame, df_key: str, dim_key: str, time: Column,
-                start_col: str = "effective_start", end_col: str = "effective_end",
+                start_col: str = "effective_start", end_col: str | None = "effective_end",
                 take: Sequence[str] = ("customer_sk",)) -> DataFrame:
-    """Left join to the version valid at ``time``: same key and ``start <= time < end``.
+    """Adds the columns ``take`` of the version valid at ``time``: the last one of the key with ``start <= time < end``.
 
-    The key equality keeps this an equi-join (with a range residual), so it
-    shuffles by key instead of comparing all pairs.
+    Rows and versions are put in one line by time, and the last version is carried forward, so the work grows with rows
+    plus versions and not with their product.  A key's line is cut into months, each of which starts with the last
+    version of the months before it, so a very frequent key is spread over many tasks.  Without ``end_col`` a version
+    lasts until the next one; of several with the same start, the greatest (end first, then ``take``) counts.  Rows
+    without a key, a time or a valid version keep nulls.
     """
-    d = dim.select(F.col(dim_key).alias("_asof_key"), F.col(start_col).alias("_asof_start"),
-                   F.col(end_col).alias("_asof_end"), *take)
-    t = df.withColumn("_asof_t", time)
-    cond = (t[df_key] == d["_asof_key"]) & (d["_asof_start"] <= t["_asof_t"]) & (t["_asof_t"] < d["_asof_end"])
-    return t.join(d, cond, "left").drop("_asof_key", "_asof_start", "_asof_end", "_asof_t")
+    moment = lambda at: at.cast("timestamp_ntz")
+    end = F.col(end_col) if end_col else F.lit(None)
+    versions = dim.where(F.col(start_col).isNotNull()).select(
+        F.col(dim_key).alias("_key"), moment(F.col(start_col)).alias("_at"),
+        F.struct(moment(F.col(start_col)).alias("start"), moment(end).alias("end"), F.struct(*take).alias("taken")).alias("_version"))
+    rows = df.select(F.col(df_key).alias("_key"), moment(time).alias("_at"), F.struct(*df.columns).alias("_row"))
+    # Rows that can't match have no month; their source partition spreads them.
+    month = F.when(F.col("_key").isNotNull() & F.col("_at").isNotNull(), F.year("_at") * 12 + F.month("_at")).otherwise(
+        -F.spark_partition_id())
+    events = versions.unionByName(rows, allowMissingColumns=True).withColumn("_month", month)
+
+    months = events.groupBy("_key", "_month").agg(F.max("_version").alias("_version"))
+    earlier = F.last("_version", ignorenulls=True).over(
+        Window.partitionBy("_key").orderBy("_month").rowsBetween(Window.unboundedPreceding, -1))
+    carried = months.where(F.col("_key").isNotNull()).select("_key", "_month", earlier.alias("_carried"))
+
+    in_line = Window.partitionBy("_key", "_month").orderBy("_at", F.col("_row").isNotNull(), "_version").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    met = events.withColumn("_met", F.last("_version", ignorenulls=True).over(in_line)).where(F.col("_row").isNotNull())
+    found = met.join(carried, ["_key", "_month"], "left").withColumn("_found", F.coalesce("_met", "_carried"))
+    valid = F.col("_found.end").isNull() | (F.col("_at") < F.col("_found.end"))
+    return found.select("_row.*", *(F.when(valid, F.col(f"_found.taken.{c}")).alias(c) for c in take))
 
 
 def star_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, str]]) -> DataFrame:

@@ -44,3 +44,19 @@ def number_rows(df: DataFrame, order_by: Sequence[str], out_col: str, start: int
             .join(F.broadcast(offsets), "_part")
             .withColumn(out_col, (F.lit(start) + F.col("_offset") + local_index + 1).cast("bigint"))
             .drop("_rowid", "_part", "_offset"))
+
+
+def sum_before(df: DataFrame, order_by: Sequence[str], amount: str, out_col: str) -> DataFrame:
+    """Add ``out_col`` = the sum of ``amount`` over all rows before each one in ``order_by`` order (0 for the first).
+
+    The order columns must be unique.  Rows are dealt into ranges, written down, and summed within each range; the sum of
+    the ranges before it comes from one row per range.
+    """
+    checkpoint_root(df.sparkSession)
+    before = lambda window: F.coalesce(F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ranged = df.repartitionByRange(*order_by).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    offsets = ranged.groupBy("_part").agg(F.sum(amount).alias(amount)).select(
+        "_part", before(Window.orderBy("_part")).alias("_offset"))
+    within = before(Window.partitionBy("_part").orderBy(*order_by))
+    return (ranged.withColumn(out_col, within).join(F.broadcast(offsets), "_part")
+            .withColumn(out_col, F.col(out_col) + F.col("_offset")).drop("_part", "_offset"))

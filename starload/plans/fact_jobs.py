@@ -195,8 +195,19 @@ def recover_lines(store: WarehouseStore, staged: DataFrame) -> DataFrame:
     Only new and corrected facts are written, so a second recovery writes none.
     """
     latest = resolve_latest(dedup_order_lines(staged), store.read("dim_customer"), store.read("dim_product"))
+    changed = write_changed_facts(store, latest)
+    store.commit()
+    return read_facts(store).join(changed.select(*ORDER_LINE_KEYS, "recovery"), ORDER_LINE_KEYS, "left").select(
+        *FACT_COLUMNS, F.coalesce("recovery", F.lit("none")).alias("recovery"))
+
+
+def write_changed_facts(store: WarehouseStore, lines: DataFrame) -> DataFrame:
+    """Upserts resolved lines (each key once), writing only the facts that this inserts or corrects.
+
+    Returns those, with ``recovery`` telling which it was.  Stored facts keep their keys and runs.
+    """
     before = with_runs(store.read("fact_orders"))
-    found = latest.alias("l").join(before.alias("b"), ORDER_LINE_KEYS, "left")
+    found = lines.alias("l").join(before.alias("b"), ORDER_LINE_KEYS, "left")
     same = F.struct("l.quantity", "l.unit_price") == F.struct("b.quantity", "b.unit_price")
     keep = [F.coalesce(f"b.{c}", f"l.{c}").alias(c) for c in ("date_id", "customer_sk", "product_sk")]
     changed = found.where(F.col("b.date_id").isNull() | ~same).select(
@@ -204,9 +215,7 @@ def recover_lines(store: WarehouseStore, staged: DataFrame) -> DataFrame:
         F.when(F.col("b.date_id").isNull(), "inserted").otherwise("corrected").alias("recovery"))
     changed = store.replace("recovered_lines", changed)
     publish_fact_rows(store, changed)
-    store.commit()
-    return read_facts(store).join(changed.select(*ORDER_LINE_KEYS, "recovery"), ORDER_LINE_KEYS, "left").select(
-        *FACT_COLUMNS, F.coalesce("recovery", F.lit("none")).alias("recovery"))
+    return changed
 
 
 NATURAL_KEYS = ["customer_nk", "product_sku"]

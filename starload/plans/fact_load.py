@@ -151,6 +151,24 @@ def load_events(classified: DataFrame, stored: DataFrame | None = None) -> DataF
                     .otherwise(F.lit("updated")))
 
 
+def fact_changes(classified: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """What each run inserted or changed: one row per fact and run, with quantity and price before and after.
+
+    A line loaded again with equal measures gives none.  The window over a fact holds one row per batch that loaded it.
+    """
+    in_order = Window.partitionBy(*ORDER_LINE_KEYS).orderBy("batch_date")
+    keys = ["date_id", "customer_sk", "product_sk"]
+    loads = _as_loads(stored, classified).select(
+        *ORDER_LINE_KEYS, "batch_date", *MEASURES, F.first(F.struct(*keys)).over(in_order).alias("_keys"),
+        F.lag(F.struct(*MEASURES)).over(in_order).alias("_old"))
+    is_new, same = F.col("_old").isNull(), F.struct(*MEASURES).eqNullSafe(F.col("_old"))
+    amount_before = F.coalesce(line_amount("_old.quantity", "_old.unit_price"), F.lit(0))
+    return loads.where((is_new | ~same) & (F.col("batch_date") != _stored_batch())).select(
+        *ORDER_LINE_KEYS, F.col("batch_date").alias("run_date"), F.when(is_new, "insert").otherwise("update").alias("change"),
+        *(F.col(f"_keys.{c}").alias(c) for c in keys), *(F.col(f"_old.{c}").alias(f"old_{c}") for c in MEASURES), *MEASURES,
+        (line_amount() - amount_before).cast("decimal(13,2)").alias("amount_delta"))
+
+
 def run_log(staging: DataFrame, classified: DataFrame, facts: DataFrame,
             stored: DataFrame | None = None) -> DataFrame:
     """Per-batch audit: counts of staged, deduplicated, late, unknown-key, null-measure,

@@ -66,6 +66,10 @@ class WarehouseStore:
     def exists(self, name: str) -> bool:
         return name in self._tables
 
+    def partitions(self, name: str) -> list[str]:
+        """The partitions of a table that hold rows, as ``column=value``."""
+        return sorted(self._tables[name]["folders"])
+
     def read(self, name: str, partitions: list[str] | None = None) -> DataFrame:
         """The table, or only those of its partitions that are named (as ``column=value``)."""
         table = self._tables[name]

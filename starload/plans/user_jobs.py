@@ -103,6 +103,35 @@ def distinct_user_records(spark: SparkSession, source_dir: str) -> DataFrame:
     return per.select("uuid", "fetches", *[F.col(f"_l.{c}").alias(c) for c in USER_FIELDS])
 
 
+# ---------------------------------------------------------------- raw documents
+
+# Where a user lives; the API sends a postcode as a number or as text, so its type is left open.
+ADDRESS_TYPE = ("array<struct<location: struct<street: struct<number: bigint, name: string>, city: string, state: string, "
+                "country: string, postcode: variant>>>")
+
+
+def load_user_addresses(store: WarehouseStore, documents: DataFrame) -> DataFrame:
+    """Stores the address of every user record in raw API responses (``response_id``, ``document``).
+
+    Numbers and texts both survive as postcodes, with their type beside them.  Documents that are not whole JSON go to the
+    table ``broken_responses`` with their text, users without a country also to ``users_without_country``.
+    """
+    parsed = documents.withColumn("_json", F.try_parse_json("document"))
+    store.replace("broken_responses", parsed.where(F.col("_json").isNull()).drop("_json"))
+    users = F.variant_get("_json", "$.results", ADDRESS_TYPE)
+    place, postcode = F.col("user.location"), F.col("user.location.postcode")
+    text = postcode.cast("string")
+    kind = F.when(F.schema_of_variant(postcode) == "STRING", "string").otherwise("number")
+    addresses = store.replace("user_addresses", parsed.where(F.col("_json").isNotNull()).select(
+        "response_id", F.posexplode(users).alias("pos", "user")).select(
+        "response_id", "pos", place["street"]["number"].alias("street_number"), place["street"]["name"].alias("street_name"),
+        *(place[c].alias(c) for c in ("city", "state", "country")), text.alias("postcode"),
+        F.when(text.isNotNull(), kind).alias("postcode_type")))
+    store.replace("users_without_country", addresses.where(F.col("country").isNull()).select("response_id", "pos"))
+    store.commit()
+    return addresses
+
+
 # ---------------------------------------------------------------- landed CSV files
 
 def _records(spark, source_dir, prefix):
