@@ -132,16 +132,16 @@ def _classes_once(width: int, marks: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, wanted = set(), np.unpackbits(packed)
         for batch in batches:
-            rows, classes = [], []
             for first, _, data, bounds in words.text_blocks(batch.column("text")):
+                rows, classes = [], []
                 for row, grams in enumerate(_sets(data, bounds, width), first):
                     if len(grams) and wanted[(key := _class_of(grams)) % MARKS] and key not in seen:
                         seen.add(key)
                         rows.append(row)
                         classes.append(key)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(classes, pa.int64()), batch.column("text").take(pa.array(rows, pa.int64()))],
-                names=["class", "text"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(classes, pa.int64()), batch.column("text").take(pa.array(rows, pa.int64()))],
+                    names=["class", "text"])
 
     return run
 
@@ -149,10 +149,10 @@ def _classes_once(width: int, marks: np.ndarray):
 def _whole_sets(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [grams.tobytes() for _, _, data, bounds in words.text_blocks(batch.column("text"))
-                    for grams in _sets(data, bounds, width)]
-            yield pa.RecordBatch.from_arrays([batch.column("class"), pa.array(sets, pa.binary())],
-                                             names=["class", "grams"])
+            for first, last, data, bounds in words.text_blocks(batch.column("text")):
+                sets = [grams.tobytes() for grams in _sets(data, bounds, width)]
+                yield pa.RecordBatch.from_arrays([batch.column("class").slice(first, last - first), pa.array(sets, pa.binary())],
+                                                 names=["class", "grams"])
 
     return run
 
