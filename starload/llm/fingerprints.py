@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.llm import words
+from starload.llm.frozen import frozen
 from starload.operators.numbering import number_rows
 
 SHINGLE_WORDS = 5
@@ -28,23 +29,25 @@ def add_fingerprint(rows: DataFrame, text_column: str, name: str) -> DataFrame:
     equal fingerprints.
     """
     width = SHINGLE_WORDS
-    hashed = F.transform(F.split(F.coalesce(text_column, F.lit("")), "[\\x20\\x09-\\x0D]+"), lambda w: F.when(
-        w != "", F.xxhash64(w)))
-    step = rows.withColumn("_w", F.array_compact(hashed))
+    bare = F.btrim(F.coalesce(text_column, F.lit("")), F.lit(" \t\n\x0b\x0c\r"))
+    hashed = F.transform(F.split(bare, "[\\x20\\x09-\\x0D]+"), lambda w: F.xxhash64(w))
+    step = rows.withColumn("_w", F.when(bare == "", F.array().cast("array<bigint>")).otherwise(hashed))
     grams = F.when(F.size("_w") >= width, F.transform(
-        F.sequence(F.lit(0), F.greatest(F.size("_w") - width, F.lit(0))),
-        lambda i: F.xxhash64(*[F.get("_w", i + k) for k in range(width)]))).otherwise(F.array(F.xxhash64("_w")))
+        F.slice("_w", 1, F.greatest(F.size("_w") - width + 1, F.lit(0))),
+        lambda w, i: F.xxhash64(w, *[F.get("_w", i + k) for k in range(1, width)]))).otherwise(F.array(F.xxhash64("_w")))
     step = step.withColumn("_h", F.sort_array(grams))
     bin_of = lambda h: F.shiftrightunsigned(h, 64 - BIN_BITS)
     step = step.withColumn("_f", F.filter(
         "_h", lambda h, i: (i == 0) | (bin_of(h) != bin_of(F.get("_h", F.greatest(i - 1, F.lit(0)))))))
-    step = step.withColumn("_m", F.map_from_arrays(F.transform("_f", bin_of), "_f"))
     nearest = lambda j: F.array_min(F.transform(
         "_f", lambda h: F.struct(F.xxhash64(j, bin_of(h)).alias("rank"), h.alias("value"))))["value"]
-    values = F.transform(F.sequence(F.lit(0).cast("long"), F.lit(BINS - 1).cast("long")),
-                         lambda j: F.coalesce(F.element_at("_m", j), nearest(j)))
-    low_byte = lambda h: F.lpad(F.lower(F.hex(h.bitwiseAND(F.lit(255)))), 2, "0")
-    return step.withColumn(name, F.array_join(F.transform(values, low_byte), "")).drop("_w", "_h", "_f", "_m")
+    in_bin = lambda j, h: F.struct(j.alias("bin"), h.bitwiseAND(F.lit(255)).alias("byte"))
+    bins = F.sequence(F.lit(0).cast("long"), F.lit(BINS - 1).cast("long"))
+    empty = F.array_except(bins, F.transform("_f", bin_of))
+    step = step.withColumn("_v", F.sort_array(F.concat(
+        F.transform("_f", lambda h: in_bin(bin_of(h), h)), F.transform(empty, lambda j: in_bin(j, nearest(j))))))
+    low_byte = lambda v: F.lpad(F.lower(F.hex(v["byte"])), 2, "0")
+    return step.withColumn(name, F.array_join(F.transform("_v", low_byte), "")).drop("_w", "_h", "_f", "_v")
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -68,25 +71,27 @@ def compare_with_next(docs: DataFrame, id_column: str = "doc_id", text_column: s
     """
     base = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
     base = base.withColumn("hash", F.xxhash64("text"))
-    order = number_rows(base.select("id", "hash", F.char_length("text").alias("n_chars")).distinct(), ["id", "hash"], "place")
+    # Fingerprints are worked out once and kept without the texts, since numbering and both neighbours read them.
+    printed = frozen(add_fingerprint(base, "text", "fingerprint").select(
+        "id", "hash", F.char_length("text").alias("n_chars"), "fingerprint").distinct())
+    order = number_rows(printed, ["id", "hash"], "place")
     last = order.agg(F.max("place")).first()[0] or 1
     wanted = order.select(F.when(F.col("place") == last, 1).otherwise(F.col("place") + 1).alias("place"),
                           F.col("id").alias("for_id"), F.col("hash").alias("for_hash"),
-                          F.floor(F.col("n_chars") / 4).cast("int").alias("taken"))
-    wanted = order.join(wanted, "place").select(F.col("id").alias("next_id"), F.col("hash").alias("next_hash"), "for_id",
-                                                "for_hash", "taken")
+                          F.floor(F.col("n_chars") / 4).cast("int").alias("taken"), F.col("fingerprint").alias("own"))
+    wanted = order.join(wanted, "place").select(
+        F.col("id").alias("next_id"), F.col("hash").alias("next_hash"), "for_id", "for_hash", "taken",
+        "own", likeness(F.col("own"), F.col("fingerprint")).alias("near_next"))
 
-    printed = add_fingerprint(base, "text", "fingerprint")
-    heads = printed.join(wanted, (F.col("hash") == F.col("next_hash")) & F.col("id").eqNullSafe(F.col("next_id")))
+    heads = base.join(wanted, (F.col("hash") == F.col("next_hash")) & F.col("id").eqNullSafe(F.col("next_id")))
     heads = heads.select("for_id", "for_hash", "taken", F.expr("left(text, taken)").alias("head"),
-                         F.col("fingerprint").alias("next_fingerprint")).distinct()
-    both = printed.join(heads, (F.col("hash") == F.col("for_hash")) & F.col("id").eqNullSafe(F.col("for_id")))
+                         F.col("own").alias("fingerprint"), "near_next").distinct()
+    both = base.join(heads, (F.col("hash") == F.col("for_hash")) & F.col("id").eqNullSafe(F.col("for_id")))
     both = both.withColumn("n_chars", F.char_length("text").cast("long")).withColumn(
         "edited", F.expr("concat(left(text, cast(n_chars - taken as int)), head)"))
     return add_fingerprint(both, "edited", "edited_fingerprint").select(
         F.col("id").alias(id_column), "n_chars", "edited", "fingerprint", "edited_fingerprint",
-        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
+        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"), "near_next")
 
 
 def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:

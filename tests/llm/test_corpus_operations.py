@@ -206,6 +206,11 @@ def test_fingerprint_likeness_is_near_the_true_share(spark, texts):
     assert got[0].fingerprint == got[28].fingerprint
 
 
+def test_result_reads_kept_fingerprints_and_only_works_out_those_of_edited_texts(spark, texts):
+    result = fingerprints.compare_with_next(table(spark, texts))
+    assert result._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
 def test_language_of_unseen_texts_and_mixtures(spark):
     rnd = random.Random(3)
     speak = lambda lang, n: " ".join("".join(rnd.choices(lang, k=rnd.randint(2, 7))) for _ in range(n))
