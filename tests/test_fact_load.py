@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 import bruteforce
+from conftest import rows_of
 from starload.operators.calendar import empty_calendar
 from starload.operators.quality import QualityCheckError, load_gate
 from starload.plans.retail import customer_history
 from starload.plans.fact_load import lost_corrections
 from starload.plans.store import WarehouseStore
-from starload.plans.warehouse import (catch_up, fact_partition, load_batches, read_facts, replay_from_source,
-                                      run_daily_load)
+from starload.plans.warehouse import (catch_up, fact_partition, load_batches, publish_fact_rows, read_facts,
+                                      replay_from_source, run_daily_load)
 from starload.sources.landed import customer_updates, product_feed, stg_orders
 
 T0 = dt.datetime(2026, 3, 1, 8, 0)
@@ -199,3 +200,12 @@ def test_daily_runs_after_a_catch_up_equal_the_replay(spark, small_dir, tmp_path
     exp_log = {r.batch_date: (r.dedup_lines, r.late_lines, r.inserted, r.updated, r.watermark_after, r.gate_passed)
                for r in expected.log.collect()}
     assert got_log == exp_log
+
+
+def test_first_load_leaves_the_key_lookup_to_the_load_that_needs_it(spark, small_dir):
+    run = replay_from_source(spark, small_dir)
+    assert not run.store.exists("fact_keys")
+    before = rows_of(run.facts)
+    publish_fact_rows(run.store, run.facts.orderBy("order_id", "order_line_nbr").limit(5))
+    assert run.store.read("fact_keys").count() == len(before)
+    assert rows_of(read_facts(run.store)) == before
