@@ -69,28 +69,29 @@ def compare_with_next(docs: DataFrame, id_column: str = "doc_id", text_column: s
     A null text counts as empty and a null id comes first. Equal ids are ordered by a hash of their texts. Rows that
     repeat id and text are one text here, so each copy gets the same result. A single text follows itself.
     """
-    base = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
-    base = base.withColumn("hash", F.xxhash64("text"))
-    # Fingerprints are worked out once and kept without the texts, since numbering and both neighbours read them.
+    text = F.coalesce(text_column, F.lit(""))
+    base = docs.select(F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("hash")).alias("row"), text.alias("text"))
+    as_hex = lambda packed: F.lower(F.hex(packed))
+    # Fingerprints are worked out once and kept without the texts, since numbering and both neighbours read them. They
+    # travel as bytes, which are half as long as their digits.
     printed = frozen(add_fingerprint(base, "text", "fingerprint").select(
-        "id", "hash", F.char_length("text").alias("n_chars"), "fingerprint").distinct())
-    order = number_rows(printed, ["id", "hash"], "place")
+        "row", F.char_length("text").alias("n_chars"), F.unhex("fingerprint").alias("packed")).distinct())
+    order = number_rows(printed, ["row"], "place")
     last = order.agg(F.max("place")).first()[0] or 1
     wanted = order.select(F.when(F.col("place") == last, 1).otherwise(F.col("place") + 1).alias("place"),
-                          F.col("id").alias("for_id"), F.col("hash").alias("for_hash"),
-                          F.floor(F.col("n_chars") / 4).cast("int").alias("taken"), F.col("fingerprint").alias("own"))
-    wanted = order.join(wanted, "place").select(
-        F.col("id").alias("next_id"), F.col("hash").alias("next_hash"), "for_id", "for_hash", "taken",
-        "own", likeness(F.col("own"), F.col("fingerprint")).alias("near_next"))
-
-    heads = base.join(wanted, (F.col("hash") == F.col("next_hash")) & F.col("id").eqNullSafe(F.col("next_id")))
-    heads = heads.select("for_id", "for_hash", "taken", F.expr("left(text, taken)").alias("head"),
-                         F.col("own").alias("fingerprint"), "near_next").distinct()
-    both = base.join(heads, (F.col("hash") == F.col("for_hash")) & F.col("id").eqNullSafe(F.col("for_id")))
-    both = both.withColumn("n_chars", F.char_length("text").cast("long")).withColumn(
-        "edited", F.expr("concat(left(text, cast(n_chars - taken as int)), head)"))
+                          F.col("row").alias("for_row"), F.floor(F.col("n_chars") / 4).cast("int").alias("taken"),
+                          F.col("packed").alias("own"))
+    wanted = order.join(wanted, "place").withColumns({"left": as_hex("own"), "right": as_hex("packed")}).select(
+        F.col("row").alias("next_row"), "for_row", "taken", "own", likeness(F.col("left"), F.col("right")).alias("near_next"))
+
+    # Copies of a row give the same head. They are merged by the column of the next join, so heads are dealt once.
+    heads = base.join(wanted, F.col("row") == F.col("next_row")).groupBy("for_row").agg(
+        *(F.first(c).alias(c) for c in ("taken", "own", "near_next")), F.first(F.expr("left(text, taken)")).alias("head"))
+    both = base.join(heads, F.col("row") == F.col("for_row")).withColumn("n_chars", F.char_length("text").cast("long"))
+    both = both.withColumns({"edited": F.expr("concat(left(text, cast(n_chars - taken as int)), head)"),
+                             "fingerprint": as_hex("own")})
     return add_fingerprint(both, "edited", "edited_fingerprint").select(
-        F.col("id").alias(id_column), "n_chars", "edited", "fingerprint", "edited_fingerprint",
+        F.col("row.id").alias(id_column), "n_chars", "edited", "fingerprint", "edited_fingerprint",
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"), "near_next")
 
 

@@ -211,6 +211,13 @@ def test_result_reads_kept_fingerprints_and_only_works_out_those_of_edited_texts
     assert result._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
 
 
+def test_heads_of_next_texts_are_dealt_once_and_fingerprints_travel_as_bytes(spark, texts):
+    result = fingerprints.compare_with_next(table(spark, texts))
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert dealt and not any("head#" in line or "fingerprint#" in line for line in dealt)
+
+
 def test_language_of_unseen_texts_and_mixtures(spark):
     rnd = random.Random(3)
     speak = lambda lang, n: " ".join("".join(rnd.choices(lang, k=rnd.randint(2, 7))) for _ in range(n))
