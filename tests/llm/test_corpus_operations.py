@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from starload.llm import (byte_bpe, decontamination, fingerprints, jaccard_join, language_id, personal_data, pieces,
                           sharding, substring_dedup, toxicity, url_reputation)
+from starload.llm.frozen import BATCH_BYTES, BATCH_LIMIT, frozen
 
 DOCS = "doc_id long, text string, key string, gram string, size string"  # with names that the operations use themselves
 WORDS = [a + b for a in "ba ke li mo nu".split() for b in "ra se ti vo xu".split()]
@@ -218,6 +220,17 @@ def test_heads_of_next_texts_are_dealt_once_and_fingerprints_travel_as_bytes(spa
     assert dealt and not any("head#" in line or "fingerprint#" in line for line in dealt)
 
 
+def test_long_rows_reach_functions_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"])
+
+    before = spark.conf.get(BATCH_LIMIT, None)
+    rows = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("ten bytes "), 1000).alias("text"))
+    got = [r.size for r in frozen(rows.mapInArrow(sizes, "size long")).collect()]
+    assert sum(got) > 30_000_000 and max(got) < 2 * BATCH_BYTES and spark.conf.get(BATCH_LIMIT, None) == before
+
+
 def test_language_of_unseen_texts_and_mixtures(spark):
     rnd = random.Random(3)
     speak = lambda lang, n: " ".join("".join(rnd.choices(lang, k=rnd.randint(2, 7))) for _ in range(n))
