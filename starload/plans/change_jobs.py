@@ -13,7 +13,7 @@ from starload.plans.fact_jobs import _replay_ctes, write_changed_facts
 from starload.plans.fact_load import FACT_COLUMNS, fact_changes
 from starload.plans.retail import resolve_latest
 from starload.plans.store import WarehouseStore
-from starload.plans.warehouse import read_facts, replay_from_source, update_customers
+from starload.plans.warehouse import replay_from_source, update_customers
 from starload.sources.landed import customer_updates, stg_orders
 
 
@@ -82,9 +82,9 @@ def repair_order_keys(store: WarehouseStore, staged: DataFrame) -> DataFrame:
     store.replace("unmatched_keys", unmatched[0].unionByName(unmatched[1]))
     names = ["staged_customer_nk", "customer_nk", "staged_product_sku", "product_sku"]
     repaired = store.replace("repaired_lines", resolve_latest(lines.where(matched), customers, products, names))
-    write_changed_facts(store, repaired)
+    facts = write_changed_facts(store, repaired, [c for c in FACT_COLUMNS if c not in ORDER_LINE_KEYS])
     store.commit()
-    return read_facts(store).join(repaired.select(*ORDER_LINE_KEYS, *names), ORDER_LINE_KEYS).select(*FACT_COLUMNS, *names)
+    return facts.join(repaired.select(*ORDER_LINE_KEYS, *names), ORDER_LINE_KEYS).select(*FACT_COLUMNS, *names)
 
 
 def order_key_repair(spark: SparkSession, source_dir: str) -> DataFrame:
