@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import rows_of
 from starload.plans.analysis_jobs import compare_with_facts, products_bought_together
 from starload.plans.fact_jobs import write_changed_facts
-from starload.plans.fact_load import fact_changes, lost_corrections
+from starload.plans.fact_load import classify_batches, fact_changes, facts_from_loads, facts_of_marked, lost_corrections, mark_loads
 from starload.plans.warehouse import append_fact_rows, replay_from_source
 from starload.sources.landed import stg_orders
 
@@ -27,6 +28,24 @@ def test_natural_keys_leave_the_lines_once_they_are_matched(replay):
     assert not unknown.where("product_sku is not null").isEmpty() and not unknown.where("customer_nk is not null").isEmpty()
 
 
+def test_a_load_deals_its_lines_once_by_order(replay, spark, small_dir):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with many customers
+    try:
+        dealt = shuffles(mark_loads(classify_batches(stg_orders(spark, small_dir), replay.versions, replay.products, 0)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "hashpartitioning(order_id" in dealt[0] and "REPARTITION_BY_COL" in dealt[0]
+    assert not any("order_line_nbr" in line for line in dealt)
+
+
+def test_stored_lines_give_the_facts_without_moving(replay):
+    facts = facts_of_marked(replay.lines)
+    assert shuffles(facts) == []
+    assert not replay.lines.where("first_load is not null").isEmpty()
+    assert rows_of(facts) == rows_of(facts_from_loads(replay.lines))
+
+
 def test_changes_and_lost_corrections_deal_lines_in_ranges_of_their_keys(replay):
     for job in (fact_changes(replay.lines), lost_corrections(replay.lines, replay.facts)):
         dealt = [line for line in shuffles(job) if "order_line_nbr" in line]
